@@ -98,3 +98,8 @@ def blocked_terms_pattern(terms: list[str]) -> str:
 
     alts = "|".join(re.escape(t).replace("\\ ", " ") for t in terms)
     return rf"(?iu)(?<![\p{{L}}\p{{N}}_])(?:{alts})(?![\p{{L}}\p{{N}}_])"
+
+
+def utc_date(ts: Column | str) -> Column:
+    """Calendar date of a timestamp in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(86_400_000_000)).cast("int"))

@@ -9,8 +9,14 @@ shared checkpoint folder (see :mod:`roomscope.session`).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from roomscope.operators import chat, pages, search
+from pyspark.sql import functions as F
+
+from roomscope import constants as C
+from roomscope.operators import alerts, canonical, chat, merge, pages, replies, search, semantic, users
+from roomscope.plans import alerts as alerts_plan
+from roomscope.plans import ingest
+from roomscope.plans import reports as reports_plan
+from roomscope.session import run_dir
 from roomscope.sources.tables import load
 
 
@@ -108,12 +114,12 @@ def parse_market_details(spark: SparkSession, tables: str) -> DataFrame:
 
 def first_cards_per_city(spark: SparkSession, tables: str) -> DataFrame:
     """The first fifteen classifieds cards per city."""
-    return _web(spark, tables)["first_cards"]
+    return _web(spark, tables)["first_cards"].drop("fetched_at")
 
 
 def attach_page_details(spark: SparkSession, tables: str) -> DataFrame:
     """Selected cards paired with their detail pages."""
-    return _web(spark, tables)["attached"]
+    return _web(spark, tables)["attached"].select(*pages.ATTACHED_COLUMNS)
 
 
 def card_prices_with_floor(spark: SparkSession, tables: str) -> DataFrame:
@@ -125,3 +131,280 @@ def ingest_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Extracted cards per source and city with subtotals."""
     stages = _web(spark, tables)
     return pages.ingest_counts(stages["classified_cards"], stages["market_cards"])
+
+
+# ---------------------------------------------------------------- replies, merges, ingest
+
+def _inputs(spark: SparkSession, tables: str) -> ingest.Inputs:
+    return ingest.Inputs(
+        pages=load(spark, tables, "web_pages"),
+        exports=load(spark, tables, "chat_exports"),
+        replies=load(spark, tables, "model_replies"),
+    )
+
+
+def parse_model_replies(spark: SparkSession, tables: str) -> DataFrame:
+    """Every stored model reply as typed text fields; rejects are written aside."""
+    parsed = replies.parse_model_replies(load(spark, tables, "model_replies"))
+    out = run_dir(spark, "parse_model_replies")
+    parsed.write.mode("errorifexists").parquet(f"{out}/replies")
+    written = spark.read.parquet(f"{out}/replies")
+    written.where(~F.col("ok")).write.mode("errorifexists").parquet(f"{out}/rejects")
+    return written
+
+
+def _web_posts(spark: SparkSession, tables: str) -> DataFrame:
+    return canonical.web_posts(_web(spark, tables)["priced"])
+
+
+def build_model_requests(spark: SparkSession, tables: str) -> DataFrame:
+    """One model request per post not yet in listings, after the cheap filters."""
+    posts = _web_posts(spark, tables)
+    listings = load(spark, tables, "listings")
+    known = listings.select("listing_url").where(F.col("listing_url").isNotNull()).distinct()
+    new_posts = posts.join(known, posts["url"] == known["listing_url"], "left_anti")
+    return replies.build_model_requests(new_posts, _chat(spark, tables)["posts"])
+
+
+def extract_listing_fields(spark: SparkSession, tables: str) -> DataFrame:
+    """Model replies for every request, from the built-in keyword extractor."""
+    return replies.extract_listing_fields(build_model_requests(spark, tables))
+
+
+def _canonical(spark: SparkSession, tables: str) -> DataFrame:
+    chosen = replies.chosen_replies(replies.parse_model_replies(load(spark, tables, "model_replies")))
+    web = canonical.canonical_web_rows(_web_posts(spark, tables), chosen)
+    chat_rows = canonical.canonical_chat_rows(_chat(spark, tables)["posts"], chosen)
+    return canonical.canonical_listing_rows(web, chat_rows)
+
+
+def canonical_listing_rows(spark: SparkSession, tables: str) -> DataFrame:
+    """Every selected post and its reply in the listings schema."""
+    return _canonical(spark, tables).select(*canonical.CANONICAL_COLUMNS)
+
+
+def _merged(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
+    rows = _canonical(spark, tables)
+    listings = load(spark, tables, "listings")
+    web = merge.merge_by_url(rows.where(F.col("source") != C.CHAT), listings)
+    chat_rows = merge.merge_by_contact(rows.where(F.col("source") == C.CHAT), listings)
+    return web, chat_rows
+
+
+def merge_by_url(spark: SparkSession, tables: str) -> DataFrame:
+    """Web rows whose url is not yet in listings."""
+    return _merged(spark, tables)[0].select(*canonical.CANONICAL_COLUMNS)
+
+
+def merge_by_contact(spark: SparkSession, tables: str) -> DataFrame:
+    """Chat rows that duplicate no listing by phone key, location and price."""
+    return _merged(spark, tables)[1].select(*canonical.CANONICAL_COLUMNS)
+
+
+def assign_room_ids(spark: SparkSession, tables: str) -> DataFrame:
+    """New room ids for every row to be inserted."""
+    web, chat_rows = _merged(spark, tables)
+    rows = web.unionByName(chat_rows)
+    return merge.assign_room_ids(rows, load(spark, tables, "listings")).select("source", "post_ref", "room_id")
+
+
+def _ingest_paths(spark: SparkSession, name: str) -> ingest.IngestPaths:
+    run = run_dir(spark, name)
+    return ingest.IngestPaths(listings=f"{run}/listings", run=run)
+
+
+LISTING_OUTPUT = [c for c in ingest.BATCH_COLUMNS if c != "post_ref"]
+
+
+def ingest_classifieds(spark: SparkSession, tables: str) -> DataFrame:
+    """Whole classifieds run; returns the rows appended to listings."""
+    paths = _ingest_paths(spark, "ingest_classifieds")
+    return ingest.ingest_classifieds(spark, _inputs(spark, tables), load(spark, tables, "listings"), paths) \
+        .select(*LISTING_OUTPUT)
+
+
+def ingest_marketplace(spark: SparkSession, tables: str) -> DataFrame:
+    """Whole marketplace run; returns the rows appended to listings."""
+    paths = _ingest_paths(spark, "ingest_marketplace")
+    return ingest.ingest_marketplace(spark, _inputs(spark, tables), load(spark, tables, "listings"), paths) \
+        .select(*LISTING_OUTPUT)
+
+
+def ingest_chat(spark: SparkSession, tables: str) -> DataFrame:
+    """Whole chat run (after both web runs); returns the chat rows appended."""
+    paths = _ingest_paths(spark, "ingest_chat")
+    inputs = _inputs(spark, tables)
+    base = load(spark, tables, "listings")
+    ingest.ingest_classifieds(spark, inputs, base, paths)
+    ingest.ingest_marketplace(spark, inputs, ingest.current_listings(spark, base, paths), paths)
+    return ingest.ingest_chat(spark, inputs, ingest.current_listings(spark, base, paths), paths) \
+        .select(*ingest.BATCH_COLUMNS)
+
+
+def ingest_all_sources(spark: SparkSession, tables: str) -> DataFrame:
+    """Full ingest: classifieds, marketplace, chat, then the vector backfill."""
+    paths = _ingest_paths(spark, "ingest_all_sources")
+    base = load(spark, tables, "listings")
+    appended = ingest.ingest_all_sources(spark, _inputs(spark, tables), base, paths)
+    semantic.backfill_run(spark, ingest.current_listings(spark, base, paths), f"{paths.run}/vectors",
+                          f"{paths.run}/embedding_log")
+    return appended.select(*ingest.BATCH_COLUMNS)
+
+
+# ---------------------------------------------------------------- embeddings and similarity
+
+def embedding_text(spark: SparkSession, tables: str) -> DataFrame:
+    """The embedding text of every listing."""
+    return semantic.embedding_text(load(spark, tables, "listings"))
+
+
+def backfill_listing_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Embed listings without a vector; vectors and a log row are written aside."""
+    run = run_dir(spark, "backfill_listing_vectors")
+    return semantic.backfill_run(spark, load(spark, tables, "listings"), f"{run}/vectors", f"{run}/embedding_log")
+
+
+def embedding_run_log(spark: SparkSession, tables: str) -> DataFrame:
+    """The log row written by one backfill run."""
+    run = run_dir(spark, "embedding_run_log")
+    semantic.backfill_run(spark, load(spark, tables, "listings"), f"{run}/vectors", f"{run}/embedding_log")
+    return semantic.read_run_log(spark, f"{run}/embedding_log")
+
+
+def similar_listings_exact(spark: SparkSession, tables: str) -> DataFrame:
+    """Ten most similar listings per embedded listing, exact cosine."""
+    return semantic.similar_listings_exact(load(spark, tables, "listings"))
+
+
+def similar_listings_approx(spark: SparkSession, tables: str) -> DataFrame:
+    """Ten approximately most similar listings per embedded listing."""
+    return semantic.similar_listings_approx(load(spark, tables, "listings"))
+
+
+def route_questions(spark: SparkSession, tables: str) -> DataFrame:
+    """Every free-text question labelled greeting, unrelated or listing search."""
+    return semantic.route_questions(load(spark, tables, "search_questions"))
+
+
+def answer_questions(spark: SparkSession, tables: str) -> DataFrame:
+    """Free-text search over listings for every stored question."""
+    return semantic.answer_questions(load(spark, tables, "search_questions"), load(spark, tables, "listings"))
+
+
+# ---------------------------------------------------------------- reports, preferences, accounts
+
+def _accepted(spark: SparkSession, tables: str) -> DataFrame:
+    return users.accept_reports(load(spark, tables, "room_reports")).where("accepted")
+
+
+def accept_reports(spark: SparkSession, tables: str) -> DataFrame:
+    """Every distinct report request, accepted or rejected; both sides are written."""
+    run = run_dir(spark, "accept_reports")
+    reports = load(spark, tables, "room_reports")
+    decided = users.accept_reports(reports)
+    decided.write.mode("errorifexists").parquet(f"{run}/decisions")
+    decided = spark.read.parquet(f"{run}/decisions")
+    decided.where("accepted").select("seq", "user_email", "room_id", "comments") \
+        .write.mode("append").parquet(f"{run}/feedback")
+    decided.where(~F.col("accepted")).write.mode("errorifexists").parquet(f"{run}/rejects")
+    return decided.select("seq", "user_email", "room_id", "accepted")
+
+
+def apply_report_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Every listing's report count after adding the accepted reports."""
+    return users.apply_report_counts(load(spark, tables, "listings"), _accepted(spark, tables))
+
+
+def process_room_reports(spark: SparkSession, tables: str) -> DataFrame:
+    """Whole report run; returns the rooms whose counts changed."""
+    run = run_dir(spark, "process_room_reports")
+    return reports_plan.process_room_reports(
+        spark, load(spark, tables, "room_reports"), load(spark, tables, "listings"),
+        f"{run}/feedback", f"{run}/rejects", f"{run}/report_counts")
+
+
+def reported_rooms_per_user(spark: SparkSession, tables: str) -> DataFrame:
+    """Rooms reported by each user with a saved search."""
+    return users.reported_rooms(load(spark, tables, "user_preferences"), _accepted(spark, tables))
+
+
+def flag_already_reported(spark: SparkSession, tables: str) -> DataFrame:
+    """Personal feed rows flagged when the user already reported the room."""
+    feed = search.refresh_personal_feeds(load(spark, tables, "user_preferences"), load(spark, tables, "listings"))
+    return users.flag_already_reported(feed, _accepted(spark, tables)) \
+        .select("user_email", "rank", "room_id", "reported")
+
+
+def apply_preference_changes(spark: SparkSession, tables: str) -> DataFrame:
+    """Saved searches after full-form edits, written as a new table."""
+    run = run_dir(spark, "apply_preference_changes")
+    new = users.apply_preference_changes(load(spark, tables, "user_preferences"),
+                                         load(spark, tables, "preference_changes"))
+    new.write.mode("errorifexists").parquet(f"{run}/user_preferences")
+    return spark.read.parquet(f"{run}/user_preferences")
+
+
+def apply_basic_preference_changes(spark: SparkSession, tables: str) -> DataFrame:
+    """Saved searches after short-form edits of known users, written as a new table."""
+    run = run_dir(spark, "apply_basic_preference_changes")
+    new = users.apply_basic_preference_changes(load(spark, tables, "user_preferences"),
+                                               load(spark, tables, "preference_changes"))
+    new.write.mode("errorifexists").parquet(f"{run}/user_preferences")
+    return spark.read.parquet(f"{run}/user_preferences")
+
+
+def lookup_preferences(spark: SparkSession, tables: str) -> DataFrame:
+    """Full-form preferences of every user who asked a question."""
+    return users.lookup_preferences(load(spark, tables, "search_questions"), load(spark, tables, "user_preferences"))
+
+
+def register_accounts(spark: SparkSession, tables: str) -> DataFrame:
+    """Sign-up decisions; accepted profiles and rejects are written."""
+    run = run_dir(spark, "register_accounts")
+    decided = users.register_accounts(load(spark, tables, "signup_requests"))
+    decided.write.mode("errorifexists").parquet(f"{run}/decisions")
+    decided = spark.read.parquet(f"{run}/decisions")
+    decided.where("accepted").drop("accepted").write.mode("append").parquet(f"{run}/profiles")
+    decided.where(~F.col("accepted")).write.mode("errorifexists").parquet(f"{run}/rejects")
+    return decided
+
+
+def lookup_profiles(spark: SparkSession, tables: str) -> DataFrame:
+    """Registered names of users with a saved search."""
+    profiles = users.register_accounts(load(spark, tables, "signup_requests")).where("accepted")
+    return users.lookup_profiles(load(spark, tables, "user_preferences"), profiles)
+
+
+# ---------------------------------------------------------------- alerts
+
+def resolve_preference_locations(spark: SparkSession, tables: str) -> DataFrame:
+    """Saved state and city checked against the form's list, with the alert key."""
+    return alerts.resolve_preference_locations(load(spark, tables, "user_preferences"),
+                                               load(spark, tables, "city_states"))
+
+
+def match_alerts(spark: SparkSession, tables: str) -> DataFrame:
+    """Matching fresh listings per alert user."""
+    return alerts.match_alerts(load(spark, tables, "user_preferences"), load(spark, tables, "city_states"),
+                               load(spark, tables, "listings"))
+
+
+def top_alerts(spark: SparkSession, tables: str) -> DataFrame:
+    """The five cheapest alert matches per user."""
+    return alerts.top_alerts(load(spark, tables, "user_preferences"), load(spark, tables, "city_states"),
+                             load(spark, tables, "listings"))
+
+
+def alert_digest_text(spark: SparkSession, tables: str) -> DataFrame:
+    """One rendered digest per user with matches."""
+    listings = load(spark, tables, "listings")
+    top = alerts.top_alerts(load(spark, tables, "user_preferences"), load(spark, tables, "city_states"), listings)
+    return alerts.alert_digest_text(top, listings)
+
+
+def send_alert_digests(spark: SparkSession, tables: str) -> DataFrame:
+    """The daily alert run, ending in the outbox table."""
+    run = run_dir(spark, "send_alert_digests")
+    return alerts_plan.send_alert_digests(
+        spark, load(spark, tables, "user_preferences"), load(spark, tables, "city_states"),
+        load(spark, tables, "listings"), f"{run}/outbox")

@@ -161,7 +161,7 @@ def first_cards_per_city(cards: DataFrame, pages: DataFrame, k: int = C.CARDS_PE
     with_time = with_page_info(cards, pages)
     top = ranked(with_time, ["city"], [F.col("fetched_at"), F.col("page_id"), F.col("pos")], k)
     return top.select("city", F.col("rank").cast("int").alias("rank"), "page_id", "pos", "url",
-                      "title", "price", "location")
+                      "title", "price", "location", "fetched_at")
 
 
 def latest_ok_detail(details: DataFrame) -> DataFrame:
@@ -182,14 +182,15 @@ def attach_page_details(classified_cards: DataFrame, classified_details: DataFra
 
     Classifieds cards need a detail row (inner join); marketplace cards keep
     a null ``details`` without one (left join).  Card price and location
-    always come from the card.
+    always come from the card.  Both card inputs carry their page's
+    ``fetched_at``, which is kept for choosing the first post per url.
     """
     cd = latest_ok_detail(classified_details).select(
         "url", "address", "attributes", "description", "image_url")
     classifieds = classified_cards.join(cd, "url", "inner").select(
         F.lit("classifieds").alias("source"), "page_id", "pos", "city", "url", "price", "location",
         F.lit(None).cast("string").alias("img"), "address", "attributes", "description", "image_url",
-        F.lit(None).cast("string").alias("details"),
+        F.lit(None).cast("string").alias("details"), "fetched_at",
     )
     md = latest_ok_detail(market_details).select("url", "details")
     market = market_cards.join(md, "url", "left").select(
@@ -197,7 +198,7 @@ def attach_page_details(classified_cards: DataFrame, classified_details: DataFra
         "img", F.lit(None).cast("string").alias("address"),
         F.lit(None).cast("array<string>").alias("attributes"),
         F.lit(None).cast("string").alias("description"), F.lit(None).cast("string").alias("image_url"),
-        "details",
+        "details", "fetched_at",
     )
     return classifieds.unionByName(market)
 
@@ -229,7 +230,7 @@ def web_pipeline(pages: DataFrame) -> dict[str, DataFrame]:
     mcards = parse_market_cards(pages)
     mdetails = parse_market_details(pages)
     first = first_cards_per_city(ccards, pages)
-    attached = attach_page_details(first, cdetails, mcards, mdetails)
+    attached = attach_page_details(first, cdetails, with_page_info(mcards, pages), mdetails)
     priced = card_prices_with_floor(attached)
     return {"classified_cards": ccards, "classified_details": cdetails, "market_cards": mcards,
             "market_details": mdetails, "first_cards": first, "attached": attached, "priced": priced}
