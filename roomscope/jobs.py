@@ -12,11 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomscope import constants as C
-from roomscope.operators import alerts, canonical, chat, merge, pages, replies, search, semantic, users
+from roomscope.operators import (
+    alerts, analytics, canonical, chat, merge, pages, places, replies, search, semantic, users,
+)
 from roomscope.plans import alerts as alerts_plan
 from roomscope.plans import ingest
+from roomscope.plans import places as places_plan
 from roomscope.plans import reports as reports_plan
 from roomscope.session import run_dir
+from roomscope.sources import handoff, schemas
+from roomscope.sources import tables as tables_io
 from roomscope.sources.tables import load
 
 
@@ -408,3 +413,143 @@ def send_alert_digests(spark: SparkSession, tables: str) -> DataFrame:
     return alerts_plan.send_alert_digests(
         spark, load(spark, tables, "user_preferences"), load(spark, tables, "city_states"),
         load(spark, tables, "listings"), f"{run}/outbox")
+
+
+# ---------------------------------------------------------------- places
+
+def _hits(spark: SparkSession, tables: str) -> DataFrame:
+    return load(spark, tables, "place_hits")
+
+
+def geocode_locations(spark: SparkSession, tables: str) -> DataFrame:
+    """Coordinates of every distinct listing location."""
+    return places.geocode_locations(load(spark, tables, "listings"), load(spark, tables, "geocodes"))
+
+
+def places_within_radius(spark: SparkSession, tables: str) -> DataFrame:
+    """Every anchor paired with every known place within five kilometres."""
+    return places.places_within_radius(_hits(spark, tables))
+
+
+def merge_anchors(spark: SparkSession, tables: str) -> DataFrame:
+    """Anchor nodes, written as a table."""
+    run = run_dir(spark, "merge_anchors")
+    places.merge_anchors(_hits(spark, tables)).write.mode("errorifexists").parquet(f"{run}/anchors")
+    return spark.read.parquet(f"{run}/anchors")
+
+
+def merge_places(spark: SparkSession, tables: str) -> DataFrame:
+    """Place nodes keyed by name, written as a table."""
+    run = run_dir(spark, "merge_places")
+    places.merge_places(places.hits_in_range(_hits(spark, tables))) \
+        .write.mode("errorifexists").parquet(f"{run}/places")
+    return spark.read.parquet(f"{run}/places")
+
+
+def merge_nearby_edges(spark: SparkSession, tables: str) -> DataFrame:
+    """Anchor-to-place edges, appended to an edge table."""
+    run = run_dir(spark, "merge_nearby_edges")
+    places.merge_nearby_edges(places.hits_in_range(_hits(spark, tables))) \
+        .write.mode("append").parquet(f"{run}/nearby")
+    return spark.read.parquet(f"{run}/nearby")
+
+
+def count_nearby(spark: SparkSession, tables: str) -> DataFrame:
+    """Hits in range per lookup request."""
+    return places.count_nearby(_hits(spark, tables))
+
+
+def _graph(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    hits = _hits(spark, tables)
+    in_range = places.hits_in_range(hits)
+    return places.merge_anchors(hits), places.merge_places(in_range), places.merge_nearby_edges(in_range)
+
+
+def top_places(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten best-rated places per anchor and type."""
+    return places.top_places(*_graph(spark, tables))
+
+
+def nearby_places_by_type(spark: SparkSession, tables: str) -> DataFrame:
+    """Five type buckets of nearby places per anchor."""
+    anchors, nodes, edges = _graph(spark, tables)
+    return places.nearby_places_by_type(anchors, places.top_places(anchors, nodes, edges))
+
+
+def build_places_graph(spark: SparkSession, tables: str) -> DataFrame:
+    """The whole places write; returns every edge with its place fields."""
+    run = run_dir(spark, "build_places_graph")
+    return places_plan.build_places_graph(spark, _hits(spark, tables), f"{run}/graph")
+
+
+# ---------------------------------------------------------------- analytics
+
+def market_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Counts and price statistics by location, source, room type and overall."""
+    return analytics.market_summary(load(spark, tables, "listings"))
+
+
+def approx_market_quantiles(spark: SparkSession, tables: str) -> DataFrame:
+    """Approximate price quartiles per location."""
+    return analytics.approx_market_quantiles(load(spark, tables, "listings"))
+
+
+def approx_distinct_contacts(spark: SparkSession, tables: str) -> DataFrame:
+    """Approximate distinct contacts per source and date."""
+    return analytics.approx_distinct_contacts(load(spark, tables, "listings"))
+
+
+def broker_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """Listings grouped into clusters linked by contact or url."""
+    run = run_dir(spark, "broker_clusters")
+    return analytics.broker_clusters(spark, load(spark, tables, "listings"), run)
+
+
+def daily_listing_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """New listings per day and source."""
+    return analytics.daily_listing_counts(load(spark, tables, "listings"))
+
+
+def listing_quality_checks(spark: SparkSession, tables: str) -> DataFrame:
+    """Rule violations per source."""
+    return analytics.listing_quality_checks(load(spark, tables, "listings"))
+
+
+def explode_details(spark: SparkSession, tables: str) -> DataFrame:
+    """Listing details flattened into labelled values."""
+    return analytics.explode_details(load(spark, tables, "listings"))
+
+
+def preview_images(spark: SparkSession, tables: str) -> DataFrame:
+    """Up to three preview links per listing."""
+    return analytics.preview_images(load(spark, tables, "listings"))
+
+
+def phone_keys(spark: SparkSession, tables: str) -> DataFrame:
+    """Every listing's phone key and its frequency."""
+    return analytics.phone_keys(load(spark, tables, "listings"))
+
+
+# ---------------------------------------------------------------- hand-offs and storage
+
+def json_batch_round_trip(spark: SparkSession, tables: str) -> DataFrame:
+    """Listings written twice as a gzipped JSON-lines batch and read back."""
+    run = run_dir(spark, "json_batch_round_trip")
+    rows = load(spark, tables, "listings").select(*schemas.LISTING_FIELDS)
+    handoff.write_json_batch(rows, f"{run}/batch")
+    handoff.write_json_batch(rows, f"{run}/batch")
+    return handoff.read_json_batch(spark, f"{run}/batch", schemas.LISTINGS_NO_VEC)
+
+
+def cards_csv_round_trip(spark: SparkSession, tables: str) -> DataFrame:
+    """Marketplace cards written as a CSV hand-off and read back."""
+    run = run_dir(spark, "cards_csv_round_trip")
+    handoff.write_cards_csv(_web(spark, tables)["market_cards"], f"{run}/cards")
+    return handoff.read_cards_csv(spark, f"{run}/cards")
+
+
+def save_listings_by_date(spark: SparkSession, tables: str) -> DataFrame:
+    """Listings persisted partitioned by date and loaded back."""
+    run = run_dir(spark, "save_listings_by_date")
+    tables_io.save_listings_by_date(load(spark, tables, "listings"), f"{run}/listings")
+    return tables_io.load_listings(spark, f"{run}/listings")
