@@ -173,3 +173,43 @@ def alert_digest_text(ranked_matches: DataFrame, listings: DataFrame) -> DataFra
             F.array_join(F.transform("e", lambda x: x["text"]), "\n"),
         ).alias("body"),
     )
+
+
+# Reference SQL (DuckDB, tables as views): the literal wildcard join.
+RESOLVE_PREFERENCE_LOCATIONS_SQL = """
+SELECT p.user_email, p.city AS state, p.location AS city,
+       EXISTS (SELECT 1 FROM city_states c WHERE c.state = p.city AND c.city = p.location) AS known,
+       p.location || ', ' || p.city AS alert_location
+FROM user_preferences p
+"""
+
+MATCH_ALERTS_SQL = """
+WITH m AS (
+    SELECT u.user_email, l.room_id, l.price
+    FROM (SELECT user_email, room_type, maxprice, location || ', ' || city AS alert_location
+          FROM user_preferences WHERE getalerts) u
+    JOIN (SELECT * FROM listings WHERE listing_date BETWEEN DATE '2024-01-25' AND DATE '2024-01-30') l
+      ON (u.maxprice IS NULL OR (l.price IS NOT NULL AND l.price <= u.maxprice))
+     AND (u.room_type IS NULL OR l.room_type = u.room_type)
+     AND (u.alert_location IS NULL OR l.location = u.alert_location)
+)
+SELECT u.user_email, CAST(count(m.room_id) AS BIGINT) AS n_matches
+FROM (SELECT user_email FROM user_preferences WHERE getalerts) u
+LEFT JOIN m USING (user_email)
+GROUP BY u.user_email
+"""
+
+TOP_ALERTS_SQL = """
+WITH m AS (
+    SELECT u.user_email, l.room_id, l.price
+    FROM (SELECT user_email, room_type, maxprice, location || ', ' || city AS alert_location
+          FROM user_preferences WHERE getalerts) u
+    JOIN (SELECT * FROM listings WHERE listing_date BETWEEN DATE '2024-01-25' AND DATE '2024-01-30') l
+      ON (u.maxprice IS NULL OR (l.price IS NOT NULL AND l.price <= u.maxprice))
+     AND (u.room_type IS NULL OR l.room_type = u.room_type)
+     AND (u.alert_location IS NULL OR l.location = u.alert_location)
+)
+SELECT user_email, CAST(rank AS INTEGER) AS rank, room_id, price
+FROM (SELECT *, row_number() OVER (PARTITION BY user_email ORDER BY price ASC NULLS LAST, room_id) AS rank FROM m)
+WHERE rank <= 5
+"""

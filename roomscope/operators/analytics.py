@@ -198,3 +198,62 @@ def broker_clusters(spark: SparkSession, listings: DataFrame, work_dir: str, max
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select("room_id", F.col("label").alias("cluster_id"), "cluster_size")
+
+
+# Reference SQL (DuckDB, tables as views) for the exact results above.
+MARKET_SUMMARY_SQL = """
+WITH d AS (
+    SELECT 'location' AS dim, location AS value, price FROM listings
+    UNION ALL SELECT 'source', source, price FROM listings
+    UNION ALL SELECT 'room_type', room_type, price FROM listings
+    UNION ALL SELECT 'all', NULL, price FROM listings
+)
+SELECT dim, value, CAST(count(*) AS BIGINT) AS n, CAST(count(price) AS BIGINT) AS n_priced,
+       min(price) AS min_price, CAST(avg(price) AS DOUBLE) AS avg_price,
+       CAST(median(price) AS DOUBLE) AS median_price, max(price) AS max_price
+FROM d GROUP BY dim, value
+"""
+
+DAILY_LISTING_COUNTS_SQL = """
+SELECT listing_date, source, CAST(count(*) AS BIGINT) AS n,
+       CAST(count(*) FILTER (WHERE report_count < 3) AS BIGINT) AS visible,
+       CAST(avg(price) AS DOUBLE) AS avg_price
+FROM listings GROUP BY listing_date, source
+"""
+
+PHONE_KEYS_SQL = """
+WITH k AS (SELECT room_id, contact, nullif(right(regexp_replace(contact, '[^0-9]', '', 'g'), 10), '') AS phone_key FROM listings)
+SELECT room_id, contact, phone_key,
+       CAST(CASE WHEN phone_key IS NULL THEN NULL ELSE count(*) OVER (PARTITION BY phone_key) END AS BIGINT) AS n_same
+FROM k
+"""
+
+PREVIEW_IMAGES_SQL = """
+WITH p AS (
+    SELECT room_id, source, image_url,
+           list_filter(list_transform(string_split(image_url, ','), lambda x: trim(x)), lambda x: x <> '') AS pieces
+    FROM listings
+)
+SELECT room_id,
+       CASE WHEN image_url IS NULL THEN CAST([] AS VARCHAR[])
+            WHEN source IN ('CLASSIFIEDS', 'MARKETPLACE') THEN pieces[1:3]
+            ELSE [image_url] END AS urls,
+       CASE WHEN image_url IS NOT NULL AND source IN ('CLASSIFIEDS', 'MARKETPLACE') THEN len(pieces) > 3
+            ELSE false END AS has_more
+FROM p
+"""
+
+LISTING_QUALITY_CHECKS_SQL = """
+WITH u AS (SELECT listing_url FROM listings WHERE listing_url IS NOT NULL GROUP BY listing_url HAVING count(*) > 1)
+SELECT source, CAST(count(*) AS BIGINT) AS n,
+       CAST(count(*) FILTER (WHERE price IS NULL) AS BIGINT) AS no_price,
+       CAST(count(*) FILTER (WHERE location IS NULL OR trim(location) = '') AS BIGINT) AS no_location,
+       CAST(count(*) FILTER (WHERE listing_url IN (SELECT listing_url FROM u)) AS BIGINT) AS repeated_url,
+       CAST(count(*) FILTER (WHERE other_details IS NOT NULL AND NOT coalesce(
+            CASE WHEN json_valid(other_details) THEN json_type(other_details) = 'OBJECT' END, false))
+            AS BIGINT) AS bad_details,
+       CAST(count(*) FILTER (WHERE room_type IS NULL OR lower(trim(room_type)) NOT IN ('private', 'shared'))
+            AS BIGINT) AS odd_room_type,
+       CAST(count(*) FILTER (WHERE listing_vec IS NULL) AS BIGINT) AS no_vector
+FROM listings GROUP BY source
+"""

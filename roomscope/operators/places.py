@@ -170,3 +170,68 @@ def nearby_places_by_type(anchors: DataFrame, top: DataFrame) -> DataFrame:
             F.array().cast("array<struct<name:string,address:string,rating:double>>"),
         ).alias("places"),
     )
+
+
+# Reference SQL (DuckDB, tables as views) for the results above.
+GEOCODE_LOCATIONS_SQL = """
+WITH best AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY location ORDER BY candidate_rank) AS r FROM geocodes)
+    WHERE r = 1
+)
+SELECT l.location, b.formatted, b.lat, b.lng
+FROM (SELECT DISTINCT location FROM listings WHERE location IS NOT NULL) l LEFT JOIN best b USING (location)
+"""
+
+COUNT_NEARBY_SQL = """
+SELECT request_seq, min(anchor_location) AS anchor_location,
+       CAST(count(*) FILTER (WHERE place_type IN ('restaurant', 'cafe', 'park', 'gym', 'supermarket') AND 2 * 6371008.8 * asin(least(1, sqrt(pow(sin(radians(lat - anchor_lat) / 2), 2) + cos(radians(anchor_lat)) * cos(radians(lat)) * pow(sin(radians(lng - anchor_lng) / 2), 2)))) <= 5000) AS BIGINT) AS n
+FROM place_hits GROUP BY request_seq
+"""
+
+MERGE_ANCHORS_SQL = """
+SELECT DISTINCT anchor_lat AS lat, anchor_lng AS lng FROM place_hits
+"""
+
+MERGE_PLACES_SQL = """
+WITH h AS (SELECT * FROM place_hits WHERE place_type IN ('restaurant', 'cafe', 'park', 'gym', 'supermarket') AND 2 * 6371008.8 * asin(least(1, sqrt(pow(sin(radians(lat - anchor_lat) / 2), 2) + cos(radians(anchor_lat)) * cos(radians(lat)) * pow(sin(radians(lng - anchor_lng) / 2), 2)))) <= 5000)
+SELECT name, coalesce(vicinity, 'Unknown') AS address, place_type AS type, coalesce(rating, 0) AS rating
+FROM (SELECT *, row_number() OVER (PARTITION BY name ORDER BY request_seq DESC,
+          list_position(['restaurant', 'cafe', 'park', 'gym', 'supermarket'], place_type) DESC,
+          place_id DESC, hit_id DESC) AS r FROM h)
+WHERE r = 1
+"""
+
+MERGE_NEARBY_EDGES_SQL = """
+WITH h AS (SELECT * FROM place_hits WHERE place_type IN ('restaurant', 'cafe', 'park', 'gym', 'supermarket') AND 2 * 6371008.8 * asin(least(1, sqrt(pow(sin(radians(lat - anchor_lat) / 2), 2) + cos(radians(anchor_lat)) * cos(radians(lat)) * pow(sin(radians(lng - anchor_lng) / 2), 2)))) <= 5000)
+SELECT DISTINCT anchor_lat AS lat, anchor_lng AS lng, name FROM h
+"""
+
+TOP_PLACES_SQL = """
+WITH h AS (SELECT * FROM place_hits WHERE place_type IN ('restaurant', 'cafe', 'park', 'gym', 'supermarket') AND 2 * 6371008.8 * asin(least(1, sqrt(pow(sin(radians(lat - anchor_lat) / 2), 2) + cos(radians(anchor_lat)) * cos(radians(lat)) * pow(sin(radians(lng - anchor_lng) / 2), 2)))) <= 5000),
+p AS (
+    SELECT name, coalesce(vicinity, 'Unknown') AS address, place_type AS type, coalesce(rating, 0) AS rating
+    FROM (SELECT *, row_number() OVER (PARTITION BY name ORDER BY request_seq DESC,
+              list_position(['restaurant', 'cafe', 'park', 'gym', 'supermarket'], place_type) DESC,
+              place_id DESC, hit_id DESC) AS r FROM h)
+    WHERE r = 1
+),
+e AS (SELECT DISTINCT anchor_lat AS lat, anchor_lng AS lng, name FROM h)
+SELECT lat, lng, type, CAST(rank AS INTEGER) AS rank, name, address, rating
+FROM (SELECT e.lat, e.lng, p.type, p.name, p.address, p.rating,
+             row_number() OVER (PARTITION BY e.lat, e.lng, p.type ORDER BY p.rating DESC, p.name) AS rank
+      FROM e JOIN p USING (name))
+WHERE rank <= 10
+"""
+
+PLACES_WITHIN_RADIUS_SQL = """
+WITH a AS (SELECT DISTINCT anchor_lat, anchor_lng FROM place_hits),
+p AS (
+    SELECT place_id, place_type, name, lat, lng
+    FROM (SELECT *, row_number() OVER (PARTITION BY place_id, place_type ORDER BY hit_id DESC) AS r
+          FROM place_hits WHERE place_type IN ('restaurant', 'cafe', 'park', 'gym', 'supermarket'))
+    WHERE r = 1
+)
+SELECT a.anchor_lat, a.anchor_lng, p.place_id, p.place_type, p.name, 2 * 6371008.8 * asin(least(1, sqrt(pow(sin(radians(lat - anchor_lat) / 2), 2) + cos(radians(anchor_lat)) * cos(radians(lat)) * pow(sin(radians(lng - anchor_lng) / 2), 2)))) AS distance_m
+FROM a, p
+WHERE 2 * 6371008.8 * asin(least(1, sqrt(pow(sin(radians(lat - anchor_lat) / 2), 2) + cos(radians(anchor_lat)) * cos(radians(lat)) * pow(sin(radians(lng - anchor_lng) / 2), 2)))) <= 5000
+"""

@@ -201,3 +201,55 @@ def refresh_personal_feeds(prefs: DataFrame, listings: DataFrame, k: int = C.SEA
         searches.join(top, skeys)
         .select("user_email", F.col("rank").cast("int").alias("rank"), "room_id", "listing_date", "price")
     )
+
+
+# Reference SQL (DuckDB, tables as views) for the results above.
+VISIBLE_LISTINGS_SQL = """
+SELECT room_id, listing_url, location, price, listing_date, room_count, bath_count, people_count, description_summary, source, contact, laundry_available, report_count, image_url, room_type, other_details
+FROM listings WHERE report_count < 3
+"""
+
+FILTERED_LISTING_SEARCH_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY listing_date DESC, room_id) AS INTEGER) AS rank, *
+FROM (
+    SELECT room_id, listing_url, location, price, listing_date, room_count, bath_count, people_count, description_summary, source, contact, laundry_available, report_count, image_url, room_type, other_details
+    FROM listings
+    WHERE report_count < 3 AND lower(location) LIKE '%boston%'
+      AND price >= 200 AND price <= 3000 AND lower(room_type) = 'private' AND laundry_available = true
+    ORDER BY listing_date DESC, room_id LIMIT 10
+)
+"""
+
+RESOLVE_SEARCH_DEFAULTS_SQL = """
+SELECT user_email,
+           CASE WHEN location IS NULL OR location = '' THEN 'Boston' ELSE location END AS location,
+           CAST(CASE WHEN minprice IS NOT NULL AND maxprice IS NOT NULL THEN minprice ELSE 200 END AS BIGINT) AS min_price,
+           CAST(CASE WHEN minprice IS NOT NULL AND maxprice IS NOT NULL THEN maxprice ELSE 3000 END AS BIGINT) AS max_price,
+           coalesce(room_type, 'Private') AS room_type,
+           coalesce(amenities, true) AS laundry
+    FROM user_preferences
+"""
+
+REFRESH_PERSONAL_FEEDS_SQL = """
+WITH s AS (
+    SELECT user_email,
+           CASE WHEN location IS NULL OR location = '' THEN 'Boston' ELSE location END AS location,
+           CAST(CASE WHEN minprice IS NOT NULL AND maxprice IS NOT NULL THEN minprice ELSE 200 END AS BIGINT) AS min_price,
+           CAST(CASE WHEN minprice IS NOT NULL AND maxprice IS NOT NULL THEN maxprice ELSE 3000 END AS BIGINT) AS max_price,
+           coalesce(room_type, 'Private') AS room_type,
+           coalesce(amenities, true) AS laundry
+    FROM user_preferences
+), m AS (
+    SELECT s.user_email, v.room_id, v.listing_date, v.price
+    FROM s JOIN listings v
+      ON v.report_count < 3
+     AND (trim(s.location) = '' OR lower(v.location) LIKE '%' || lower(trim(s.location)) || '%')
+     AND v.price BETWEEN s.min_price AND s.max_price
+     AND lower(v.room_type) = lower(s.room_type)
+     AND v.laundry_available = s.laundry
+    WHERE lower(s.room_type) IN ('shared', 'private') AND s.min_price <= s.max_price
+)
+SELECT user_email, CAST(rank AS INTEGER) AS rank, room_id, listing_date, price
+FROM (SELECT *, row_number() OVER (PARTITION BY user_email ORDER BY listing_date DESC, room_id) AS rank FROM m)
+WHERE rank <= 10
+"""

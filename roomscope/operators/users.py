@@ -134,3 +134,99 @@ def lookup_profiles(emails: DataFrame, profiles: DataFrame) -> DataFrame:
     """Registered names for the given emails (exact match)."""
     wanted = emails.select("user_email").distinct()
     return profiles.join(wanted, "user_email", "left_semi").select("user_email", "first_name", "last_name")
+
+
+# Reference SQL (DuckDB, tables as views) for the results above.
+ACCEPT_REPORTS_SQL = """
+SELECT seq, user_email, room_id,
+           seq = min(seq) OVER (PARTITION BY user_email, room_id) AS accepted
+    FROM (SELECT DISTINCT seq, user_email, room_id FROM room_reports)
+"""
+
+APPLY_REPORT_COUNTS_SQL = """
+WITH a AS (
+    SELECT seq, user_email, room_id,
+           seq = min(seq) OVER (PARTITION BY user_email, room_id) AS accepted
+    FROM (SELECT DISTINCT seq, user_email, room_id FROM room_reports)
+), inc AS (SELECT room_id, count(*) AS n FROM a WHERE accepted GROUP BY room_id)
+SELECT l.room_id, CAST(coalesce(inc.n, 0) AS BIGINT) AS added,
+       CAST(l.report_count + coalesce(inc.n, 0) AS INTEGER) AS report_count
+FROM listings l LEFT JOIN inc USING (room_id)
+"""
+
+PROCESS_ROOM_REPORTS_SQL = """
+WITH a AS (
+    SELECT seq, user_email, room_id,
+           seq = min(seq) OVER (PARTITION BY user_email, room_id) AS accepted
+    FROM (SELECT DISTINCT seq, user_email, room_id FROM room_reports)
+), inc AS (SELECT room_id, count(*) AS n FROM a WHERE accepted GROUP BY room_id)
+SELECT l.room_id, l.report_count AS count_before, CAST(inc.n AS BIGINT) AS added,
+       CAST(l.report_count + inc.n AS INTEGER) AS count_after,
+       coalesce(l.report_count + inc.n < 3, false) AS visible_after
+FROM listings l JOIN inc USING (room_id)
+"""
+
+REPORTED_ROOMS_PER_USER_SQL = """
+WITH a AS (
+    SELECT seq, user_email, room_id,
+           seq = min(seq) OVER (PARTITION BY user_email, room_id) AS accepted
+    FROM (SELECT DISTINCT seq, user_email, room_id FROM room_reports)
+), g AS (
+    SELECT user_email, list_sort(list_distinct(list(room_id))) AS ids FROM a WHERE accepted GROUP BY user_email
+)
+SELECT p.user_email, coalesce(g.ids, CAST([] AS BIGINT[])) AS room_ids
+FROM user_preferences p LEFT JOIN g USING (user_email)
+"""
+
+REGISTER_ACCOUNTS_SQL = """
+SELECT seq, user_email, first_name, last_name, seq = min(seq) OVER (PARTITION BY user_email) AS accepted
+FROM signup_requests
+"""
+
+LOOKUP_PROFILES_SQL = """
+WITH prof AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY user_email ORDER BY seq) AS r FROM signup_requests)
+    WHERE r = 1
+)
+SELECT p.user_email, prof.first_name, prof.last_name
+FROM user_preferences p JOIN prof USING (user_email)
+"""
+
+LOOKUP_PREFERENCES_SQL = """
+SELECT user_email, room_type, city, location, amenities, getalerts, bedroom, bathroom, minprice, maxprice
+FROM user_preferences
+WHERE user_email IN (SELECT user_email FROM search_questions WHERE user_email IS NOT NULL)
+"""
+
+APPLY_PREFERENCE_CHANGES_SQL = """
+WITH c AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY user_email ORDER BY seq DESC) AS r
+                   FROM preference_changes WHERE shape = 'full') WHERE r = 1
+)
+SELECT coalesce(p.user_email, c.user_email) AS user_email,
+       CASE WHEN c.user_email IS NOT NULL THEN c.room_type ELSE p.room_type END AS room_type,
+       CASE WHEN c.user_email IS NOT NULL THEN c.city ELSE p.city END AS city,
+       CASE WHEN c.user_email IS NOT NULL THEN c.location ELSE p.location END AS location,
+       CASE WHEN c.user_email IS NOT NULL THEN c.amenities ELSE p.amenities END AS amenities,
+       CASE WHEN c.user_email IS NOT NULL THEN c.getalerts ELSE p.getalerts END AS getalerts,
+       CASE WHEN c.user_email IS NOT NULL THEN c.bedroom ELSE p.bedroom END AS bedroom,
+       CASE WHEN c.user_email IS NOT NULL THEN c.bathroom ELSE p.bathroom END AS bathroom,
+       CASE WHEN c.user_email IS NOT NULL THEN c.minprice ELSE p.minprice END AS minprice,
+       CASE WHEN c.user_email IS NOT NULL THEN c.maxprice ELSE p.maxprice END AS maxprice,
+       p.budget, p.region, p.people_count
+FROM user_preferences p FULL OUTER JOIN c ON p.user_email = c.user_email
+"""
+
+APPLY_BASIC_PREFERENCE_CHANGES_SQL = """
+WITH c AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY user_email ORDER BY seq DESC) AS r
+                   FROM preference_changes WHERE shape = 'basic') WHERE r = 1
+)
+SELECT p.user_email,
+       CASE WHEN c.user_email IS NOT NULL THEN c.room_type ELSE p.room_type END AS room_type,
+       p.city, p.location, p.amenities, p.getalerts, p.bedroom, p.bathroom, p.minprice, p.maxprice,
+       CASE WHEN c.user_email IS NOT NULL THEN c.budget ELSE p.budget END AS budget,
+       CASE WHEN c.user_email IS NOT NULL THEN c.region ELSE p.region END AS region,
+       CASE WHEN c.user_email IS NOT NULL THEN c.people_count ELSE p.people_count END AS people_count
+FROM user_preferences p LEFT JOIN c ON p.user_email = c.user_email
+"""
