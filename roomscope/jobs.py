@@ -476,6 +476,12 @@ def nearby_places_by_type(spark: SparkSession, tables: str) -> DataFrame:
     return places.nearby_places_by_type(anchors, places.top_places(anchors, nodes, edges))
 
 
+def listing_nearby_places(spark: SparkSession, tables: str) -> DataFrame:
+    """Nearby places by type for every geocoded listing location."""
+    top = places.top_places(*_graph(spark, tables))
+    return places.listing_nearby_places(load(spark, tables, "listings"), load(spark, tables, "geocodes"), top)
+
+
 def build_places_graph(spark: SparkSession, tables: str) -> DataFrame:
     """The whole places write; returns every edge with its place fields."""
     run = run_dir(spark, "build_places_graph")

@@ -172,6 +172,29 @@ def nearby_places_by_type(anchors: DataFrame, top: DataFrame) -> DataFrame:
     )
 
 
+def listing_nearby_places(listings: DataFrame, geocodes: DataFrame, top: DataFrame) -> DataFrame:
+    """Five type buckets of nearby places for every geocoded listing location.
+
+    Each distinct listing location is geocoded to its best candidate, then
+    looked up in the graph by exact coordinates, one hop to its places; a
+    location whose coordinates are not in the graph gets five empty buckets,
+    and one without a geocode gets no rows.
+    """
+    geo = geocode_locations(listings, geocodes).where(F.col("lat").isNotNull())
+    buckets = geo.select("location", "lat", "lng",
+                         F.explode(F.array(*[F.lit(t) for t in C.PLACE_TYPES])).alias("type"))
+    lists = top.groupBy("lat", "lng", "type").agg(
+        F.array_sort(F.collect_list(F.struct("rank", "name", "address", "rating"))).alias("p"))
+    return buckets.join(lists, ["lat", "lng", "type"], "left").select(
+        "location", "lat", "lng", "type",
+        F.coalesce(
+            F.transform("p", lambda x: F.struct(x["name"].alias("name"), x["address"].alias("address"),
+                                                x["rating"].alias("rating"))),
+            F.array().cast("array<struct<name:string,address:string,rating:double>>"),
+        ).alias("places"),
+    )
+
+
 # Reference SQL (DuckDB, tables as views) for the results above.
 GEOCODE_LOCATIONS_SQL = """
 WITH best AS (
