@@ -176,24 +176,23 @@ def extract_listing_fields(spark: SparkSession, tables: str) -> DataFrame:
     return replies.extract_listing_fields(build_model_requests(spark, tables))
 
 
-def _canonical(spark: SparkSession, tables: str) -> DataFrame:
+def _canonical_parts(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
     chosen = replies.chosen_replies(replies.parse_model_replies(load(spark, tables, "model_replies")))
     web = canonical.canonical_web_rows(_web_posts(spark, tables), chosen)
     chat_rows = canonical.canonical_chat_rows(_chat(spark, tables)["posts"], chosen)
-    return canonical.canonical_listing_rows(web, chat_rows)
+    return web, chat_rows
 
 
 def canonical_listing_rows(spark: SparkSession, tables: str) -> DataFrame:
     """Every selected post and its reply in the listings schema."""
-    return _canonical(spark, tables).select(*canonical.CANONICAL_COLUMNS)
+    web, chat_rows = _canonical_parts(spark, tables)
+    return canonical.canonical_listing_rows(web, chat_rows).select(*canonical.CANONICAL_COLUMNS)
 
 
 def _merged(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
-    rows = _canonical(spark, tables)
+    web, chat_rows = _canonical_parts(spark, tables)
     listings = load(spark, tables, "listings")
-    web = merge.merge_by_url(rows.where(F.col("source") != C.CHAT), listings)
-    chat_rows = merge.merge_by_contact(rows.where(F.col("source") == C.CHAT), listings)
-    return web, chat_rows
+    return merge.merge_by_url(web, listings), merge.merge_by_contact(chat_rows, listings)
 
 
 def merge_by_url(spark: SparkSession, tables: str) -> DataFrame:

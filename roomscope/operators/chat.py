@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from roomscope import constants as C
 from roomscope.functions.cleaning import blocked_terms_pattern, has_phone_like, strip_ws
-from roomscope.operators.common import first_per_key
+from roomscope.operators.common import first_per_key, spread
 
 # A message header: [M/D/YY, h:mm:ss AM] ~ Name: text.  White space includes
 # U+202F, which exports put before AM/PM and after the tilde.
@@ -36,7 +36,7 @@ def split_chat_lines(exports: DataFrame) -> DataFrame:
     """
     body = F.regexp_replace(F.col("body"), r"(\r\n|\n|\r)$", "")
     return (
-        exports.where(F.lower("file").endswith(".txt") & F.col("body").rlike(r"(?U)\S"))
+        spread(exports.where(F.lower("file").endswith(".txt") & F.col("body").rlike(r"(?U)\S")))
         .select("file", F.posexplode(F.split(body, r"\r\n|\n|\r", -1)).alias("pos", "line"))
         .select("file", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
     )

@@ -21,6 +21,20 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     return df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a small scan over the cluster before Python-heavy work.
+
+    A Parquet file with one row group is read by one task, so parsing pages
+    or embedding texts would run on one core.  When the plan has fewer
+    partitions than the cluster's default parallelism it is repartitioned;
+    a large table already has many partitions and is left as it is.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def ranked(df: DataFrame, partition: list[str | Column], order: list[Column], k: int | None,
            name: str = "rank") -> DataFrame:
     """Number rows per partition in ``order`` and keep the first ``k``.

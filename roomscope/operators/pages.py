@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from roomscope import constants as C
 from roomscope.functions import html as H
 from roomscope.functions.cleaning import price_first_integer
-from roomscope.operators.common import first_per_key, ranked
+from roomscope.operators.common import first_per_key, ranked, spread
 
 CLASSIFIED_CARD_SCHEMA = (
     "page_id bigint, pos int, city string, url string, title string, price string, location string"
@@ -36,7 +36,7 @@ def _pages(pages: DataFrame, source: str, kind: str, ok_only: bool) -> DataFrame
     cond = (F.col("source") == source) & (F.col("kind") == kind)
     if ok_only:
         cond = cond & (F.col("status") == 200)
-    return pages.where(cond).select("page_id", "city", "url", "status", "fetched_at", "html")
+    return spread(pages.where(cond).select("page_id", "city", "url", "status", "fetched_at", "html"))
 
 
 def _classified_cards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

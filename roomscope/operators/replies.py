@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomscope.functions.cleaning import strip_ws
-from roomscope.operators.common import first_per_key
+from roomscope.operators.common import first_per_key, spread
 
 # Reply keys read into text columns, and how many fields each source asks for.
 REPLY_FIELDS = [
@@ -170,6 +170,5 @@ def extract_listing_fields(requests: DataFrame,
             yield pd.DataFrame({"source": b["source"], "post_ref": b["post_ref"], "reply": replies})
 
     df = requests.select("source", "post_ref", "request")
-    if concurrency:
-        df = df.repartition(concurrency)
+    df = df.repartition(concurrency) if concurrency else spread(df)
     return df.mapInPandas(call, "source string, post_ref string, reply string")
