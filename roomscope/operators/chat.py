@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomscope import constants as C
@@ -27,23 +27,33 @@ HEADER = (
 MESSAGE_COLUMNS = ["file", "msg_no", "line_no", "ts", "speaker", "message"]
 
 
+def chat_files(exports: DataFrame) -> DataFrame:
+    """Exports that are chat text: a ``.txt`` name in any case and a non-blank body."""
+    return spread(exports.where(F.lower("file").endswith(".txt") & F.col("body").rlike(r"(?U)\S")))
+
+
+def _lines() -> Column:
+    """The body as an array of lines: CRLF, LF and a lone CR each end a line,
+    and a final line break does not start an extra line."""
+    body = F.regexp_replace(F.col("body"), r"(\r\n|\n|\r)$", "")
+    return F.split(body, r"\r\n|\n|\r", -1)
+
+
 def split_chat_lines(exports: DataFrame) -> DataFrame:
     """One row per line of every ``.txt`` export (suffix in any case).
 
-    CRLF, LF and a lone CR each end a line; a final line break does not start
-    an extra line; blank and white-space-only bodies give no rows.  Lines keep
-    their text exactly.
+    Blank and white-space-only bodies give no rows.  Lines keep their text
+    exactly.
     """
-    body = F.regexp_replace(F.col("body"), r"(\r\n|\n|\r)$", "")
     return (
-        spread(exports.where(F.lower("file").endswith(".txt") & F.col("body").rlike(r"(?U)\S")))
-        .select("file", F.posexplode(F.split(body, r"\r\n|\n|\r", -1)).alias("pos", "line"))
+        chat_files(exports)
+        .select("file", F.posexplode(_lines()).alias("pos", "line"))
         .select("file", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
     )
 
 
-def parse_chat_messages(lines: DataFrame) -> DataFrame:
-    """Assemble numbered lines into messages.
+def parse_chat_messages(exports: DataFrame) -> DataFrame:
+    """Assemble each export's lines into messages.
 
     A header starts a message; later non-blank lines up to the next header
     are stripped and appended with one space.  Lines before a file's first
@@ -51,11 +61,33 @@ def parse_chat_messages(lines: DataFrame) -> DataFrame:
     ``line_no`` is the header's line.  The header time is read as UTC with
     year 2000+YY; a header with an impossible date or time still numbers a
     message, but that message is dropped.
+
+    The work stays inside each export's row: the header positions are found
+    in the line array, and each message takes the slice of lines up to the
+    next header.  So there is no shuffle by file, and a very large export
+    costs what its own size costs.
     """
-    def g(i: int):
-        return F.regexp_extract("line", HEADER, i)
+    files = chat_files(exports).select("file", _lines().alias("lines"))
+    with_heads = files.select(
+        "file", "lines",
+        F.filter(F.sequence(F.lit(1), F.size("lines")),
+                 lambda i: F.element_at(F.col("lines"), i).rlike(HEADER)).alias("heads"),
+    )
+    n = F.size("lines")
+    msgs = with_heads.select(
+        "file",
+        F.inline(F.transform("heads", lambda p, k: F.struct(
+            (k + 1).alias("msg_no"),
+            p.alias("line_no"),
+            F.element_at(F.col("lines"), p).alias("header"),
+            F.slice(F.col("lines"), p + 1,
+                    F.coalesce(F.try_element_at(F.col("heads"), k + 2), n + 1) - p - 1).alias("rest"),
+        ))),
+    )
+
+    def g(i: int) -> Column:
+        return F.regexp_extract("header", HEADER, i)
 
-    is_header = F.col("line").rlike(HEADER)
     hour = g(4).cast("int")
     minute = g(5).cast("int")
     sec = g(6).cast("int")
@@ -67,36 +99,14 @@ def parse_chat_messages(lines: DataFrame) -> DataFrame:
             hour24, minute, sec.cast("decimal(8,6)"), F.lit("UTC"),
         ),
     )
-    w = Window.partitionBy("file").orderBy("line_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    numbered = (
-        lines.withColumn("is_header", is_header)
-        .withColumn("msg_no", F.sum(F.col("is_header").cast("int")).over(w).cast("int"))
-        .where(F.col("msg_no") > 0)
-    )
-    stripped = strip_ws("line")
-    header = F.struct(
-        F.col("line_no").alias("line_no"),
-        ts.alias("ts"),
-        strip_ws(g(8)).alias("speaker"),
-        strip_ws(g(9)).alias("first"),
-    )
-    parts = (
-        numbered.groupBy("file", "msg_no")
-        .agg(
-            F.max(F.when(F.col("is_header"), header)).alias("h"),
-            F.sort_array(
-                F.collect_list(
-                    F.when(~F.col("is_header") & (stripped != ""), F.struct("line_no", stripped.alias("text")))
-                )
-            ).alias("rest"),
+    rest = F.filter(F.transform("rest", lambda x: strip_ws(x)), lambda x: x != "")
+    message = F.array_join(F.concat(F.array(strip_ws(g(9))), rest), " ")
+    return (
+        msgs.select(
+            "file", F.col("msg_no").cast("int").alias("msg_no"), F.col("line_no").cast("int").alias("line_no"),
+            ts.alias("ts"), strip_ws(g(8)).alias("speaker"), message.alias("message"),
         )
-    )
-    message = F.array_join(
-        F.concat(F.array(F.col("h.first")), F.transform("rest", lambda r: r["text"])), " "
-    )
-    return parts.where(F.col("h.ts").isNotNull()).select(
-        "file", "msg_no", F.col("h.line_no").alias("line_no"), F.col("h.ts").alias("ts"),
-        F.col("h.speaker").alias("speaker"), message.alias("message"),
+        .where(F.col("ts").isNotNull())
     )
 
 
@@ -106,14 +116,14 @@ def recent_chat_messages(messages: DataFrame, as_of: datetime = C.AS_OF,
 
     A message exactly at the cutoff stays, and a recent message above a stale
     one is dropped, because the scan stops at the first stale message from
-    the bottom.  Run this before any content filter.
+    the bottom.  Run this before any content filter.  The last stale message
+    per file is an aggregate (combined map-side) joined back on the file.
     """
     cutoff = F.lit(as_of - timedelta(days=days))
-    w = Window.partitionBy("file")
-    last_stale = F.coalesce(F.max(F.when(F.col("ts") < cutoff, F.col("msg_no"))).over(w), F.lit(0))
+    stale = messages.where(F.col("ts") < cutoff).groupBy("file").agg(F.max("msg_no").alias("_last_stale"))
     return (
-        messages.withColumn("_last_stale", last_stale)
-        .where(F.col("msg_no") > F.col("_last_stale"))
+        messages.join(stale, "file", "left")
+        .where(F.col("msg_no") > F.coalesce(F.col("_last_stale"), F.lit(0)))
         .select(*MESSAGE_COLUMNS)
     )
 
@@ -143,7 +153,7 @@ def chat_posts_with_contact(messages: DataFrame) -> DataFrame:
 def chat_messages_pipeline(exports: DataFrame, as_of: datetime = C.AS_OF) -> dict[str, DataFrame]:
     """Every stage of the chat chain, keyed by stage name."""
     lines = split_chat_lines(exports)
-    parsed = parse_chat_messages(lines)
+    parsed = parse_chat_messages(exports)
     recent = recent_chat_messages(parsed, as_of)
     allowed = drop_blocked_messages(recent)
     latest = latest_copy_per_message(allowed)

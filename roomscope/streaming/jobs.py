@@ -24,7 +24,7 @@ def stream_chat_messages(spark: SparkSession, landing: str, checkpoint: str, mes
     Returns the messages table.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        msgs = chat.parse_chat_messages(chat.split_chat_lines(batch))
+        msgs = chat.parse_chat_messages(batch)
         write_batch(msgs, messages_path, batch_id)
 
     run_available(spark, landing, schemas.CHAT_EXPORTS, checkpoint, handle, files_per_batch)

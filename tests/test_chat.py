@@ -113,8 +113,8 @@ def test_rendered_export_parses_back(spark):
     lines = chat.split_chat_lines(df)
     assert lines.where("file = 'g/export.TXT'").count() == 8
     assert lines.where("file != 'g/export.TXT'").count() == 0
-    msgs = sorted(chat.parse_chat_messages(lines).collect(), key=lambda r: r.msg_no)
+    msgs = sorted(chat.parse_chat_messages(df).collect(), key=lambda r: r.msg_no)
     assert [(m.msg_no, m.line_no, m.speaker) for m in msgs] == [(1, 2, "Ann B."), (3, 7, "Di"), (4, 8, "Ed")]
     assert msgs[0].message == "Room in Boston with laundry [1/29/24, 9:05:00 AM] Bob: no tilde, glued on"
-    recent = chat.recent_chat_messages(chat.parse_chat_messages(lines)).collect()
+    recent = chat.recent_chat_messages(chat.parse_chat_messages(df)).collect()
     assert [m.msg_no for m in recent] == [4]

@@ -25,7 +25,7 @@ def test_chat_stream_restart(spark):
     assert first == 6
     df.where(F.col("file") >= "g3").coalesce(1).write.parquet(landing, mode="append")
     total = stream_jobs.stream_chat_messages(spark, landing, ckpt, out)
-    expected = chat.parse_chat_messages(chat.split_chat_lines(df))
+    expected = chat.parse_chat_messages(df)
     assert total.exceptAll(expected).count() == 0 and expected.exceptAll(total).count() == 0
     again = stream_jobs.stream_chat_messages(spark, landing, ckpt, out)
     assert again.count() == total.count() == 12
