@@ -2,7 +2,7 @@
 
 from datetime import date, datetime, timezone
 
-# Reference time of a run: every "now" in the service reads this value, so that
+# Time of a run: every "now" in the service reads this value, so that
 # results are reproducible.
 AS_OF = datetime(2024, 1, 30, 12, 0, 0, tzinfo=timezone.utc)
 AS_OF_DATE = date(2024, 1, 30)

@@ -175,7 +175,7 @@ def alert_digest_text(ranked_matches: DataFrame, listings: DataFrame) -> DataFra
     )
 
 
-# Reference SQL (DuckDB, tables as views): the literal wildcard join.
+# The same results as plain SQL (DuckDB, tables as views), checked by the tests: the literal wildcard join.
 RESOLVE_PREFERENCE_LOCATIONS_SQL = """
 SELECT p.user_email, p.city AS state, p.location AS city,
        EXISTS (SELECT 1 FROM city_states c WHERE c.state = p.city AND c.city = p.location) AS known,

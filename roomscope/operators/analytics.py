@@ -200,7 +200,7 @@ def broker_clusters(spark: SparkSession, listings: DataFrame, work_dir: str, max
     return labels.join(sizes, "label").select("room_id", F.col("label").alias("cluster_id"), "cluster_size")
 
 
-# Reference SQL (DuckDB, tables as views) for the exact results above.
+# The same results as plain SQL (DuckDB, tables as views), checked by the tests for the exact results above.
 MARKET_SUMMARY_SQL = """
 WITH d AS (
     SELECT 'location' AS dim, location AS value, price FROM listings

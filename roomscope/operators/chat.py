@@ -150,12 +150,18 @@ def chat_posts_with_contact(messages: DataFrame) -> DataFrame:
     )
 
 
-def chat_messages_pipeline(exports: DataFrame, as_of: datetime = C.AS_OF) -> dict[str, DataFrame]:
-    """Every stage of the chat chain, keyed by stage name."""
+def chat_messages_pipeline(exports: DataFrame, as_of: datetime = C.AS_OF, keep=None) -> dict[str, DataFrame]:
+    """Every stage of the chat chain, keyed by stage name.
+
+    ``keep`` (for example ``DataFrame.checkpoint``) is applied to the
+    messages that pass the blocked-term filter, which later stages and the
+    batch statistics all read.
+    """
+    keep = keep or (lambda df: df)
     lines = split_chat_lines(exports)
     parsed = parse_chat_messages(exports)
     recent = recent_chat_messages(parsed, as_of)
-    allowed = drop_blocked_messages(recent)
+    allowed = keep(drop_blocked_messages(recent))
     latest = latest_copy_per_message(allowed)
     posts = chat_posts_with_contact(latest)
     return {"lines": lines, "parsed": parsed, "recent": recent, "allowed": allowed,

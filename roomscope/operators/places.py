@@ -195,7 +195,7 @@ def listing_nearby_places(listings: DataFrame, geocodes: DataFrame, top: DataFra
     )
 
 
-# Reference SQL (DuckDB, tables as views) for the results above.
+# The same results as plain SQL (DuckDB, tables as views), checked by the tests for the results above.
 GEOCODE_LOCATIONS_SQL = """
 WITH best AS (
     SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY location ORDER BY candidate_rank) AS r FROM geocodes)

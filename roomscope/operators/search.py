@@ -203,7 +203,7 @@ def refresh_personal_feeds(prefs: DataFrame, listings: DataFrame, k: int = C.SEA
     )
 
 
-# Reference SQL (DuckDB, tables as views) for the results above.
+# The same results as plain SQL (DuckDB, tables as views), checked by the tests for the results above.
 VISIBLE_LISTINGS_SQL = """
 SELECT room_id, listing_url, location, price, listing_date, room_count, bath_count, people_count, description_summary, source, contact, laundry_available, report_count, image_url, room_type, other_details
 FROM listings WHERE report_count < 3

@@ -136,7 +136,7 @@ def lookup_profiles(emails: DataFrame, profiles: DataFrame) -> DataFrame:
     return profiles.join(wanted, "user_email", "left_semi").select("user_email", "first_name", "last_name")
 
 
-# Reference SQL (DuckDB, tables as views) for the results above.
+# The same results as plain SQL (DuckDB, tables as views), checked by the tests for the results above.
 ACCEPT_REPORTS_SQL = """
 SELECT seq, user_email, room_id,
            seq = min(seq) OVER (PARTITION BY user_email, room_id) AS accepted

@@ -51,6 +51,12 @@ class Inputs:
     replies: DataFrame
 
 
+def _materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint a stage that a run reads more than once (parsed pages,
+    chosen replies, filtered messages) to the shared checkpoint folder."""
+    return df.checkpoint(eager=True)
+
+
 def _append(spark: SparkSession, rows: DataFrame, paths: IngestPaths, step: str) -> DataFrame:
     """Write a step's new rows once, append them to the listings table and
     return them read back from the batch folder."""
@@ -67,14 +73,14 @@ def _append(spark: SparkSession, rows: DataFrame, paths: IngestPaths, step: str)
 
 def _web_step(spark: SparkSession, inputs: Inputs, listings: DataFrame, source: str,
               paths: IngestPaths, as_of: date) -> DataFrame:
-    stages = pages.web_pipeline(inputs.pages.where(F.col("source") == source))
+    stages = pages.web_pipeline(inputs.pages.where(F.col("source") == source), keep=_materialize)
     if source == "marketplace":
         write_cards_csv(stages["market_cards"], paths.handoff("market_cards"))
     posts = canonical.web_posts(stages["priced"].where(F.col("source") == source))
     known = listings.select("listing_url").where(F.col("listing_url").isNotNull()).distinct()
-    new_posts = posts.join(known, posts["url"] == known["listing_url"], "left_anti")
-    chosen = replies.chosen_replies(
-        replies.parse_model_replies(inputs.replies.where(F.col("source") == source)))
+    new_posts = _materialize(posts.join(known, posts["url"] == known["listing_url"], "left_anti"))
+    chosen = _materialize(replies.chosen_replies(
+        replies.parse_model_replies(inputs.replies.where(F.col("source") == source))))
     chosen.where(~F.col("ok")).join(new_posts.select("post_ref"), "post_ref", "left_semi") \
         .write.mode("errorifexists").parquet(paths.rejects(source))
     rows = canonical.canonical_web_rows(new_posts, chosen, as_of)
@@ -96,9 +102,9 @@ def ingest_marketplace(spark: SparkSession, inputs: Inputs, listings: DataFrame,
 
 def chat_rows(inputs: Inputs, as_of: datetime = C.AS_OF) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Canonical chat rows, their rejects and the batch statistics."""
-    stages = chat.chat_messages_pipeline(inputs.exports, as_of)
-    chosen = replies.chosen_replies(
-        replies.parse_model_replies(inputs.replies.where(F.col("source") == "chat")))
+    stages = chat.chat_messages_pipeline(inputs.exports, as_of, keep=_materialize)
+    chosen = _materialize(replies.chosen_replies(
+        replies.parse_model_replies(inputs.replies.where(F.col("source") == "chat"))))
     rows = canonical.canonical_chat_rows(stages["posts"], chosen)
     rejects = canonical.chat_rejects(stages["posts"], chosen)
     stats = chat.chat_batch_stats(stages["allowed"], stages["latest"])

@@ -118,3 +118,20 @@ def test_rendered_export_parses_back(spark):
     assert msgs[0].message == "Room in Boston with laundry [1/29/24, 9:05:00 AM] Bob: no tilde, glued on"
     recent = chat.recent_chat_messages(chat.parse_chat_messages(df)).collect()
     assert [m.msg_no for m in recent] == [4]
+
+
+def test_read_chat_exports_from_text_files(spark):
+    from roomscope.session import run_dir
+    from roomscope.sources.chat_files import read_chat_exports
+
+    root = run_dir(spark, "chat-files")
+    local = root.split(":", 1)[1] if root.startswith("file:") else root
+    # Made-up export files for the test.
+    files = {"a.txt": "[1/29/24, 9:00:00 AM] ~ A: hi\r\nmore\r\n", "b.TXT": "x\n", "c.md": "no",
+             "sub/d.txt": "line\rline2", "_skip.txt": "hidden"}
+    for name, body in files.items():
+        os.makedirs(os.path.dirname(os.path.join(local, name)), exist_ok=True)
+        with open(os.path.join(local, name), "w", encoding="utf-8", newline="") as fh:
+            fh.write(body)
+    got = {r.file: r.body for r in read_chat_exports(spark, root).collect()}
+    assert got == {k: files[k] for k in ("a.txt", "b.TXT", "sub/d.txt")}
