@@ -118,10 +118,15 @@ def apply_basic_preference_changes(prefs: DataFrame, changes: DataFrame) -> Data
     return joined.select(*cols)
 
 
-def lookup_preferences(emails: DataFrame, prefs: DataFrame) -> DataFrame:
-    """The full-form preference row of each given email that has one."""
+def lookup_preferences(emails: DataFrame, prefs: DataFrame, shape: str = "full") -> DataFrame:
+    """The saved preference row of each given email that has one.
+
+    ``shape`` picks the nine full-form fields (``full``) or the four
+    short-form ones (``basic``); absent emails give no row.
+    """
+    fields = FULL_FORM_FIELDS if shape == "full" else BASIC_FORM_FIELDS
     wanted = emails.select("user_email").where(F.col("user_email").isNotNull()).distinct()
-    return prefs.join(wanted, "user_email", "left_semi").select("user_email", *FULL_FORM_FIELDS)
+    return prefs.join(wanted, "user_email", "left_semi").select("user_email", *fields)
 
 
 def register_accounts(signups: DataFrame, profiles: DataFrame | None = None) -> DataFrame:

@@ -42,3 +42,14 @@ def append_table(df: DataFrame, path: str, partition_by: str | None = None) -> N
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
+
+
+def union_batches(*batches: DataFrame) -> DataFrame:
+    """Concatenate per-city or per-file batches by column name, keeping
+    duplicates; a column missing from a batch is null there."""
+    if not batches:
+        raise ValueError("union_batches needs at least one batch")
+    out = batches[0]
+    for b in batches[1:]:
+        out = out.unionByName(b, allowMissingColumns=True)
+    return out
