@@ -156,6 +156,8 @@ def refresh_personal_feeds(prefs: DataFrame, listings: DataFrame, k: int = C.SEA
 
     Users sharing the same resolved search share one evaluation: the plan
     ranks per distinct search and joins the top ``k`` back to the users.
+    Listings are first cut to the ``k`` newest per location, room type,
+    laundry and price, which cannot change any result.
     Users whose room type is neither shared nor private (any case), or whose
     minimum price exceeds the maximum, get no rows.
     """
@@ -181,6 +183,13 @@ def refresh_personal_feeds(prefs: DataFrame, listings: DataFrame, k: int = C.SEA
                 F.lower("room_type").alias("rt"), F.col("laundry_available").alias("laundry"))
     )
 
+    # Exact pre-cut: a search that admits a price admits every listing of a
+    # cell at that price, so only the k newest per (cell, price) can reach
+    # any search's top k.  Prices repeat, so this bounds each cell.
+    newest = [F.col("listing_date").desc(), F.col("room_id").asc()]
+    per_cell = ranked(cand, ["loc", "rt", "laundry", "price"], newest, k).drop("rank")
+    per_kind = ranked(cand, ["rt", "laundry", "price"], newest, k).drop("rank")
+
     located = distinct_searches.where(F.col("pattern") != "")
     pairs = match_patterns_to_locations(
         located.select("pattern").distinct(),
@@ -188,9 +197,9 @@ def refresh_personal_feeds(prefs: DataFrame, listings: DataFrame, k: int = C.SEA
     )
     by_location = (
         located.join(pairs, "pattern")
-        .join(cand, ["loc", "rt", "laundry"])
+        .join(per_cell, ["loc", "rt", "laundry"])
     )
-    anywhere = distinct_searches.where(F.col("pattern") == "").join(cand, ["rt", "laundry"])
+    anywhere = distinct_searches.where(F.col("pattern") == "").join(per_kind, ["rt", "laundry"])
     cols = skeys + ["room_id", "listing_date", "price"]
     hits = (
         by_location.select(*cols).unionByName(anywhere.select(*cols))
