@@ -135,3 +135,10 @@ def test_read_chat_exports_from_text_files(spark):
             fh.write(body)
     got = {r.file: r.body for r in read_chat_exports(spark, root).collect()}
     assert got == {k: files[k] for k in ("a.txt", "b.TXT", "sub/d.txt")}
+
+
+def test_chain_does_not_depend_on_partitioning(spark, tables):
+    exports = spark.read.parquet(os.path.join(tables, "chat_exports.parquet"))
+    a = chat.chat_messages_pipeline(exports.repartition(1))["posts"]
+    b = chat.chat_messages_pipeline(exports.repartition(7, "file"))["posts"]
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
