@@ -142,3 +142,15 @@ def test_chain_does_not_depend_on_partitioning(spark, tables):
     a = chat.chat_messages_pipeline(exports.repartition(1))["posts"]
     b = chat.chat_messages_pipeline(exports.repartition(7, "file"))["posts"]
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_lines_match_python(spark, tables):
+    t = pq.read_table(os.path.join(tables, "chat_exports.parquet")).to_pydict()
+    want = []
+    for file, body in zip(t["file"], t["body"]):
+        if not file.lower().endswith(".txt") or not body.strip():
+            continue
+        text = re.sub(r"(\r\n|\n|\r)$", "", body)
+        want += [(file, i, line) for i, line in enumerate(re.split(r"\r\n|\n|\r", text), start=1)]
+    got = [tuple(r) for r in jobs.split_chat_lines(spark, tables).collect()]
+    assert sorted(got) == sorted(want)

@@ -44,3 +44,25 @@ def test_report_stream_counts_duplicates_once(spark):
     out = stream_jobs.stream_room_reports(spark, landing, listings, f"{run}/ckpt", f"{run}/fb", f"{run}/rej")
     (r,) = out.collect()
     assert (r.room_id, r.count_before, r.added, r.count_after, r.visible_after) == (3, 0, 4, 4, False)
+
+
+def test_vector_stream_embeds_each_room_once(spark):
+    run = run_dir(spark, "vector-stream-test")
+    cols = [f.name for f in schemas.LISTINGS.fields]
+    base = {c: None for c in cols}
+
+    def row(rid, vec=None, loc="Boston, MA"):
+        r = dict(base, room_id=rid, location=loc, source="CHAT", listing_vec=vec)
+        return tuple(r[c] for c in cols)
+
+    first = [row(1), row(2, [1.0] * 1024), row(3)]
+    second = [row(3), row(4, loc=None), row(5)]
+    landing = f"{run}/landing"
+    spark.createDataFrame(first, schemas.LISTINGS).coalesce(1).write.parquet(landing, mode="append")
+    out = stream_jobs.stream_listing_vectors(spark, landing, f"{run}/ckpt", f"{run}/vec")
+    assert out.count() == 3
+    spark.createDataFrame(second, schemas.LISTINGS).coalesce(1).write.parquet(landing, mode="append")
+    out = stream_jobs.stream_listing_vectors(spark, landing, f"{run}/ckpt", f"{run}/vec")
+    got = {r.room_id: (r.from_source, r.dim) for r in out.collect()}
+    assert got == {1: (False, 1024), 2: (True, 1024), 3: (False, 1024), 4: (False, 1024), 5: (False, 1024)}
+    assert out.count() == 5
