@@ -51,3 +51,11 @@ def test_retrieval_equals_brute_force(spark, tables):
         s = np.round(m @ (v / np.linalg.norm(v)), 6)
         order = sorted(range(len(ids)), key=lambda i: (-s[i], ids[i]))[:7]
         assert [(rk + 1, int(ids[i]), float(s[i])) for rk, i in enumerate(order)] == sorted(got[q.query_id])
+
+
+def test_blocked_and_broadcast_retrieval_agree(spark, tables):
+    listings = load(spark, tables, "listings")
+    qs = load(spark, tables, "search_questions").where("length(q) > 0").orderBy("query_id").limit(40)
+    a = semantic.retrieve_listings(qs, listings, 12, block_rows=128, broadcast_queries=0)
+    b = semantic.retrieve_listings(qs, listings, 12, broadcast_queries=100)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
