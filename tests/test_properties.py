@@ -183,3 +183,20 @@ def test_top_alerts_cut_keeps_the_cheapest(spark, tables, k):
     got = alerts.top_alerts(prefs, cities, listings, k=k)
     assert got.groupBy("user_email").count().where(F.col("count") > k).count() == 0
     assert got.count() > 0
+
+
+def test_full_ingest_ids_and_order(spark, tables):
+    from roomscope.functions.cleaning import phone_key
+
+    out = jobs.ingest_all_sources(spark, tables)
+    rows = out.collect()
+    top = spark.read.parquet(os.path.join(tables, "listings.parquet")).agg(F.max("room_id")).first()[0]
+    ids = [r.room_id for r in rows]
+    assert len(ids) == len(set(ids)) and min(ids) > top
+    assert len({(r.source, r.post_ref) for r in rows}) == len(rows)
+    assert {r.source for r in rows} <= {"CLASSIFIEDS", "MARKETPLACE", "CHAT"}
+    web_keys = {(r.pk, r.location, r.price) for r in out.where("source != 'CHAT'")
+                .select(phone_key("contact").alias("pk"), "location", "price").collect()}
+    chat_keys = [(r.pk, r.location, r.price) for r in out.where("source = 'CHAT'")
+                 .select(phone_key("contact").alias("pk"), "location", "price").collect()]
+    assert not [k for k in chat_keys if None not in k and k in web_keys]
