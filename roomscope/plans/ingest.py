@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from roomscope import constants as C
 from roomscope.operators import canonical, chat, merge, pages, replies
+from roomscope.session import reliable_checkpoint
 from roomscope.sources import schemas
 from roomscope.sources.handoff import write_cards_csv
 
@@ -54,7 +55,7 @@ class Inputs:
 def _materialize(df: DataFrame) -> DataFrame:
     """Checkpoint a stage that a run reads more than once (parsed pages,
     chosen replies, filtered messages) to the shared checkpoint folder."""
-    return df.checkpoint(eager=True)
+    return reliable_checkpoint(df)
 
 
 def _append(spark: SparkSession, rows: DataFrame, paths: IngestPaths, step: str) -> DataFrame:

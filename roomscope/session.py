@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -29,3 +29,15 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one run of the job ``name``."""
     return f"{shared_dir(spark)}/roomscope/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """``df.checkpoint()`` into the shared folder, eagerly.
+
+    When only the session setting names the folder, the context is pointed at
+    it first; a session with neither raises.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_dir(df.sparkSession))
+    return df.checkpoint(eager=True)
