@@ -181,3 +181,77 @@ def chat_batch_stats(allowed: DataFrame, latest: DataFrame) -> DataFrame:
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
     )
+
+
+# The same results as plain SQL (DuckDB, tables as views), checked by the tests.
+_WS_SQL = r"[\s\x{202F}\x{00A0}]"
+SPLIT_CHAT_LINES_SQL = r"""
+WITH f AS (
+    SELECT file, string_split_regex(regexp_replace(body, '(\r\n|\n|\r)$', ''), '\r\n|\n|\r') AS l
+    FROM chat_exports
+    WHERE lower(file) LIKE '%.txt' AND regexp_matches(body, '[^\s\x{202F}\x{00A0}]')
+)
+SELECT file, CAST(generate_subscripts(l, 1) AS INTEGER) AS line_no, unnest(l) AS line FROM f
+"""
+_HEADER_SQL = r"^\[([0-9]{1,2})/([0-9]{1,2})/([0-9]{2}), ([0-9]{1,2}):([0-9]{2}):([0-9]{2})" + _WS_SQL + r"+(AM|PM)\]" + _WS_SQL + r"+~\x{202F}?(.+?):" + _WS_SQL + r"+(.*)$"
+_STRIP_SQL = r"regexp_replace({0}, '^[\s\x{{202F}}\x{{00A0}}]+|[\s\x{{202F}}\x{{00A0}}]+$', '', 'g')"
+PARSE_CHAT_MESSAGES_SQL = f"""
+WITH lines AS ({SPLIT_CHAT_LINES_SQL}),
+h AS (
+    SELECT *, regexp_matches(line, '{_HEADER_SQL}', 's') AS is_header,
+           sum(CASE WHEN regexp_matches(line, '{_HEADER_SQL}', 's') THEN 1 ELSE 0 END)
+               OVER (PARTITION BY file ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS msg_no
+    FROM lines
+),
+g AS (
+    SELECT file, msg_no,
+           max(CASE WHEN is_header THEN line_no END) AS line_no,
+           max(CASE WHEN is_header THEN line END) AS header,
+           string_agg(CASE WHEN NOT is_header AND {_STRIP_SQL.format('line')} <> '' THEN {_STRIP_SQL.format('line')} END, ' ' ORDER BY line_no) AS rest
+    FROM h WHERE msg_no > 0 GROUP BY file, msg_no
+),
+p AS (
+    SELECT file, msg_no, line_no, rest,
+           CAST(regexp_extract(header, '{_HEADER_SQL}', 1, 's') AS INTEGER) AS mo,
+           CAST(regexp_extract(header, '{_HEADER_SQL}', 2, 's') AS INTEGER) AS dd,
+           CAST(regexp_extract(header, '{_HEADER_SQL}', 3, 's') AS INTEGER) AS yy,
+           CAST(regexp_extract(header, '{_HEADER_SQL}', 4, 's') AS INTEGER) AS hh,
+           CAST(regexp_extract(header, '{_HEADER_SQL}', 5, 's') AS INTEGER) AS mi,
+           CAST(regexp_extract(header, '{_HEADER_SQL}', 6, 's') AS INTEGER) AS ss,
+           regexp_extract(header, '{_HEADER_SQL}', 7, 's') AS ampm,
+           regexp_extract(header, '{_HEADER_SQL}', 8, 's') AS speaker,
+           regexp_extract(header, '{_HEADER_SQL}', 9, 's') AS first
+    FROM g
+)
+SELECT file, CAST(msg_no AS INTEGER) AS msg_no, CAST(line_no AS INTEGER) AS line_no,
+       CAST(try_strptime(printf('%04d-%02d-%02d %02d:%02d:%02d', 2000 + yy, mo, dd, hh % 12 + CASE WHEN ampm = 'PM' THEN 12 ELSE 0 END, mi, ss), '%Y-%m-%d %H:%M:%S') AS TIMESTAMP) AS ts,
+       {_STRIP_SQL.format('speaker')} AS speaker,
+       CASE WHEN rest IS NULL THEN {_STRIP_SQL.format('first')} ELSE {_STRIP_SQL.format('first')} || ' ' || rest END AS message
+FROM p
+WHERE hh BETWEEN 1 AND 12 AND mi < 60 AND ss < 60
+  AND try_strptime(printf('%04d-%02d-%02d %02d:%02d:%02d', 2000 + yy, mo, dd, hh % 12 + CASE WHEN ampm = 'PM' THEN 12 ELSE 0 END, mi, ss), '%Y-%m-%d %H:%M:%S') IS NOT NULL
+"""
+RECENT_CHAT_MESSAGES_SQL = f"""
+WITH m AS ({PARSE_CHAT_MESSAGES_SQL}),
+s AS (SELECT file, max(msg_no) AS last_stale FROM m WHERE ts < TIMESTAMP '2024-01-28 12:00:00' GROUP BY file)
+SELECT m.* FROM m LEFT JOIN s USING (file) WHERE m.msg_no > coalesce(s.last_stale, 0)
+"""
+_BLOCKED_SQL = r"(?i)(^|[^\pL\pN_])(you removed|plagiarism|assignment|assignments)([^\pL\pN_]|$)"
+DROP_BLOCKED_MESSAGES_SQL = f"""
+SELECT * FROM ({RECENT_CHAT_MESSAGES_SQL}) WHERE NOT regexp_matches(message, '{_BLOCKED_SQL}', 's')
+"""
+LATEST_COPY_PER_MESSAGE_SQL = f"""
+SELECT file, msg_no, line_no, ts, speaker, message FROM (
+    SELECT *, row_number() OVER (PARTITION BY message ORDER BY ts DESC, file, msg_no) AS r FROM ({DROP_BLOCKED_MESSAGES_SQL})
+) WHERE r = 1
+"""
+CHAT_POSTS_WITH_CONTACT_SQL = f"""
+SELECT *, file || '#' || CAST(line_no AS VARCHAR) AS post_ref FROM ({LATEST_COPY_PER_MESSAGE_SQL})
+WHERE regexp_matches(message, '[0-9][-0-9\\s\\x{{202F}}\\x{{00A0}}()]{{7,}}[0-9]')
+"""
+CHAT_BATCH_STATS_SQL = f"""
+SELECT (SELECT CAST(count(*) AS BIGINT) FROM ({DROP_BLOCKED_MESSAGES_SQL})) AS n_before,
+       (SELECT CAST(count(*) AS BIGINT) FROM ({LATEST_COPY_PER_MESSAGE_SQL})) AS n_after,
+       (SELECT min(ts) FROM ({LATEST_COPY_PER_MESSAGE_SQL})) AS first_ts,
+       (SELECT max(ts) FROM ({LATEST_COPY_PER_MESSAGE_SQL})) AS last_ts
+"""
