@@ -476,9 +476,9 @@ def nearby_places_by_type(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def listing_nearby_places(spark: SparkSession, tables: str) -> DataFrame:
-    """Nearby places by type for every geocoded listing location."""
+    """Nearby places by type for every listing location looked up in the graph."""
     top = places.top_places(*_graph(spark, tables))
-    return places.listing_nearby_places(load(spark, tables, "listings"), load(spark, tables, "geocodes"), top)
+    return places.listing_nearby_places(load(spark, tables, "listings"), _hits(spark, tables), top)
 
 
 def build_places_graph(spark: SparkSession, tables: str) -> DataFrame:

@@ -172,17 +172,21 @@ def nearby_places_by_type(anchors: DataFrame, top: DataFrame) -> DataFrame:
     )
 
 
-def listing_nearby_places(listings: DataFrame, geocodes: DataFrame, top: DataFrame) -> DataFrame:
-    """Five type buckets of nearby places for every geocoded listing location.
-
-    Each distinct listing location is geocoded to its best candidate, then
-    looked up in the graph by exact coordinates, one hop to its places; a
-    location whose coordinates are not in the graph gets five empty buckets,
-    and one without a geocode gets no rows.
+def listing_nearby_places(listings: DataFrame, hits: DataFrame, top: DataFrame) -> DataFrame:
+    """Five type buckets of nearby places for every listing location that has
+    been looked up in the places graph.
+
+    A lookup request records the location text it was made for
+    (``anchor_location``) and the anchor it created, so each distinct listing
+    location is matched to its anchors by exact text, then read one hop into
+    the graph; empty buckets stay.  Locations never looked up give no rows.
     """
-    geo = geocode_locations(listings, geocodes).where(F.col("lat").isNotNull())
-    buckets = geo.select("location", "lat", "lng",
-                         F.explode(F.array(*[F.lit(t) for t in C.PLACE_TYPES])).alias("type"))
+    locs = listings.select("location").where(F.col("location").isNotNull()).distinct()
+    anchors = hits.select(F.col("anchor_location").alias("location"), F.col("anchor_lat").alias("lat"),
+                          F.col("anchor_lng").alias("lng")).distinct()
+    looked_up = locs.join(anchors, "location")
+    buckets = looked_up.select("location", "lat", "lng",
+                               F.explode(F.array(*[F.lit(t) for t in C.PLACE_TYPES])).alias("type"))
     lists = top.groupBy("lat", "lng", "type").agg(
         F.array_sort(F.collect_list(F.struct("rank", "name", "address", "rating"))).alias("p"))
     return buckets.join(lists, ["lat", "lng", "type"], "left").select(
@@ -258,3 +262,45 @@ SELECT a.anchor_lat, a.anchor_lng, p.place_id, p.place_type, p.name, 2 * 6371008
 FROM a, p
 WHERE 2 * 6371008.8 * asin(least(1, sqrt(pow(sin(radians(lat - anchor_lat) / 2), 2) + cos(radians(anchor_lat)) * cos(radians(lat)) * pow(sin(radians(lng - anchor_lng) / 2), 2)))) <= 5000
 """
+
+NEARBY_PLACES_BY_TYPE_SQL = f"""
+WITH t AS ({TOP_PLACES_SQL}),
+b AS (
+    SELECT a.lat, a.lng, ty.type
+    FROM (SELECT DISTINCT anchor_lat AS lat, anchor_lng AS lng FROM place_hits) a,
+         (SELECT unnest(['restaurant', 'cafe', 'park', 'gym', 'supermarket']) AS type) ty
+),
+g AS (
+    SELECT lat, lng, type,
+           list(struct_pack(name := name, address := address, rating := rating) ORDER BY rank) AS places
+    FROM t GROUP BY lat, lng, type
+)
+SELECT b.lat, b.lng, b.type,
+       coalesce(g.places, CAST([] AS STRUCT(name VARCHAR, address VARCHAR, rating DOUBLE)[])) AS places
+FROM b LEFT JOIN g USING (lat, lng, type)
+"""
+
+LISTING_NEARBY_PLACES_SQL = f"""
+WITH t AS ({TOP_PLACES_SQL}),
+geo AS (
+    SELECT DISTINCT h.anchor_location AS location, h.anchor_lat AS lat, h.anchor_lng AS lng
+    FROM place_hits h WHERE h.anchor_location IN (SELECT location FROM listings WHERE location IS NOT NULL)
+),
+b AS (
+    SELECT geo.location, geo.lat, geo.lng, ty.type
+    FROM geo, (SELECT unnest(['restaurant', 'cafe', 'park', 'gym', 'supermarket']) AS type) ty
+),
+g AS (
+    SELECT lat, lng, type,
+           list(struct_pack(name := name, address := address, rating := rating) ORDER BY rank) AS places
+    FROM t GROUP BY lat, lng, type
+)
+SELECT b.location, b.lat, b.lng, b.type,
+       coalesce(g.places, CAST([] AS STRUCT(name VARCHAR, address VARCHAR, rating DOUBLE)[])) AS places
+FROM b LEFT JOIN g USING (lat, lng, type)
+"""
+
+BUILD_PLACES_GRAPH_SQL = f"""
+WITH e AS ({MERGE_NEARBY_EDGES_SQL}), p AS ({MERGE_PLACES_SQL})
+SELECT e.lat, e.lng, e.name, p.address, p.type, p.rating FROM e JOIN p USING (name)
+"""

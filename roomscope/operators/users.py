@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomscope import constants as C
+from roomscope.operators.search import REFRESH_PERSONAL_FEEDS_SQL
 from roomscope.sources.schemas import BASIC_FORM_FIELDS, FULL_FORM_FIELDS, PREFERENCE_COLUMNS
 
 
@@ -235,3 +236,15 @@ SELECT p.user_email,
        CASE WHEN c.user_email IS NOT NULL THEN c.people_count ELSE p.people_count END AS people_count
 FROM user_preferences p LEFT JOIN c ON p.user_email = c.user_email
 """
+
+FLAG_ALREADY_REPORTED_SQL = f"""
+WITH f AS (
+    {REFRESH_PERSONAL_FEEDS_SQL}
+), a AS (
+    {ACCEPT_REPORTS_SQL}
+)
+SELECT f.user_email, f.rank, f.room_id,
+       EXISTS (SELECT 1 FROM a WHERE a.accepted AND a.user_email = f.user_email AND a.room_id = f.room_id)
+           AS reported
+FROM f
+"""

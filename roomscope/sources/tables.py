@@ -53,3 +53,19 @@ def union_batches(*batches: DataFrame) -> DataFrame:
     for b in batches[1:]:
         out = out.unionByName(b, allowMissingColumns=True)
     return out
+
+# The same results as plain SQL (DuckDB, tables as views), checked by the tests:
+# a round trip returns the table as it was.
+LISTINGS_WITHOUT_VECTOR_SQL = """
+SELECT room_id, listing_url, location, price, listing_date, room_count, bath_count, people_count,
+       description_summary, source, contact, laundry_available, report_count, image_url, room_type,
+       other_details
+FROM listings
+"""
+
+LISTINGS_WITH_VECTOR_SQL = """
+SELECT room_id, listing_url, location, price, listing_date, room_count, bath_count, people_count,
+       description_summary, source, contact, laundry_available, report_count, image_url, room_type,
+       other_details, listing_vec
+FROM listings
+"""
