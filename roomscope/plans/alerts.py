@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,21 +16,24 @@ def send_alert_digests(spark: SparkSession, prefs: DataFrame, cities: DataFrame,
                        outbox_path: str, as_of: date = C.AS_OF_DATE) -> DataFrame:
     """Write one digest per user with matches into the outbox for ``as_of``.
 
-    The outbox is partitioned by run date and written with dynamic partition
-    overwrite, so a rerun for the same date replaces that day's messages
-    instead of adding copies.
+    The outbox is partitioned by run date and run; readers of a date see only
+    its latest run (:func:`outbox_for`), so a rerun for the same date replaces
+    that day's messages instead of adding copies, and nothing is deleted.
     """
     top = alerts.top_alerts(prefs, cities, listings, as_of)
     digests = alerts.alert_digest_text(top, listings)
     (
         digests.withColumn("as_of", F.lit(as_of))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("as_of")
+        .withColumn("run", F.lit(time.time_ns() // 1000))
+        .write.mode("append")
+        .partitionBy("as_of", "run")
         .parquet(outbox_path)
     )
-    return (
-        spark.read.parquet(outbox_path)
-        .where(F.col("as_of") == F.lit(as_of))
-        .select("user_email", "n", "room_ids", "body")
-    )
+    return outbox_for(spark, outbox_path, as_of)
+
+
+def outbox_for(spark: SparkSession, outbox_path: str, as_of: date) -> DataFrame:
+    """The outbox messages of ``as_of`` from its latest run."""
+    day = spark.read.parquet(outbox_path).where(F.col("as_of") == F.lit(as_of))
+    latest = day.select(F.max("run")).first()[0]
+    return day.where(F.col("run") == F.lit(latest)).select("user_email", "n", "room_ids", "body")

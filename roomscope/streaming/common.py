@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from roomscope.operators.common import bounded_broadcast
+
 
 def read_table_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     """A Parquet table folder, or None when nothing was written yet."""
@@ -20,21 +23,34 @@ def read_table_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
+    """Rows written by :func:`write_batch`, from the latest attempt of each batch.
+
+    A batch that ran again after a failure wrote a second attempt; only that
+    one counts, so nothing is read twice and nothing had to be deleted.
+    """
+    df = read_table_or_none(spark, path)
+    if df is None:
+        return None
+    latest = bounded_broadcast(df.groupBy("batch_id").agg(F.max("attempt").alias("attempt")))
+    return df.join(latest, ["batch_id", "attempt"], "left_semi").drop("attempt")
+
+
 def earlier_batches(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
     """What earlier batches wrote to ``path``; a retried batch ignores its own first try."""
-    df = read_table_or_none(spark, path)
+    df = read_batches(spark, path)
     if df is None:
         return None
     return df.where(F.col("batch_id") < F.lit(batch_id))
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's rows into its own ``batch_id`` partition."""
+    """Write one micro-batch's rows as a new attempt of its ``batch_id``."""
     (
         df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
+        .withColumn("attempt", F.lit(time.time_ns() // 1000))
+        .write.mode("append")
+        .partitionBy("batch_id", "attempt")
         .parquet(path)
     )
 

@@ -11,7 +11,7 @@ from roomscope import constants as C
 from roomscope.operators import canonical, chat, merge, pages, replies, semantic, users
 from roomscope.sources import schemas
 from roomscope.operators.common import spread
-from roomscope.streaming.common import earlier_batches, read_table_or_none, run_available, write_batch
+from roomscope.streaming.common import earlier_batches, read_batches, read_table_or_none, run_available, write_batch
 
 
 def stream_chat_messages(spark: SparkSession, landing: str, checkpoint: str, messages_path: str,
@@ -28,7 +28,7 @@ def stream_chat_messages(spark: SparkSession, landing: str, checkpoint: str, mes
         write_batch(msgs, messages_path, batch_id)
 
     run_available(spark, landing, schemas.CHAT_EXPORTS, checkpoint, handle, files_per_batch)
-    out = read_table_or_none(spark, messages_path)
+    out = read_batches(spark, messages_path)
     if out is None:
         return spark.createDataFrame([], "file string, msg_no int, line_no int, ts timestamp, "
                                          "speaker string, message string")
@@ -79,13 +79,12 @@ def stream_ingest_listings(spark: SparkSession, replies_landing: str, web_pages:
 
     run_available(spark, replies_landing, schemas.MODEL_REPLIES, checkpoint, handle, files_per_batch)
     if flush_unreplied:
-        done = read_table_or_none(spark, table)
+        done = read_batches(spark, table)
         last = 0 if done is None else (done.agg(F.max("batch_id")).first()[0] or 0)
         empty = spark.createDataFrame([], schemas.MODEL_REPLIES)
         chosen = replies.chosen_replies(replies.parse_model_replies(empty))
         append(posts, chosen, int(last) + 1_000_000)
-    out = spark.read.parquet(table)
-    return out.select(*[c for c in schemas.LISTING_FIELDS])
+    return read_batches(spark, table).select(*[c for c in schemas.LISTING_FIELDS])
 
 
 def stream_listing_vectors(spark: SparkSession, listings_landing: str, checkpoint: str, vectors_path: str,
@@ -112,8 +111,8 @@ def stream_listing_vectors(spark: SparkSession, listings_landing: str, checkpoin
         write_batch(own.unionByName(made), vectors_path, batch_id)
 
     run_available(spark, listings_landing, schemas.LISTINGS, checkpoint, handle, files_per_batch)
-    out = spark.read.parquet(vectors_path)
-    return out.select("room_id", "from_source", F.size("listing_vec").cast("int").alias("dim"))
+    return read_batches(spark, vectors_path).select(
+        "room_id", "from_source", F.size("listing_vec").cast("int").alias("dim"))
 
 
 def stream_room_reports(spark: SparkSession, reports_landing: str, listings: DataFrame, checkpoint: str,
@@ -136,7 +135,7 @@ def stream_room_reports(spark: SparkSession, reports_landing: str, listings: Dat
                     rejects_path, batch_id)
 
     run_available(spark, reports_landing, schemas.ROOM_REPORTS, checkpoint, handle, files_per_batch)
-    accepted = read_table_or_none(spark, feedback_path)
+    accepted = read_batches(spark, feedback_path)
     if accepted is None:
         accepted = spark.createDataFrame([], schemas.FEEDBACK)
     return users.report_outcomes(listings, accepted.dropDuplicates(["seq"]))

@@ -5,6 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from roomscope import jobs
+from roomscope.constants import AS_OF_DATE
 from roomscope.operators import semantic, users
 from roomscope.plans import alerts as alerts_plan
 from roomscope.plans import reports as reports_plan
@@ -85,8 +86,11 @@ def test_alert_rerun_replaces_outbox(spark, tables):
     run = run_dir(spark, "outbox-test")
     args = [load(spark, tables, n) for n in ("user_preferences", "city_states", "listings")]
     first = alerts_plan.send_alert_digests(spark, *args, f"{run}/outbox").count()
-    second = alerts_plan.send_alert_digests(spark, *args, f"{run}/outbox").count()
-    assert first == second == spark.read.parquet(f"{run}/outbox").count()
+    second = alerts_plan.send_alert_digests(spark, *args, f"{run}/outbox")
+    assert first == second.count() == second.select("user_email").distinct().count()
+    assert alerts_plan.outbox_for(spark, f"{run}/outbox", AS_OF_DATE).count() == first
+    # Earlier runs are kept on disk, never deleted; readers take the latest.
+    assert spark.read.parquet(f"{run}/outbox").select("run").distinct().count() == 2
 
 
 def test_digest_shows_every_value(spark, tables):
