@@ -257,3 +257,23 @@ SELECT source, CAST(count(*) AS BIGINT) AS n,
        CAST(count(*) FILTER (WHERE listing_vec IS NULL) AS BIGINT) AS no_vector
 FROM listings GROUP BY source
 """
+
+EXPLODE_DETAILS_SQL = """
+WITH o AS (
+    SELECT room_id, CAST(trim(other_details) AS JSON) AS j FROM listings
+    WHERE other_details IS NOT NULL AND json_valid(other_details) AND json_type(other_details) = 'OBJECT'
+), kv AS (
+    SELECT room_id, unnest(map_entries(CAST(j AS MAP(VARCHAR, JSON))), recursive := true) FROM o
+), items AS (
+    SELECT room_id, key, CASE WHEN json_type(value) = 'ARRAY' THEN CAST(value AS JSON[]) ELSE [value] END AS elems
+    FROM kv
+), e AS (
+    SELECT room_id, key, CAST(generate_subscripts(elems, 1) - 1 AS INTEGER) AS pos, unnest(elems) AS v FROM items
+)
+SELECT room_id, replace(key, '_', ' ') AS label, pos,
+       CASE WHEN v IS NULL OR json_type(v) = 'NULL' THEN NULL
+            WHEN json_type(v) = 'BOOLEAN' THEN CASE WHEN CAST(v AS BOOLEAN) THEN 'Yes' ELSE 'No' END
+            WHEN json_type(v) = 'VARCHAR' THEN v ->> '$'
+            ELSE CAST(v AS VARCHAR) END AS value
+FROM e
+"""
