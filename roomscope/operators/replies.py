@@ -150,21 +150,26 @@ def keyword_extractor(texts: pd.Series) -> pd.Series:
 
 def extract_listing_fields(requests: DataFrame,
                            extractor: Callable[[pd.Series], pd.Series] = keyword_extractor,
-                           concurrency: int | None = None) -> DataFrame:
+                           concurrency: int | None = None,
+                           open_client: Callable[[], Callable[[pd.Series], pd.Series]] | None = None) -> DataFrame:
     """Run a model over every request; a failure becomes an error reply on its row.
 
     ``extractor`` maps a batch of request texts to a batch of JSON replies.
-    It runs once per Arrow batch inside an iterator UDF, so a client can be
-    opened once per task.  ``concurrency`` bounds the number of parallel
-    model callers by repartitioning.  Replies are not repeatable, so callers
-    should persist the result before splitting rows from rejects.
+    With ``open_client``, a function returning such an extractor, the client
+    is opened once per task and reused for all of its Arrow batches.
+    ``concurrency`` bounds the number of parallel model callers by
+    repartitioning.  Replies are not repeatable, so callers should persist
+    the result before splitting rows from rejects.
     """
     import json
 
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        model = open_client() if open_client is not None else extractor
         for b in batches:
             try:
-                replies = list(extractor(b["request"]))
+                replies = list(model(b["request"]))
+                if len(replies) != len(b):
+                    raise ValueError(f"model returned {len(replies)} replies for {len(b)} requests")
             except Exception as exc:
                 replies = [json.dumps({"error": f"{type(exc).__name__}: {exc}"})] * len(b)
             yield pd.DataFrame({"source": b["source"], "post_ref": b["post_ref"], "reply": replies})

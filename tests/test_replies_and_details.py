@@ -95,3 +95,25 @@ def test_explode_details_matches_python(spark, data_root, where):
         return sorted(out, key=str)
 
     assert norm(got) == norm(expected)
+
+
+def test_model_failures_become_error_replies(spark):
+    from roomscope.operators.replies import extract_listing_fields, parse_model_replies
+
+    # Made-up requests for the test.
+    reqs = spark.createDataFrame([("chat", f"f#{i}", 11, f"room {i} call 617-555-01{i:02d}") for i in range(20)],
+                                 "source string, post_ref string, n_fields int, request string")
+
+    def flaky(texts):
+        if any("room 7" in t for t in texts):
+            raise RuntimeError("model timed out")
+        return texts.map(lambda t: '{"room_count": "1"}')
+
+    out = extract_listing_fields(reqs.repartition(4), open_client=lambda: flaky)
+    parsed = parse_model_replies(out.selectExpr(
+        "cast(substring(post_ref, 3) as bigint) as reply_id", "source", "post_ref",
+        "current_timestamp() as requested_at", "reply"))
+    rows = parsed.collect()
+    assert len(rows) == 20
+    assert any(not r.ok for r in rows) and any(r.ok and r.room_count == "1" for r in rows)
+    assert all((r.error is not None) != r.ok for r in rows)
