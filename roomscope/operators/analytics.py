@@ -165,14 +165,17 @@ def phone_keys(listings: DataFrame) -> DataFrame:
     return keyed.join(counts, "phone_key", "left").select("room_id", "contact", "phone_key", "n_same")
 
 
-def broker_clusters(spark: SparkSession, listings: DataFrame, work_dir: str, max_rounds: int = 64) -> DataFrame:
+def broker_clusters(spark: SparkSession, listings: DataFrame, work_dir: str) -> DataFrame:
     """Connected components of listings linked by phone key or identical url.
 
     Listings and their keys form a bipartite graph; a key is linked to
     each listing that carries it (a star, never all pairs).  Labels start as
-    room ids and the minimum is propagated listing -> key -> listing until
-    nothing changes.  Each round's labels are written to ``work_dir`` and read
-    back, which keeps the lineage short and survives lost executors.
+    room ids.  Each round takes the smallest label over each key and then
+    over each listing's keys, and then jumps every label to its own label's
+    label, which halves long chains; rounds repeat until no label changes,
+    so the result is exact however long a chain is.  Each round is written to
+    ``work_dir`` and read back, which keeps the lineage short and survives
+    lost executors.
     """
     links = listings.select(
         "room_id",
@@ -184,16 +187,22 @@ def broker_clusters(spark: SparkSession, listings: DataFrame, work_dir: str, max
     links.write.mode("errorifexists").parquet(f"{work_dir}/links")
     links = spark.read.parquet(f"{work_dir}/links")
     labels = listings.select("room_id", F.col("room_id").alias("label"))
-    for i in range(max_rounds):
+    i = 0
+    while True:
         key_label = links.join(labels, "room_id").groupBy("key").agg(F.min("label").alias("kl"))
         via = links.join(key_label, "key").groupBy("room_id").agg(F.min("kl").alias("vl"))
-        new = labels.join(via, "room_id", "left").select(
-            "room_id", F.least(F.col("label"), F.coalesce(F.col("vl"), F.col("label"))).alias("label"),
-            (F.col("vl") < F.col("label")).alias("changed"))
+        step = labels.join(via, "room_id", "left").select(
+            "room_id", F.col("label").alias("old"),
+            F.least(F.col("label"), F.coalesce(F.col("vl"), F.col("label"))).alias("label"))
+        hop = step.select(F.col("room_id").alias("label"), F.col("label").alias("hop"))
+        jumped = step.join(hop, "label", "left").select(
+            "room_id", "old", F.least(F.col("label"), F.coalesce(F.col("hop"), F.col("label"))).alias("label"))
         path = f"{work_dir}/labels_{i}"
-        new.write.mode("errorifexists").parquet(path)
+        jumped.withColumn("changed", F.col("label") < F.col("old")).drop("old") \
+            .write.mode("errorifexists").parquet(path)
         new = spark.read.parquet(path)
         labels = new.select("room_id", "label")
+        i += 1
         if new.where(F.col("changed")).limit(1).count() == 0:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))

@@ -200,3 +200,20 @@ def test_full_ingest_ids_and_order(spark, tables):
     chat_keys = [(r.pk, r.location, r.price) for r in out.where("source = 'CHAT'")
                  .select(phone_key("contact").alias("pk"), "location", "price").collect()]
     assert not [k for k in chat_keys if None not in k and k in web_keys]
+
+
+def test_broker_clusters_on_a_long_chain(spark):
+    from roomscope.session import run_dir
+
+    # Made-up listings for the test: a chain of 150 rooms alternately linked by url and phone.
+    rows = []
+    for i in range(150):
+        url = f"https://x/{i // 2}" if i % 2 == 0 else f"https://x/{(i - 1) // 2}"
+        phone = f"617555{(i + 1) // 2:04d}" if i > 0 else None
+        rows.append((1000 - i, url, phone))
+    rows.append((5, None, None))
+    df = spark.createDataFrame(rows, "room_id bigint, listing_url string, contact string")
+    got = {r.room_id: (r.cluster_id, r.cluster_size)
+           for r in analytics.broker_clusters(spark, df, run_dir(spark, "chain")).collect()}
+    assert got[5] == (5, 1)
+    assert {v for k, v in got.items() if k != 5} == {(851, 150)}
