@@ -59,3 +59,16 @@ def test_blocked_and_broadcast_retrieval_agree(spark, tables):
     a = semantic.retrieve_listings(qs, listings, 12, block_rows=128, broadcast_queries=0)
     b = semantic.retrieve_listings(qs, listings, 12, broadcast_queries=100)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_retrieval_can_read_stored_vectors(spark, tables):
+    from roomscope.session import run_dir
+
+    listings = load(spark, tables, "listings").withColumn("listing_vec", F.lit(None).cast("array<float>"))
+    run = run_dir(spark, "retrieval-vectors")
+    semantic.backfill_run(spark, listings, f"{run}/v", f"{run}/log").count()
+    stored = spark.read.parquet(f"{run}/v").select("room_id", "listing_vec")
+    qs = load(spark, tables, "search_questions").where("length(q) > 0").orderBy("query_id").limit(10)
+    a = semantic.retrieve_listings(qs, listings, 8)
+    b = semantic.retrieve_listings(qs, listings, 8, vectors=stored)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
