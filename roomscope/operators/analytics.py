@@ -286,3 +286,22 @@ SELECT room_id, replace(key, '_', ' ') AS label, pos,
             ELSE CAST(v AS VARCHAR) END AS value
 FROM e
 """
+
+# Reachability over all pairs that share a key: fine as a check on small tables only.
+BROKER_CLUSTERS_SQL = """
+WITH RECURSIVE links AS (
+    SELECT DISTINCT room_id, key FROM (
+        SELECT room_id, 'p:' || nullif(right(regexp_replace(contact, '[^0-9]', '', 'g'), 10), '') AS key FROM listings
+        UNION ALL
+        SELECT room_id, 'u:' || listing_url FROM listings
+    ) WHERE key IS NOT NULL
+), edges AS (
+    SELECT DISTINCT a.room_id AS src, b.room_id AS dst FROM links a JOIN links b USING (key)
+), reach(a, b) AS (
+    SELECT room_id, room_id FROM listings
+    UNION
+    SELECT r.a, e.dst FROM reach r JOIN edges e ON r.b = e.src
+)
+SELECT a AS room_id, min(b) AS cluster_id, CAST(count(DISTINCT b) AS BIGINT) AS cluster_size
+FROM reach GROUP BY a
+"""
