@@ -56,7 +56,7 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def run_available(spark: SparkSession, landing: str, schema: StructType, checkpoint: str,
-                  handle: Callable[[DataFrame, int], None], files_per_batch: int = 1,
+                  handle: Callable[[DataFrame, int], None], files_per_batch: int = 16,
                   name: str | None = None) -> None:
     """Process every file now in ``landing`` and stop.
 

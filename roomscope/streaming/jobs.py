@@ -15,7 +15,7 @@ from roomscope.streaming.common import earlier_batches, read_batches, read_table
 
 
 def stream_chat_messages(spark: SparkSession, landing: str, checkpoint: str, messages_path: str,
-                         files_per_batch: int = 1) -> DataFrame:
+                         files_per_batch: int = 16) -> DataFrame:
     """Parse chat exports into messages as export files land.
 
     ``landing`` holds Parquet files of exports (``file, exported_at, body``);
@@ -37,7 +37,7 @@ def stream_chat_messages(spark: SparkSession, landing: str, checkpoint: str, mes
 
 def stream_ingest_listings(spark: SparkSession, replies_landing: str, web_pages: DataFrame,
                            listings: DataFrame, checkpoint: str, table: str,
-                           files_per_batch: int = 1, as_of: date = C.AS_OF_DATE,
+                           files_per_batch: int = 16, as_of: date = C.AS_OF_DATE,
                            flush_unreplied: bool = True) -> DataFrame:
     """Ingest web posts as their model replies arrive.
 
@@ -88,7 +88,7 @@ def stream_ingest_listings(spark: SparkSession, replies_landing: str, web_pages:
 
 
 def stream_listing_vectors(spark: SparkSession, listings_landing: str, checkpoint: str, vectors_path: str,
-                           embedder=None, files_per_batch: int = 1) -> DataFrame:
+                           embedder=None, files_per_batch: int = 16) -> DataFrame:
     """Keep one vector per appended listing in a side table.
 
     A row that arrives with a vector keeps it (``from_source``); otherwise its
@@ -116,7 +116,7 @@ def stream_listing_vectors(spark: SparkSession, listings_landing: str, checkpoin
 
 
 def stream_room_reports(spark: SparkSession, reports_landing: str, listings: DataFrame, checkpoint: str,
-                        feedback_path: str, rejects_path: str, files_per_batch: int = 1) -> DataFrame:
+                        feedback_path: str, rejects_path: str, files_per_batch: int = 16) -> DataFrame:
     """Apply report requests batch by batch, keeping running counts per room.
 
     A pair accepted in an earlier batch is rejected later; a request

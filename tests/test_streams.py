@@ -41,7 +41,8 @@ def test_report_stream_counts_duplicates_once(spark):
     landing = f"{run}/landing"
     reports.where("seq <= 2").coalesce(1).write.parquet(landing, mode="append")
     reports.where("seq > 2").coalesce(1).write.parquet(landing, mode="append")
-    out = stream_jobs.stream_room_reports(spark, landing, listings, f"{run}/ckpt", f"{run}/fb", f"{run}/rej")
+    out = stream_jobs.stream_room_reports(spark, landing, listings, f"{run}/ckpt", f"{run}/fb", f"{run}/rej",
+                                          files_per_batch=1)
     (r,) = out.collect()
     assert (r.room_id, r.count_before, r.added, r.count_after, r.visible_after) == (3, 0, 4, 4, False)
 
