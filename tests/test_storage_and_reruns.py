@@ -103,3 +103,19 @@ def test_digest_shows_every_value(spark, tables):
             li = info[rid]
             for v in (li.location, li.room_type, li.people_count, li.price, li.description_summary, li.listing_url):
                 assert (str(v) if v is not None else "n/a") in r.body
+
+
+def test_json_array_files_give_one_row_per_element(spark):
+    import gzip
+
+    root = run_dir(spark, "json-array")
+    local = root.split(":", 1)[1] if root.startswith("file:") else root
+    os.makedirs(local, exist_ok=True)
+    # Made-up hand-off records for the test, one plain file and one gzipped.
+    with open(os.path.join(local, "a.json"), "w", encoding="utf-8") as fh:
+        fh.write('[{"room_id": 1, "location": "Boston, MA"},\n {"room_id": 2, "location": null}]')
+    with gzip.open(os.path.join(local, "b.json.gz"), "wt", encoding="utf-8") as fh:
+        fh.write('[{"room_id": 3, "location": "Café, CA", "price": 900}]')
+    rows = handoff.read_json_array(spark, root, schemas.LISTINGS_NO_VEC).orderBy("room_id").collect()
+    assert [(r.room_id, r.location, r.price) for r in rows] == [
+        (1, "Boston, MA", None), (2, None, None), (3, "Café, CA", 900)]
