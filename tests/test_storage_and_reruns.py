@@ -119,3 +119,19 @@ def test_json_array_files_give_one_row_per_element(spark):
     rows = handoff.read_json_array(spark, root, schemas.LISTINGS_NO_VEC).orderBy("room_id").collect()
     assert [(r.room_id, r.location, r.price) for r in rows] == [
         (1, "Boston, MA", None), (2, None, None), (3, "Café, CA", 900)]
+
+
+def test_union_batches_keeps_duplicates_and_fills_missing_columns(spark):
+    from roomscope.sources.tables import union_batches
+
+    a = spark.createDataFrame([("Boston", 1), ("Boston", 1)], "city string, pos int")
+    b = spark.createDataFrame([(2, "x")], "pos int, title string")
+    got = sorted((tuple(r) for r in union_batches(a, b).select("city", "pos", "title").collect()), key=str)
+    assert got == sorted([("Boston", 1, None), ("Boston", 1, None), (None, 2, "x")], key=str)
+
+
+def test_basic_shape_lookup(spark, tables):
+    prefs = load(spark, tables, "user_preferences")
+    got = users.lookup_preferences(load(spark, tables, "search_questions"), prefs, shape="basic")
+    assert got.columns == ["user_email", "budget", "room_type", "region", "people_count"]
+    assert got.count() == jobs.lookup_preferences(spark, tables).count()
