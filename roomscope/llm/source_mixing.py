@@ -88,9 +88,11 @@ def mix_sources(docs: DataFrame, max_repeats: float = MAX_REPEATS, entropy: floa
 
     ``budget`` is the mixture's number of tokens.  By default it is the
     smallest that passes every source at least once, so no row is left out.
-    A null source is a source of its own.  Only totals per source and block
-    come to the driver.
+    A null source is a source of its own.  Columns of ``docs`` with the names of
+    the new ones are replaced.  Only totals per source and block come to the
+    driver.
     """
+    docs = docs.drop("mix_weight", "mix_pass", "mix_position")
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(BLOCKS)).cast("int")
     sizes: dict = defaultdict(dict)
     for row in (docs.groupBy("source", block.alias("block")).agg(F.sum(token_estimate(F.col("text"))).alias("n"))
