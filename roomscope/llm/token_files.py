@@ -16,6 +16,7 @@ import re
 import struct
 import uuid
 from collections.abc import Iterator
+from functools import cache
 from zlib import crc32
 
 import numpy as np
@@ -35,8 +36,9 @@ IDS_PER_FILE = 1 << 22
 # Bits of a bitmap between two entries of its rank directory.
 RANK_BLOCK = 512
 MAGIC = b"DAC1"
-# Distinct words whose ids a task remembers before it starts afresh.
-CACHED_WORDS = 400_000
+# Distinct words whose ids a Python worker remembers for later texts.
+CACHED_WORDS = 500_000
+TEXTS_AT_ONCE = 128
 # Marks that may follow a word and are encoded apart from it; those that begin
 # a contraction or a special token aren't among them.
 PUNCTUATION = b"!#$%&()*+,-./:;=?@[]^_{}~"
@@ -148,15 +150,22 @@ class WordEncoder:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
-        for text in texts:
-            words = (text or "").encode("utf-8", "replace").lower().split()
-            new = set(words).difference(self.known)
-            if new:
-                if len(self.known) + len(new) > CACHED_WORDS:
-                    self.known.clear()
-                    new = set(words)
-                self._learn(new)
-            yield np.frombuffer(b"".join(map(self.known.__getitem__, words)), dtype="<u4")
+        """The ids of each text.  New words are learnt for many texts at once;
+        when enough are known, they are forgotten after use."""
+        for start in range(0, len(texts), TEXTS_AT_ONCE):
+            split = [(t or "").encode("utf-8", "replace").lower().split() for t in texts[start:start + TEXTS_AT_ONCE]]
+            before = len(self.known)
+            self._learn(set().union(*split).difference(self.known))
+            for words in split:
+                yield np.frombuffer(b"".join(map(self.known.__getitem__, words)), dtype="<u4")
+            while len(self.known) > max(before, CACHED_WORDS):
+                self.known.popitem()
+
+
+@cache
+def word_encoder(tokenizer: str) -> WordEncoder:
+    """The encoder that all tasks of one Python worker share."""
+    return WordEncoder(tokenizer)
 
 
 def _store(folder: str) -> tuple[fs.FileSystem, str]:
@@ -184,7 +193,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         store, path = _store(folder)
         store.create_dir(path, recursive=True)
-        encoder, partition, number = WordEncoder(tokenizer.value), TaskContext.get().partitionId(), 0
+        encoder, partition, number = word_encoder(tokenizer.value), TaskContext.get().partitionId(), 0
         doc_ids: list[int | None] = []
         documents: list[np.ndarray] = []
         n_ids = 0
