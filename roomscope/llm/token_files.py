@@ -37,7 +37,7 @@ IDS_PER_FILE = 1 << 22
 RANK_BLOCK = 512
 MAGIC = b"DAC1"
 # Distinct words whose ids a Python worker remembers for later texts.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 600_000
 TEXTS_AT_ONCE = 128
 # Marks that may follow a word and are encoded apart from it; those that begin
 # a contraction or a special token aren't among them.
@@ -100,11 +100,13 @@ class TokenFile:
 
     def ids(self) -> np.ndarray:
         """All ids, for reading a file from end to end."""
-        out = np.zeros(len(self), dtype=np.uint32)
-        at = np.arange(len(self))
-        for level, (codes, bits, _) in enumerate(self.levels):
+        out = self.levels[0][0].astype(np.uint32)
+        at = None  # the places of a level's ids; on level 0 they are all ids
+        for level in range(1, len(self.levels)):
+            bits, codes = self.levels[level - 1][1], self.levels[level][0]
+            more = np.flatnonzero(np.unpackbits(bits, bitorder="little"))
+            at = more if at is None else at[more]
             out[at] |= codes.astype(np.uint32) << np.uint32(8 * level)
-            at = at[np.unpackbits(bits, count=len(codes), bitorder="little").astype(bool)]
         return out
 
 
@@ -149,11 +151,11 @@ class WordEncoder:
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
-        """The ids of each text.  New words are learnt for many texts at once;
+    def encode(self, texts: list[bytes | None]) -> Iterator[np.ndarray]:
+        """The ids of each UTF-8 text.  New words are learnt for many texts at once;
         when enough are known, they are forgotten after use."""
         for start in range(0, len(texts), TEXTS_AT_ONCE):
-            split = [(t or "").encode("utf-8", "replace").lower().split() for t in texts[start:start + TEXTS_AT_ONCE]]
+            split = [(t or b"").lower().split() for t in texts[start:start + TEXTS_AT_ONCE]]
             before = len(self.known)
             self._learn(set().union(*split).difference(self.known))
             for words in split:
@@ -218,7 +220,8 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
         if documents:
             yield close()
 
-    rows = docs.select(F.coalesce("doc_id", F.lit(0)).cast("long").alias("doc_id"), F.col("doc_id").isNull().alias("missing"), "text")
+    rows = docs.select(F.coalesce("doc_id", F.lit(0)).cast("long").alias("doc_id"), F.col("doc_id").isNull().alias("missing"),
+                       F.col("text").cast("binary").alias("text"))
     ordered = rows.repartitionByRange(F.col("missing").desc(), "doc_id").sortWithinPartitions(F.col("missing").desc(), "doc_id", "text")
     files = reliable_checkpoint(ordered.mapInPandas(write, "partition long, number long, n_ids long"))
     # One row a file of millions of ids, so one task can add them up.
