@@ -106,11 +106,13 @@ def mix_sources(docs: DataFrame, max_repeats: float = MAX_REPEATS, entropy: floa
         passes = _passes(blocks, whole * weights[source], f"{seed}/{source}")
         plan += [(source, weights[source], n, len(passes), places) for n, places in enumerate(passes)]
     columns = "_source string, mix_weight double, mix_pass int, _passes int, _places array<int>"
-    placed = docs.withColumn("_block", block).join(
-        docs.sparkSession.createDataFrame(plan, columns), F.col("source").eqNullSafe(F.col("_source")))
-    place = F.col("_places")[F.col("_block")]
+    # Joined by source and block, so that a large source is many keys.
+    places = docs.sparkSession.createDataFrame(plan, columns).select(
+        "*", F.posexplode("_places").alias("_block", "_place")).drop("_places").where("_place >= 0")
+    placed = docs.join(places, F.col("source").eqNullSafe(F.col("_source")) & (block == F.col("_block")))
+    place = F.col("_place")
     within = F.pmod(F.xxhash64("doc_id", "text", "mix_pass", F.lit(seed)), F.lit(1 << 40)) / (1 << 40)
-    return placed.where(place >= 0).select(
+    return placed.select(
         *[docs[c] for c in docs.columns], "mix_weight", "mix_pass",
         ((F.col("mix_pass") + (place + within) / BLOCKS) / F.col("_passes")).alias("mix_position"))
 
