@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from roomscope import constants as C
 from roomscope.operators import (
-    alerts, analytics, canonical, chat, merge, pages, places, replies, search, semantic, users,
+    alerts, analytics, canonical, chat, market, merge, pages, places, replies, search, semantic, users,
 )
 from roomscope.plans import alerts as alerts_plan
+from roomscope.plans import current
 from roomscope.plans import ingest
 from roomscope.plans import places as places_plan
 from roomscope.plans import reports as reports_plan
@@ -255,6 +256,13 @@ def ingest_all_sources(spark: SparkSession, tables: str) -> DataFrame:
     return appended.select(*ingest.BATCH_COLUMNS)
 
 
+def current_listings(spark: SparkSession, tables: str) -> DataFrame:
+    """The listings table after reports, a full ingest and the vector backfill."""
+    paths = _ingest_paths(spark, "current_listings")
+    return current.with_visibility(current.refresh_listings(
+        spark, _inputs(spark, tables), load(spark, tables, "listings"), load(spark, tables, "room_reports"), paths))
+
+
 # ---------------------------------------------------------------- embeddings and similarity
 
 def embedding_text(spark: SparkSession, tables: str) -> DataFrame:
@@ -487,6 +495,36 @@ def build_places_graph(spark: SparkSession, tables: str) -> DataFrame:
     return places_plan.build_places_graph(spark, _hits(spark, tables), f"{run}/graph")
 
 
+# ---------------------------------------------------------------- market and moderation
+
+def standard_locations(spark: SparkSession, tables: str) -> DataFrame:
+    """Every listing's city and state as the preference form spells them."""
+    return market.standard_locations(load(spark, tables, "listings"), load(spark, tables, "city_states"))
+
+
+def city_supply_demand(spark: SparkSession, tables: str) -> DataFrame:
+    """Visible rooms and saved searches per city of the preference form."""
+    return market.city_supply_demand(load(spark, tables, "city_states"), load(spark, tables, "listings"),
+                                     load(spark, tables, "user_preferences"))
+
+
+def moderation_queue(spark: SparkSession, tables: str) -> DataFrame:
+    """Rooms hidden by reports, with the main reason given."""
+    return market.moderation_queue(load(spark, tables, "room_reports"), load(spark, tables, "listings"))
+
+
+def consolidate_listings(spark: SparkSession, tables: str) -> DataFrame:
+    """Which listings are merged into which; the kept ones are written as a new
+    table with their summed report counts."""
+    listings = load(spark, tables, "listings")
+    run = run_dir(spark, "consolidate_listings")
+    market.consolidate_listings(listings).write.parquet(f"{run}/merges")
+    merges = spark.read.parquet(f"{run}/merges")
+    kept = merges.where("room_id = kept_id").select("room_id", "report_count")
+    listings.drop("report_count").join(kept, "room_id").select(*listings.columns).write.parquet(f"{run}/listings")
+    return merges
+
+
 # ---------------------------------------------------------------- analytics
 
 def market_summary(spark: SparkSession, tables: str) -> DataFrame:

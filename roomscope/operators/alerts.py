@@ -35,15 +35,19 @@ def resolve_preference_locations(prefs: DataFrame, cities: DataFrame) -> DataFra
         F.col("city").alias("state"),
         F.col("location").alias("city"),
         F.coalesce(F.col("_known"), F.lit(False)).alias("known"),
-        F.concat(F.col("location"), F.lit(", "), F.col("city")).alias("alert_location"),
+        alert_location().alias("alert_location"),
     )
 
 
-def alert_users(prefs: DataFrame, cities: DataFrame) -> DataFrame:
+def alert_location() -> Column:
+    """A saved search's ``City, ST``; null when either part is missing."""
+    return F.concat(F.col("location"), F.lit(", "), F.col("city"))
+
+
+def alert_users(prefs: DataFrame) -> DataFrame:
     """Users who want alerts, with their mask and exact-match keys."""
-    keys = resolve_preference_locations(prefs, cities).select("user_email", "alert_location")
-    users = prefs.where(F.coalesce(F.col("getalerts"), F.lit(False))).select("user_email", "room_type", "maxprice")
-    users = users.join(keys, "user_email")
+    users = prefs.where(F.coalesce(F.col("getalerts"), F.lit(False))).select(
+        "user_email", "room_type", "maxprice", alert_location().alias("alert_location"))
     mask = (F.when(F.col("room_type").isNull(), 1).otherwise(0)
             + F.when(F.col("alert_location").isNull(), 2).otherwise(0))
     return users.select("user_email", "maxprice", mask.alias("mask"),
@@ -94,7 +98,7 @@ def top_alerts(prefs: DataFrame, cities: DataFrame, listings: DataFrame, as_of:
     """
     order = [F.col("price").asc_nulls_last(), F.col("room_id").asc()]
     cheapest = ranked(masked(fresh_listings(listings, as_of)), BUCKET, order, k).drop("rank")
-    users = alert_users(prefs, cities)
+    users = alert_users(prefs)
     c = cheapest.alias("l")
     u = users.alias("u")
     joined = u.join(
@@ -118,7 +122,7 @@ def match_alerts(prefs: DataFrame, cities: DataFrame, listings: DataFrame,
     proportional to users times listings.
     """
     rows = masked(fresh_listings(listings, as_of))
-    users = alert_users(prefs, cities)
+    users = alert_users(prefs)
     by_price = rows.where(F.col("price").isNotNull()).groupBy(*BUCKET, "price").agg(
         F.count(F.lit(1)).alias("cnt"))
     totals = rows.groupBy(*BUCKET).agg(F.count(F.lit(1)).alias("total"))
@@ -182,34 +186,3 @@ SELECT p.user_email, p.city AS state, p.location AS city,
        p.location || ', ' || p.city AS alert_location
 FROM user_preferences p
 """
-
-MATCH_ALERTS_SQL = """
-WITH m AS (
-    SELECT u.user_email, l.room_id, l.price
-    FROM (SELECT user_email, room_type, maxprice, location || ', ' || city AS alert_location
-          FROM user_preferences WHERE getalerts) u
-    JOIN (SELECT * FROM listings WHERE listing_date BETWEEN DATE '2024-01-25' AND DATE '2024-01-30') l
-      ON (u.maxprice IS NULL OR (l.price IS NOT NULL AND l.price <= u.maxprice))
-     AND (u.room_type IS NULL OR l.room_type = u.room_type)
-     AND (u.alert_location IS NULL OR l.location = u.alert_location)
-)
-SELECT u.user_email, CAST(count(m.room_id) AS BIGINT) AS n_matches
-FROM (SELECT user_email FROM user_preferences WHERE getalerts) u
-LEFT JOIN m USING (user_email)
-GROUP BY u.user_email
-"""
-
-TOP_ALERTS_SQL = """
-WITH m AS (
-    SELECT u.user_email, l.room_id, l.price
-    FROM (SELECT user_email, room_type, maxprice, location || ', ' || city AS alert_location
-          FROM user_preferences WHERE getalerts) u
-    JOIN (SELECT * FROM listings WHERE listing_date BETWEEN DATE '2024-01-25' AND DATE '2024-01-30') l
-      ON (u.maxprice IS NULL OR (l.price IS NOT NULL AND l.price <= u.maxprice))
-     AND (u.room_type IS NULL OR l.room_type = u.room_type)
-     AND (u.alert_location IS NULL OR l.location = u.alert_location)
-)
-SELECT user_email, CAST(rank AS INTEGER) AS rank, room_id, price
-FROM (SELECT *, row_number() OVER (PARTITION BY user_email ORDER BY price ASC NULLS LAST, room_id) AS rank FROM m)
-WHERE rank <= 5
-"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from roomscope import constants as C
 from roomscope.functions.cleaning import phone_key, strip_ws
+from roomscope.functions.json_text import json_object, value_text
 
 
 def market_summary(listings: DataFrame) -> DataFrame:
@@ -80,13 +81,6 @@ def daily_listing_counts(listings: DataFrame) -> DataFrame:
     )
 
 
-def _json_object(text: Column) -> Column:
-    """The text parsed as a JSON object (a string-to-variant map), else null."""
-    t = strip_ws(text)
-    m = F.try_variant_get(F.try_parse_json(t), "$", "map<string,variant>")
-    return F.when(t.startswith("{") & t.endswith("}"), m)
-
-
 def listing_quality_checks(listings: DataFrame) -> DataFrame:
     """Rows breaking each basic rule, per source.
 
@@ -98,7 +92,7 @@ def listing_quality_checks(listings: DataFrame) -> DataFrame:
         "source",
         F.col("price").isNull().alias("no_price"),
         (F.col("location").isNull() | (strip_ws("location") == "")).alias("no_location"),
-        (F.col("other_details").isNotNull() & _json_object(F.col("other_details")).isNull()).alias("bad_details"),
+        (F.col("other_details").isNotNull() & json_object(F.col("other_details")).isNull()).alias("bad_details"),
         F.coalesce(~F.lower(strip_ws("room_type")).isin("private", "shared"), F.lit(True)).alias("odd_room_type"),
         F.col("listing_vec").isNull().alias("no_vector"),
     ).groupBy("source").agg(
@@ -123,7 +117,7 @@ def explode_details(listings: DataFrame) -> DataFrame:
     numbers and nested values keep their JSON text.  Unparseable text, ``{}``
     and non-objects give no rows.
     """
-    obj = listings.select("room_id", _json_object(F.col("other_details")).alias("m")).where(
+    obj = listings.select("room_id", json_object(F.col("other_details")).alias("m")).where(
         F.col("m").isNotNull())
     kv = obj.select("room_id", F.explode("m").alias("key", "v"))
     is_array = F.schema_of_variant(F.col("v")).startswith("ARRAY")
@@ -133,8 +127,7 @@ def explode_details(listings: DataFrame) -> DataFrame:
     value = (
         F.when(F.col("e").isNull() | F.is_variant_null(F.col("e")), F.lit(None).cast("string"))
         .when(kind == "BOOLEAN", F.when(F.col("e").cast("boolean"), F.lit("Yes")).otherwise(F.lit("No")))
-        .when(kind == "STRING", F.col("e").cast("string"))
-        .otherwise(F.to_json(F.col("e")))
+        .otherwise(value_text(F.col("e")))
     )
     return items.select("room_id", F.regexp_replace("key", "_", " ").alias("label"),
                         F.col("pos").cast("int").alias("pos"), value.alias("value"))

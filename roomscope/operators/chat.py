@@ -20,7 +20,7 @@ from roomscope.operators.common import first_per_key, spread
 # A message header: [M/D/YY, h:mm:ss AM] ~ Name: text.  White space includes
 # U+202F, which exports put before AM/PM and after the tilde.
 HEADER = (
-    r"(?sU)^\[([0-9]{1,2})/([0-9]{1,2})/([0-9]{2}), ([0-9]{1,2}):([0-9]{2}):([0-9]{2})\s+(AM|PM)\]"
+    r"(?sU)^\[([0-9]{1,2})/([0-9]{1,2})/([0-9]{2}),\s+([0-9]{1,2}):([0-9]{2}):([0-9]{2})\s+(AM|PM)\]"
     r"\s+~\x{202F}?(.+?):\s+(.*)$"
 )
 
@@ -35,7 +35,7 @@ def chat_files(exports: DataFrame) -> DataFrame:
 def _lines() -> Column:
     """The body as an array of lines: CRLF, LF and a lone CR each end a line,
     and a final line break does not start an extra line."""
-    body = F.regexp_replace(F.col("body"), r"(\r\n|\n|\r)$", "")
+    body = F.regexp_replace(F.col("body"), r"(\r\n|\n|\r)\z", "")
     return F.split(body, r"\r\n|\n|\r", -1)
 
 
@@ -193,7 +193,7 @@ WITH f AS (
 )
 SELECT file, CAST(generate_subscripts(l, 1) AS INTEGER) AS line_no, unnest(l) AS line FROM f
 """
-_HEADER_SQL = r"^\[([0-9]{1,2})/([0-9]{1,2})/([0-9]{2}), ([0-9]{1,2}):([0-9]{2}):([0-9]{2})" + _WS_SQL + r"+(AM|PM)\]" + _WS_SQL + r"+~\x{202F}?(.+?):" + _WS_SQL + r"+(.*)$"
+_HEADER_SQL = r"^\[([0-9]{1,2})/([0-9]{1,2})/([0-9]{2}),\s+([0-9]{1,2}):([0-9]{2}):([0-9]{2})" + _WS_SQL + r"+(AM|PM)\]" + _WS_SQL + r"+~\x{202F}?(.+?):" + _WS_SQL + r"+(.*)$"
 _STRIP_SQL = r"regexp_replace({0}, '^[\s\x{{202F}}\x{{00A0}}]+|[\s\x{{202F}}\x{{00A0}}]+$', '', 'g')"
 PARSE_CHAT_MESSAGES_SQL = f"""
 WITH lines AS ({SPLIT_CHAT_LINES_SQL}),

@@ -13,8 +13,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomscope.functions.cleaning import strip_ws
-from roomscope.operators.common import first_per_key, spread
+from roomscope.functions.json_text import json_object, json_text, value_text
+from roomscope.operators.common import first_per_key
 
 # Reply keys read into text columns, and how many fields each source asks for.
 REPLY_FIELDS = [
@@ -24,11 +24,6 @@ REPLY_FIELDS = [
 FIELDS_ASKED = {"marketplace": 8, "classifieds": 9, "chat": 11}
 
 
-def _variant_text(v: Column) -> Column:
-    """A JSON value as text: strings as they are, other values as JSON."""
-    return F.when(v.isNotNull() & ~F.is_variant_null(v), v.cast("string"))
-
-
 def parse_model_replies(replies: DataFrame) -> DataFrame:
     """One row per reply with ``ok``, ``error`` and the reply's fields as text.
 
@@ -37,25 +32,19 @@ def parse_model_replies(replies: DataFrame) -> DataFrame:
     booleans keep their JSON text; ``other_details`` keeps the JSON text of
     its value.  Unusable replies get null fields and a non-null ``error``.
     """
-    text = strip_ws("reply")
-    obj = F.try_variant_get(F.try_parse_json(text), "$", "map<string,variant>")
-    parsed = replies.select("reply_id", "source", "post_ref", "requested_at", text.alias("_t"), obj.alias("_m"))
-    ok = (
-        F.col("_t").startswith("{") & F.col("_t").endswith("}") & F.col("_m").isNotNull()
-        & (F.size("_m") > 0) & ~F.array_contains(F.map_keys("_m"), "error")
-    )
+    parsed = replies.select("reply_id", "source", "post_ref", "requested_at", json_object(F.col("reply")).alias("_m"))
+    ok = F.col("_m").isNotNull() & (F.size("_m") > 0) & ~F.array_contains(F.map_keys("_m"), "error")
     error = (
         F.when(F.col("_m").isNull(), F.lit("reply is not a JSON object"))
         .when(F.size("_m") == 0, F.lit("empty reply"))
-        .otherwise(F.coalesce(_variant_text(F.col("_m")["error"]), F.lit("error reply")))
+        .otherwise(F.coalesce(value_text(F.col("_m")["error"]), F.lit("error reply")))
     )
     details = F.col("_m")["other_details"]
     return parsed.withColumn("ok", F.coalesce(ok, F.lit(False))).select(
         "reply_id", "source", "post_ref", "requested_at", "ok",
         F.when(~F.col("ok"), error).alias("error"),
-        *[F.when(F.col("ok"), _variant_text(F.col("_m")[k])).alias(k) for k in REPLY_FIELDS],
-        F.when(F.col("ok") & details.isNotNull() & ~F.is_variant_null(details), F.to_json(details))
-        .alias("other_details"),
+        *[F.when(F.col("ok"), value_text(F.col("_m")[k])).alias(k) for k in REPLY_FIELDS],
+        F.when(F.col("ok"), json_text(details)).alias("other_details"),
     )
 
 
@@ -163,17 +152,23 @@ def extract_listing_fields(requests: DataFrame,
     """
     import json
 
+    def ask(model: Callable[[pd.Series], pd.Series], texts: pd.Series) -> list[str]:
+        try:
+            answers = list(model(texts))
+            if len(answers) != len(texts):
+                raise ValueError(f"model returned {len(answers)} replies for {len(texts)} requests")
+            return answers
+        except Exception as exc:
+            if len(texts) == 1:
+                return [json.dumps({"error": f"{type(exc).__name__}: {exc}"})]
+            # One request may spoil its batch, so each is asked again alone.
+            return [answer for i in range(len(texts)) for answer in ask(model, texts.iloc[i:i + 1])]
+
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = open_client() if open_client is not None else extractor
         for b in batches:
-            try:
-                replies = list(model(b["request"]))
-                if len(replies) != len(b):
-                    raise ValueError(f"model returned {len(replies)} replies for {len(b)} requests")
-            except Exception as exc:
-                replies = [json.dumps({"error": f"{type(exc).__name__}: {exc}"})] * len(b)
-            yield pd.DataFrame({"source": b["source"], "post_ref": b["post_ref"], "reply": replies})
+            yield pd.DataFrame({"source": b["source"], "post_ref": b["post_ref"], "reply": ask(model, b["request"])})
 
     df = requests.select("source", "post_ref", "request")
-    df = df.repartition(concurrency) if concurrency else spread(df)
+    df = df.repartition(concurrency) if concurrency else df.repartition("source", "post_ref")
     return df.mapInPandas(call, "source string, post_ref string, reply string")

@@ -28,7 +28,7 @@ def visible_listings(listings: DataFrame) -> DataFrame:
 
 def location_matches(location: Column, pattern: str) -> Column:
     """Case-insensitive substring test in which ``%`` and ``_`` are wildcards."""
-    return F.lower(location).like(f"%{pattern.strip().lower()}%")
+    return F.lower(location).like("%" + pattern.strip().lower().replace("\\", "\\\\") + "%")
 
 
 def filter_listings(listings: DataFrame, location: str | None = None,
@@ -145,7 +145,8 @@ def match_patterns_to_locations(patterns: DataFrame, locations: DataFrame) -> Da
     ).distinct()
     return (
         keyed.join(subs, "key")
-        .where(F.like(F.col("loc"), F.concat(F.lit("%"), F.col("pattern"), F.lit("%"))))
+        .where(F.like(F.col("loc"), F.concat(
+            F.lit("%"), F.replace(F.col("pattern"), F.lit("\\"), F.lit("\\\\")), F.lit("%"))))
         .select("pattern", "loc")
         .distinct()
     )

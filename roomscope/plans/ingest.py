@@ -13,6 +13,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -126,11 +127,13 @@ def ingest_chat(spark: SparkSession, inputs: Inputs, listings: DataFrame, paths:
 
 def current_listings(spark: SparkSession, base: DataFrame, paths: IngestPaths) -> DataFrame:
     """The listings table as left by the appends of this run so far."""
+    cols = [f.name for f in schemas.LISTINGS.fields]
     try:
         added = spark.read.schema(schemas.LISTINGS).parquet(paths.listings)
-    except Exception:
-        return base
-    cols = [f.name for f in schemas.LISTINGS.fields]
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":  # nothing was appended yet
+            raise
+        return base.select(*cols)
     return base.select(*cols).unionByName(added.select(*cols))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import time
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,12 +37,12 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
     return df.join(latest, ["batch_id", "attempt"], "left_semi").drop("attempt")
 
 
-def earlier_batches(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    """What earlier batches wrote to ``path``; a retried batch ignores its own first try."""
+def other_batches(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+    """What all other batches wrote to ``path``; a retried batch ignores its own first try."""
     df = read_batches(spark, path)
     if df is None:
         return None
-    return df.where(F.col("batch_id") < F.lit(batch_id))
+    return df.where(F.col("batch_id") != F.lit(batch_id))
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -55,6 +56,22 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
+def prepare_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The rows that ``build`` gives, written below ``path`` by the first run
+    that finishes; later runs read them.
+
+    Each try has a folder of its own and is noted when complete, so a run that
+    was stopped while writing leaves nothing that a restart would read.
+    """
+    done = read_table_or_none(spark, f"{path}/complete")
+    if done is None:
+        folder = uuid.uuid4().hex
+        build().write.parquet(f"{path}/tries/{folder}")
+        spark.createDataFrame([(folder,)], "folder string").coalesce(1).write.mode("append").parquet(f"{path}/complete")
+        done = spark.read.parquet(f"{path}/complete")
+    return spark.read.parquet(f"{path}/tries/{done.agg(F.min('folder')).first()[0]}")
+
+
 def run_available(spark: SparkSession, landing: str, schema: StructType, checkpoint: str,
                   handle: Callable[[DataFrame, int], None], files_per_batch: int = 16,
                   name: str | None = None) -> None:

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from roomscope import constants as C
 from roomscope.operators import canonical, chat, merge, pages, replies, semantic, users
 from roomscope.sources import schemas
-from roomscope.operators.common import spread
-from roomscope.streaming.common import earlier_batches, read_batches, read_table_or_none, run_available, write_batch
+from roomscope.streaming.common import other_batches, prepare_once, read_batches, run_available, write_batch
 
 
 def stream_chat_messages(spark: SparkSession, landing: str, checkpoint: str, messages_path: str,
@@ -38,26 +37,24 @@ def stream_chat_messages(spark: SparkSession, landing: str, checkpoint: str, mes
 def stream_ingest_listings(spark: SparkSession, replies_landing: str, web_pages: DataFrame,
                            listings: DataFrame, checkpoint: str, table: str,
                            files_per_batch: int = 16, as_of: date = C.AS_OF_DATE,
-                           flush_unreplied: bool = True) -> DataFrame:
+                           flush_unreplied: bool = False) -> DataFrame:
     """Ingest web posts as their model replies arrive.
 
     The web posts are prepared once and written below ``table``.  Each batch
     takes the posts that received a reply in it and are not yet listed
-    (base listings plus earlier batches), maps them with the latest reply of
+    (base listings plus all other batches), maps them with the latest reply of
     the batch, gives them ids above the current maximum and appends them.
-    A post appended once is never appended or changed again.  With
-    ``flush_unreplied``, posts that never got a reply are appended at the end
-    of the run with null model fields, as the batch ingest does.
+    A post appended once is never appended or changed again, also not by a
+    later run over the same folders.  Call once with ``flush_unreplied`` when
+    no more replies will come: posts that never got one are then appended with
+    null model fields, as the batch ingest does.
     """
-    posts_path = f"{table}_posts"
-    if read_table_or_none(spark, posts_path) is None:
-        stages = pages.web_pipeline(web_pages)
-        canonical.web_posts(stages["priced"]).write.mode("errorifexists").parquet(posts_path)
-    posts = spark.read.parquet(posts_path)
+    posts = prepare_once(spark, f"{table}_posts",
+                         lambda: canonical.web_posts(pages.web_pipeline(web_pages)["priced"]))
     cols = [f.name for f in schemas.LISTINGS.fields]
 
     def current(batch_id: int) -> DataFrame:
-        prev = earlier_batches(spark, table, batch_id)
+        prev = other_batches(spark, table, batch_id)
         base = listings.select("room_id", "listing_url")
         if prev is None:
             return base
@@ -80,11 +77,14 @@ def stream_ingest_listings(spark: SparkSession, replies_landing: str, web_pages:
     run_available(spark, replies_landing, schemas.MODEL_REPLIES, checkpoint, handle, files_per_batch)
     if flush_unreplied:
         done = read_batches(spark, table)
-        last = 0 if done is None else (done.agg(F.max("batch_id")).first()[0] or 0)
+        lowest = 0 if done is None else min(0, done.agg(F.min("batch_id")).first()[0] or 0)
         empty = spark.createDataFrame([], schemas.MODEL_REPLIES)
         chosen = replies.chosen_replies(replies.parse_model_replies(empty))
-        append(posts, chosen, int(last) + 1_000_000)
-    return read_batches(spark, table).select(*[c for c in schemas.LISTING_FIELDS])
+        append(posts, chosen, lowest - 1)  # the stream itself numbers its batches from 0
+    appended = read_batches(spark, table)
+    if appended is None:
+        return listings.select(*schemas.LISTING_FIELDS).limit(0)
+    return appended.select(*schemas.LISTING_FIELDS)
 
 
 def stream_listing_vectors(spark: SparkSession, listings_landing: str, checkpoint: str, vectors_path: str,
@@ -97,12 +97,12 @@ def stream_listing_vectors(spark: SparkSession, listings_landing: str, checkpoin
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.dropDuplicates(["room_id"])
-        prev = earlier_batches(spark, vectors_path, batch_id)
+        prev = other_batches(spark, vectors_path, batch_id)
         if prev is not None:
             rows = rows.join(prev.select("room_id"), "room_id", "left_anti")
         own = rows.where(F.col("listing_vec").isNotNull()).select(
             "room_id", "listing_vec", F.lit(True).alias("from_source"))
-        todo = spread(rows.where(F.col("listing_vec").isNull()))
+        todo = rows.where(F.col("listing_vec").isNull()).repartition("room_id")
         made = todo.select(
             "room_id",
             semantic.embed_column(semantic.embedding_text_column(), embedder).alias("listing_vec"),
@@ -111,7 +111,10 @@ def stream_listing_vectors(spark: SparkSession, listings_landing: str, checkpoin
         write_batch(own.unionByName(made), vectors_path, batch_id)
 
     run_available(spark, listings_landing, schemas.LISTINGS, checkpoint, handle, files_per_batch)
-    return read_batches(spark, vectors_path).select(
+    vectors = read_batches(spark, vectors_path)
+    if vectors is None:
+        return spark.createDataFrame([], "room_id long, from_source boolean, dim int")
+    return vectors.select(
         "room_id", "from_source", F.size("listing_vec").cast("int").alias("dim"))
 
 
@@ -124,10 +127,11 @@ def stream_room_reports(spark: SparkSession, reports_landing: str, listings: Dat
     counts changed, with counts before and after the whole stream.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        prev = earlier_batches(spark, feedback_path, batch_id)
+        prev = other_batches(spark, feedback_path, batch_id)
         rows = batch
-        if prev is not None:
-            rows = rows.join(prev.select("seq"), "seq", "left_anti")
+        for decided_before in (prev, other_batches(spark, rejects_path, batch_id)):
+            if decided_before is not None:
+                rows = rows.join(decided_before.select("seq"), "seq", "left_anti")
         decided = users.accept_reports(rows, prev)
         write_batch(decided.where("accepted").select("seq", "user_email", "room_id", "comments"),
                     feedback_path, batch_id)

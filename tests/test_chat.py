@@ -154,3 +154,13 @@ def test_lines_match_python(spark, tables):
         want += [(file, i, line) for i, line in enumerate(re.split(r"\r\n|\n|\r", text), start=1)]
     got = [tuple(r) for r in jobs.split_chat_lines(spark, tables).collect()]
     assert sorted(got) == sorted(want)
+
+
+def test_trailing_blank_lines_are_kept(spark):
+    bodies = {"a\n\n": ["a", ""], "a\n": ["a"], "a\r\n\r\n\n": ["a", "", ""], "a": ["a"], "\na\r": ["", "a"]}
+    rows = [(f"{n}.txt", None, body) for n, body in enumerate(bodies)]
+    exports = spark.createDataFrame(rows, "file string, exported_at timestamp, body string")
+    lines = chat.split_chat_lines(exports).collect()
+    for n, expected in enumerate(bodies.values()):
+        own = sorted((r for r in lines if r["file"] == f"{n}.txt"), key=lambda r: r["line_no"])
+        assert [r["line"] for r in own] == expected

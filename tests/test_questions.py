@@ -13,10 +13,13 @@ def test_routing_labels(spark):
     # Made-up questions for the test.
     qs = spark.createDataFrame(
         [(1, None, None, "Hello!", None), (2, None, None, "private room near the T under $1200", 5),
-         (3, None, None, "what is the capital of France", 3), (4, None, None, "   ", 2)],
+         (3, None, None, "what is the capital of France", 3), (4, None, None, "   ", 2),
+         (5, None, None, "what is the current weather?", 2), (6, None, None, "which laptop should I buy", 2),
+         (7, None, None, "hi there", 2), (8, None, None, "two bedrooms, renting for $900", 2)],
         "query_id bigint, user_email string, asked_at timestamp, q string, k int")
     got = {r.query_id: r.intent for r in semantic.route_questions(qs).collect()}
-    assert got == {1: "greeting", 2: "listing", 3: "unrelated", 4: "fallback"}
+    assert got == {1: "greeting", 2: "listing", 3: "unrelated", 4: "fallback",
+                   5: "unrelated", 6: "unrelated", 7: "greeting", 8: "listing"}
 
 
 def test_answers_respect_k_and_reports(spark, tables):

@@ -109,11 +109,11 @@ def test_model_failures_become_error_replies(spark):
             raise RuntimeError("model timed out")
         return texts.map(lambda t: '{"room_count": "1"}')
 
-    out = extract_listing_fields(reqs.repartition(4), open_client=lambda: flaky)
+    out = extract_listing_fields(reqs, concurrency=2, open_client=lambda: flaky)
     parsed = parse_model_replies(out.selectExpr(
         "cast(substring(post_ref, 3) as bigint) as reply_id", "source", "post_ref",
         "current_timestamp() as requested_at", "reply"))
     rows = parsed.collect()
     assert len(rows) == 20
-    assert any(not r.ok for r in rows) and any(r.ok and r.room_count == "1" for r in rows)
-    assert all((r.error is not None) != r.ok for r in rows)
+    assert [r.post_ref for r in rows if not r.ok] == ["f#7"]
+    assert all(r.ok and r.room_count == "1" for r in rows if r.post_ref != "f#7")

@@ -2,9 +2,11 @@
 
 from pyspark.sql import functions as F
 
+from roomscope import jobs
 from roomscope.operators import chat
 from roomscope.session import run_dir
 from roomscope.sources import schemas
+from roomscope.sources.tables import load
 from roomscope.streaming import jobs as stream_jobs
 
 # Made-up chat exports for the test.
@@ -67,3 +69,42 @@ def test_vector_stream_embeds_each_room_once(spark):
     got = {r.room_id: (r.from_source, r.dim) for r in out.collect()}
     assert got == {1: (False, 1024), 2: (True, 1024), 3: (False, 1024), 4: (False, 1024), 5: (False, 1024)}
     assert out.count() == 5
+
+
+def test_web_ingest_survives_restarts(spark, tables):
+    """Replies that arrive over two runs give the same urls as one batch ingest,
+    each once, and a stopped preparation of the posts is no obstacle."""
+    run = run_dir(spark, "ingest-stream-test")
+    landing, table = f"{run}/landing", f"{run}/listings"
+    pages, listings = load(spark, tables, "web_pages"), load(spark, tables, "listings")
+    replies = load(spark, tables, "model_replies")
+    spark.range(3).write.parquet(f"{table}_posts/tries/stopped")
+
+    def ingest(**last):
+        return stream_jobs.stream_ingest_listings(spark, landing, pages, listings, f"{run}/ckpt", table, **last)
+
+    replies.limit(0).write.parquet(landing)
+    assert ingest().count() == 0
+    replies.where("reply_id % 2 = 0").coalesce(1).write.parquet(landing, mode="append")
+    first = {r.listing_url: r for r in ingest().collect()}
+    replies.where("reply_id % 2 = 1").coalesce(1).write.parquet(landing, mode="append")
+    ingest()
+    ingest(flush_unreplied=True)
+    rows = ingest(flush_unreplied=True).collect()
+    batch = jobs.ingest_classifieds(spark, tables).union(jobs.ingest_marketplace(spark, tables))
+    assert sorted(r.listing_url for r in rows) == sorted(r.listing_url for r in batch.collect())
+    known = {r.room_id for r in listings.select("room_id").collect()}
+    ids = [r.room_id for r in rows]
+    assert len(set(ids)) == len(ids) and min(ids) > max(known)
+    assert {r.listing_url: r for r in rows if r.listing_url in first} == first
+
+
+def test_redelivered_reports_are_rejected_once(spark):
+    run = run_dir(spark, "rejects-test")
+    # Made-up reports for this test.
+    reports = spark.createDataFrame([(1, "a@x", 3, None, None), (2, "a@x", 3, None, None)], schemas.ROOM_REPORTS)
+    listings = spark.createDataFrame([(3, 0)], "room_id bigint, report_count int")
+    for _ in range(2):
+        reports.coalesce(1).write.parquet(f"{run}/landing", mode="append")
+    stream_jobs.stream_room_reports(spark, f"{run}/landing", listings, f"{run}/ckpt", f"{run}/fb", f"{run}/rej", files_per_batch=1)
+    assert [r.seq for r in spark.read.parquet(f"{run}/rej").collect()] == [2]
