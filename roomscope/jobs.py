@@ -303,6 +303,11 @@ def answer_questions(spark: SparkSession, tables: str) -> DataFrame:
     return semantic.answer_questions(load(spark, tables, "search_questions"), load(spark, tables, "listings"))
 
 
+def search_listings_by_question(spark: SparkSession, tables: str) -> DataFrame:
+    """The best-matching listings, in full, for every stored question."""
+    return semantic.search_listings_by_question(load(spark, tables, "search_questions"), load(spark, tables, "listings"))
+
+
 # ---------------------------------------------------------------- reports, preferences, accounts
 
 def _accepted(spark: SparkSession, tables: str) -> DataFrame:

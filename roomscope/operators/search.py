@@ -152,13 +152,31 @@ def match_patterns_to_locations(patterns: DataFrame, locations: DataFrame) -> Da
     )
 
 
+def _covering_intervals(widths: Column, widest: int) -> Column:
+    """The nested intervals (``width``, ``part``) that make up the range from
+    ``min_price`` to ``max_price`` without overlap: of each width one at the
+    lower end and one at the upper end, where the wider ones don't fit.
+    ``widest`` is the largest price that occurs, so the range ends there."""
+    low = F.greatest(F.col("min_price"), F.lit(-widest - 1))
+    end = F.least(F.col("max_price"), F.lit(widest)) + 1
+
+    def of_width(w: Column) -> Column:
+        first = -F.call_function("shiftright", -low, w)
+        last = F.call_function("shiftright", end, w)
+        at_start = F.when((first < last) & (F.abs(first % 2) == 1), F.struct(w.alias("width"), first.alias("part")))
+        at_end = F.when((first < last) & (F.abs(last % 2) == 1), F.struct(w.alias("width"), (last - 1).alias("part")))
+        return F.array_compact(F.array(at_start, at_end))
+
+    return F.flatten(F.transform(widths, of_width))
+
+
 def refresh_personal_feeds(prefs: DataFrame, listings: DataFrame, k: int = C.SEARCH_TOP_K) -> DataFrame:
     """For every user at once, the ``k`` newest visible listings of their saved search.
 
     Users sharing the same resolved search share one evaluation: the plan
     ranks per distinct search and joins the top ``k`` back to the users.
     Listings are first cut to the ``k`` newest per location, room type,
-    laundry and price, which cannot change any result.
+    laundry and price interval, which cannot change any result.
     Users whose room type is neither shared nor private (any case), or whose
     minimum price exceeds the maximum, get no rows.
     """
@@ -184,28 +202,27 @@ def refresh_personal_feeds(prefs: DataFrame, listings: DataFrame, k: int = C.SEA
                 F.lower("room_type").alias("rt"), F.col("laundry_available").alias("laundry"))
     )
 
-    # Exact pre-cut: a search that admits a price admits every listing of a
-    # cell at that price, so only the k newest per (cell, price) can reach
-    # any search's top k.  Prices repeat, so this bounds each cell.
+    # Prices are grouped into nested intervals of 1, 2, 4, ... dollars.  Only
+    # the k newest listings of an interval can reach a search that covers it,
+    # and a search's range consists of at most two intervals of each width.
     newest = [F.col("listing_date").desc(), F.col("room_id").asc()]
-    per_cell = ranked(cand, ["loc", "rt", "laundry", "price"], newest, k).drop("rank")
-    per_kind = ranked(cand, ["rt", "laundry", "price"], newest, k).drop("rank")
-
-    located = distinct_searches.where(F.col("pattern") != "")
+    widest = cand.agg(F.max(F.abs("price"))).first()[0] or 0
+    widths = F.array(*[F.lit(w) for w in range(widest.bit_length() + 2)])
+    one_price = ranked(cand, ["loc", "rt", "laundry", "price"], newest, k).drop("rank")
+    nested = one_price.select("*", F.explode(widths).alias("width")).withColumn("part", F.expr("shiftright(price, width)"))
+    by_place = ranked(nested, ["loc", "rt", "laundry", "width", "part"], newest, k).drop("rank")
+    everywhere = ranked(by_place, ["rt", "laundry", "width", "part"], newest, k).drop("rank")
+    covers = distinct_searches.select("*", F.explode(_covering_intervals(widths, widest)).alias("i")).select(*skeys, "i.*")
+
+    located = covers.where(F.col("pattern") != "")
     pairs = match_patterns_to_locations(
         located.select("pattern").distinct(),
         cand.where(F.col("loc").isNotNull()).select("loc").distinct(),
     )
-    by_location = (
-        located.join(pairs, "pattern")
-        .join(per_cell, ["loc", "rt", "laundry"])
-    )
-    anywhere = distinct_searches.where(F.col("pattern") == "").join(per_kind, ["rt", "laundry"])
+    by_location = located.join(pairs, "pattern").join(by_place, ["loc", "rt", "laundry", "width", "part"])
+    anywhere = covers.where(F.col("pattern") == "").join(everywhere, ["rt", "laundry", "width", "part"])
     cols = skeys + ["room_id", "listing_date", "price"]
-    hits = (
-        by_location.select(*cols).unionByName(anywhere.select(*cols))
-        .where(F.col("price").between(F.col("min_price"), F.col("max_price")))
-    )
+    hits = by_location.select(*cols).unionByName(anywhere.select(*cols))
     top = ranked(hits, skeys, [F.col("listing_date").desc(), F.col("room_id").asc()], k)
     return (
         searches.join(top, skeys)

@@ -1,6 +1,9 @@
 """Free-text search: routing, over-fetch and report filtering."""
 
+import hashlib
+
 import numpy as np
+import regex
 from pyspark.sql import functions as F
 
 from roomscope import jobs
@@ -56,11 +59,11 @@ def test_retrieval_equals_brute_force(spark, tables):
         assert [(rk + 1, int(ids[i]), float(s[i])) for rk, i in enumerate(order)] == sorted(got[q.query_id])
 
 
-def test_blocked_and_broadcast_retrieval_agree(spark, tables):
+def test_retrieval_does_not_depend_on_blocks(spark, tables):
     listings = load(spark, tables, "listings")
     qs = load(spark, tables, "search_questions").where("length(q) > 0").orderBy("query_id").limit(40)
-    a = semantic.retrieve_listings(qs, listings, 12, block_rows=128, broadcast_queries=0)
-    b = semantic.retrieve_listings(qs, listings, 12, broadcast_queries=100)
+    a = semantic.retrieve_listings(qs, listings, 12, block_rows=128)
+    b = semantic.retrieve_listings(qs, listings, 12)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
@@ -75,3 +78,26 @@ def test_retrieval_can_read_stored_vectors(spark, tables):
     a = semantic.retrieve_listings(qs, listings, 8)
     b = semantic.retrieve_listings(qs, listings, 8, vectors=stored)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_question_search_equals_brute_force(spark, tables):
+    def vector(text):
+        words = {w for w in regex.findall(r"[\p{L}\p{Nd}]+", (text or "").lower())}
+        v = np.zeros(1024)
+        for w in words:
+            v[int(hashlib.md5(w.encode()).hexdigest()[:8], 16) % 1024] += len(w)
+        return v / (np.linalg.norm(v) or 1)
+
+    rows = {r.room_id: r for r in load(spark, tables, "listings").collect()}
+    texts = semantic.embedding_text(load(spark, tables, "listings")).collect()
+    ids, m = [t.room_id for t in texts], np.stack([vector(t.text) for t in texts])
+    want = set()
+    for q in load(spark, tables, "search_questions").collect():
+        k = 10 if q.k is None else q.k
+        scores = np.round(m @ vector(q.q), 6)
+        best = sorted((-s, i) for s, i in zip(scores.tolist(), ids) if s > 0)[:max(3 * k, 20)] if k > 0 else []
+        kept = [(i, -s) for s, i in best if (rows[i].report_count or 0) <= 2][:max(k, 0)]
+        want |= {(q.query_id, n, i, s) for n, (i, s) in enumerate(kept, 1)}
+    found = jobs.search_listings_by_question(spark, tables).collect()
+    assert {(r.query_id, r["rank"], r.room_id, r.score) for r in found} == want
+    assert all(r.description_summary == rows[r.room_id].description_summary for r in found)
