@@ -66,13 +66,13 @@ def with_next_document(docs: DataFrame, value: dict[str, Column]) -> DataFrame:
     """Add columns taken from the next document in descending id order; after
     the last document comes the first.
 
-    Ids are cut into ranges of about equal size, one per shuffle partition, so
+    Ids are cut into ranges of about equal size, four per shuffle partition, so
     no task orders the whole table.  The document that follows a range is
     copied into it as its end marker.  Rows with one id follow each other in
     the order of their text.
     """
     spark = docs.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     bounds = sorted(set(docs.where(F.col("doc_id").isNotNull()).approxQuantile(
         "doc_id", [i / n for i in range(1, n)], 1 / (4 * n))))
     cuts = F.array(*[F.lit(b) for b in bounds]) if bounds else F.expr("cast(array() as array<double>)")
