@@ -150,12 +150,22 @@ def preview_images(listings: DataFrame) -> DataFrame:
     return listings.select("room_id", urls.alias("urls"), more.alias("has_more"))
 
 
+# Keys into which one phone number's rows are dealt.
+PHONE_SALTS = 16
+
+
 def phone_keys(listings: DataFrame) -> DataFrame:
     """Every listing's phone key and how many listings share it."""
-    keyed = listings.select("room_id", "contact", phone_key("contact").alias("phone_key"))
-    counts = keyed.where(F.col("phone_key").isNotNull()).groupBy("phone_key").agg(
-        F.count(F.lit(1)).alias("n_same"))
-    return keyed.join(counts, "phone_key", "left").select("room_id", "contact", "phone_key", "n_same")
+    rows = listings.select("room_id", "contact", phone_key("contact").alias("phone_key"))
+    keyed = rows.where(F.col("phone_key").isNotNull())
+    counts = keyed.groupBy("phone_key").agg(F.count(F.lit(1)).alias("n_same"))
+    # One broker's number can stand on a large share of the rows, so each count
+    # is joined in several copies.  Rows without a key need no count.
+    salt = F.pmod(F.xxhash64("room_id"), F.lit(PHONE_SALTS)).cast("int")
+    salted = counts.select("phone_key", "n_same", F.explode(F.sequence(F.lit(0), F.lit(PHONE_SALTS - 1))).alias("salt"))
+    columns = ["room_id", "contact", "phone_key", "n_same"]
+    without = rows.where(F.col("phone_key").isNull()).withColumn("n_same", F.lit(None).cast("bigint"))
+    return keyed.withColumn("salt", salt).join(salted, ["phone_key", "salt"]).select(*columns).union(without.select(*columns))
 
 
 def broker_clusters(spark: SparkSession, listings: DataFrame, work_dir: str) -> DataFrame:

@@ -20,10 +20,12 @@ def save_listings_by_date(listings: DataFrame, path: str) -> None:
     """Persist listings as Parquet partitioned by ``listing_date``.
 
     Partitioning by date lets date-bounded jobs (alerts, backfills) prune
-    whole folders.  The caller must pass a folder the plan does not read.
+    whole folders.  Rows are brought together by date, but a date with very many
+    rows is written by several tasks.  The caller must pass a folder that the
+    plan does not read.
     """
     (
-        listings.repartition("listing_date")
+        listings.hint("rebalance", "listing_date")
         .write.mode("errorifexists")
         .partitionBy("listing_date")
         .parquet(path)
@@ -36,14 +38,6 @@ def load_listings(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.LISTINGS).parquet(path).select(*cols)
 
 
-def append_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Append rows to a Parquet table folder."""
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
-
-
 def union_batches(*batches: DataFrame) -> DataFrame:
     """Concatenate per-city or per-file batches by column name, keeping
     duplicates; a column missing from a batch is null there."""
