@@ -2,45 +2,49 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roomscope.operators import places
+from roomscope.streaming.common import read_table_or_none
+
+TABLES = ("anchors", "places", "nearby")
 
 
-def _existing(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER" in str(exc):
-            return None
-        raise
+def published_graph(spark: SparkSession, graph_dir: str) -> dict[str, DataFrame]:
+    """The graph's tables as the last complete run left them; none before it."""
+    published = read_table_or_none(spark, f"{graph_dir}/published")
+    if published is None:
+        return {}
+    latest = published.agg(F.max_by("folder", "number")).first()[0]
+    return {name: spark.read.parquet(f"{graph_dir}/runs/{latest}/{name}") for name in TABLES}
 
 
 def build_places_graph(spark: SparkSession, hits: DataFrame, graph_dir: str) -> DataFrame:
     """Merge the hits into the graph tables below ``graph_dir`` and return every
     edge with its anchor coordinates and place fields.
 
-    Each table is written as a new version folder and read back, so the plan
-    never overwrites what it reads; replaying the same hits changes nothing.
-    Hit counts per request are logged to ``graph_dir/hit_counts``.
+    A run writes to a folder of its own and is published last, so one that was
+    stopped half-way is never read and doesn't disturb the next.  Replaying the
+    same hits changes nothing.  Hit counts are logged to
+    ``graph_dir/hit_counts``, once for each request.
     """
+    old = published_graph(spark, graph_dir)
+    folder = uuid.uuid4().hex
+    run = f"{graph_dir}/runs/{folder}"
     in_range = places.hits_in_range(hits)
-    version = _next_version(spark, graph_dir)
-    prev = f"{graph_dir}/v{version - 1}" if version > 0 else None
-    old = {name: (_existing(spark, f"{prev}/{name}") if prev else None) for name in ("anchors", "places", "nearby")}
-    cur = f"{graph_dir}/v{version}"
-    places.count_nearby(hits).write.mode("append").parquet(f"{graph_dir}/hit_counts")
-    places.merge_anchors(hits, old["anchors"]).write.mode("errorifexists").parquet(f"{cur}/anchors")
-    places.merge_places(in_range, old["places"]).write.mode("errorifexists").parquet(f"{cur}/places")
-    places.merge_nearby_edges(in_range, old["nearby"]).write.mode("errorifexists").parquet(f"{cur}/nearby")
-    anchors = spark.read.parquet(f"{cur}/anchors")
-    nodes = spark.read.parquet(f"{cur}/places")
-    edges = spark.read.parquet(f"{cur}/nearby")
-    return places.graph_edges(anchors, nodes, edges)
-
-
-def _next_version(spark: SparkSession, graph_dir: str) -> int:
-    v = 0
-    while _existing(spark, f"{graph_dir}/v{v}/nearby") is not None:
-        v += 1
-    return v
+    places.merge_anchors(hits, old.get("anchors")).write.parquet(f"{run}/anchors")
+    places.merge_places(in_range, old.get("places")).write.parquet(f"{run}/places")
+    places.merge_nearby_edges(in_range, old.get("nearby")).write.parquet(f"{run}/nearby")
+    counts = places.count_nearby(hits)
+    logged = read_table_or_none(spark, f"{graph_dir}/hit_counts")
+    if logged is not None:
+        counts = counts.join(logged.select("request_seq"), "request_seq", "left_anti")
+    counts.write.mode("append").parquet(f"{graph_dir}/hit_counts")
+    number = spark.read.parquet(f"{graph_dir}/published").count() if old else 0
+    spark.createDataFrame([(number, folder)], "number long, folder string").coalesce(1) \
+        .write.mode("append").parquet(f"{graph_dir}/published")
+    new = published_graph(spark, graph_dir)
+    return places.graph_edges(new["anchors"], new["places"], new["nearby"])

@@ -33,12 +33,15 @@ def test_graph_replay_changes_nothing(spark, tables):
     graph = f"{run_dir(spark, 'graph-test')}/graph"
     first = places_plan.build_places_graph(spark, hits, graph)
     n1 = first.count()
+    # What a run that was stopped after its first table leaves behind.
+    spark.range(3).write.parquet(f"{graph}/runs/stopped/anchors")
     second = places_plan.build_places_graph(spark, hits, graph)
     assert second.exceptAll(first).count() == 0 and first.exceptAll(second).count() == 0
     assert second.count() == n1
-    edges = spark.read.parquet(f"{graph}/v1/nearby")
-    nodes = spark.read.parquet(f"{graph}/v1/places")
-    assert edges.join(nodes, "name", "left_anti").count() == 0
+    current = places_plan.published_graph(spark, graph)
+    assert current["nearby"].join(current["places"], "name", "left_anti").count() == 0
+    log = spark.read.parquet(f"{graph}/hit_counts")
+    assert log.count() == log.select("request_seq").distinct().count() > 0
 
 
 def test_flags_match_accepted_pairs(spark, tables):
