@@ -518,6 +518,13 @@ def moderation_queue(spark: SparkSession, tables: str) -> DataFrame:
     return market.moderation_queue(load(spark, tables, "room_reports"), load(spark, tables, "listings"))
 
 
+def price_changes(spark: SparkSession, tables: str) -> DataFrame:
+    """Stored posts that the crawl saw again at another price."""
+    stages = _web(spark, tables)
+    return market.price_changes(stages["classified_cards"], stages["market_cards"], load(spark, tables, "web_pages"),
+                                load(spark, tables, "listings"))
+
+
 def consolidate_listings(spark: SparkSession, tables: str) -> DataFrame:
     """Which listings are merged into which; the kept ones are written as a new
     table with their summed report counts."""

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomscope import constants as C
-from roomscope.operators.common import bounded_broadcast, ranked
+from roomscope.operators.common import ranked
 
 # Masks: bit 1 set when the room type is a wildcard, bit 2 when the location is.
 MASKS = [0, 1, 2, 3]
@@ -24,10 +24,7 @@ MASKS = [0, 1, 2, 3]
 def resolve_preference_locations(prefs: DataFrame, cities: DataFrame) -> DataFrame:
     """Check each saved (state, city) pair against the form's list and build
     the ``City, ST`` alert key; a missing part keeps the key null."""
-    pairs = bounded_broadcast(
-        cities.select(F.col("state").alias("_s"), F.col("city").alias("_c")).distinct()
-        .withColumn("_known", F.lit(True))
-    )
+    pairs = cities.select(F.col("state").alias("_s"), F.col("city").alias("_c")).distinct().withColumn("_known", F.lit(True))
     joined = prefs.join(
         pairs, (prefs["city"] == F.col("_s")) & (prefs["location"] == F.col("_c")), "left")
     return joined.select(

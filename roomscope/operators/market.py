@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomscope import constants as C
-from roomscope.functions.cleaning import phone_key, strip_ws
+from roomscope.functions.cleaning import phone_key, price_strip_symbols, strip_ws
 from roomscope.operators import users
+from roomscope.operators.pages import card_prices_with_floor, with_page_info
 from roomscope.operators.search import visible_listings
 
 
@@ -99,3 +100,20 @@ def consolidate_listings(listings: DataFrame) -> DataFrame:
         F.count("*").alias("copies"),
         F.when(F.count("report_count") == F.count("*"), F.sum("report_count")).cast("int").alias("report_count"))
     return merged.select("room_id", "kept_id").join(sums, "kept_id").select("room_id", "kept_id", "copies", "report_count")
+
+
+def price_changes(classified_cards: DataFrame, market_cards: DataFrame, pages: DataFrame, listings: DataFrame) -> DataFrame:
+    """Stored posts whose latest card shows another price.
+
+    Ingests never update a known post, so this is where a new price appears.
+    Cards at or below the price floor, or without a readable price, don't count.
+    """
+    columns = ["page_id", "pos", "url", "price"]
+    cards = with_page_info(classified_cards.select(*columns).union(market_cards.select(*columns)), pages)
+    latest = (card_prices_with_floor(cards).withColumn("seen_price", price_strip_symbols("price"))
+              .where("seen_price is not null").groupBy("url")
+              .agg(F.max(F.struct("fetched_at", "page_id", "pos", "seen_price")).alias("seen")))
+    return listings.join(latest, F.col("listing_url") == F.col("url")).where(
+        ~F.col("price").eqNullSafe(F.col("seen.seen_price"))).select(
+        "room_id", "listing_url", "price", "seen.seen_price", (F.col("seen.seen_price") - F.col("price")).alias("change"),
+        F.col("seen.fetched_at").alias("seen_at"))

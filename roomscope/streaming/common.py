@@ -10,8 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from roomscope.operators.common import bounded_broadcast
-
 
 def read_table_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     """A Parquet table folder, or None when nothing was written yet."""
@@ -33,7 +31,7 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
     df = read_table_or_none(spark, path)
     if df is None:
         return None
-    latest = bounded_broadcast(df.groupBy("batch_id").agg(F.max("attempt").alias("attempt")))
+    latest = df.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
     return df.join(latest, ["batch_id", "attempt"], "left_semi").drop("attempt")
 
 
