@@ -20,6 +20,12 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+def deal_out(df: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows over as many tasks as a shuffle has partitions, before model
+    calls that take long for few bytes; Spark would merge such small partitions."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def ranked(df: DataFrame, partition: list[str | Column], order: list[Column], k: int | None,
            name: str = "rank") -> DataFrame:
     """Number rows per partition in ``order`` and keep the first ``k``.

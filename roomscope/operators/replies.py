@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomscope.functions.json_text import json_object, json_text, value_text
-from roomscope.operators.common import first_per_key
+from roomscope.operators.common import deal_out, first_per_key
 
 # Reply keys read into text columns, and how many fields each source asks for.
 REPLY_FIELDS = [
@@ -170,5 +170,5 @@ def extract_listing_fields(requests: DataFrame,
             yield pd.DataFrame({"source": b["source"], "post_ref": b["post_ref"], "reply": ask(model, b["request"])})
 
     df = requests.select("source", "post_ref", "request")
-    df = df.repartition(concurrency) if concurrency else df.repartition("source", "post_ref")
+    df = df.repartition(concurrency) if concurrency else deal_out(df, "source", "post_ref")
     return df.mapInPandas(call, "source string, post_ref string, reply string")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from roomscope import constants as C
 from roomscope.operators import canonical, chat, merge, pages, replies, semantic, users
+from roomscope.operators.common import deal_out
 from roomscope.sources import schemas
 from roomscope.streaming.common import other_batches, prepare_once, read_batches, run_available, write_batch
 
@@ -102,7 +103,7 @@ def stream_listing_vectors(spark: SparkSession, listings_landing: str, checkpoin
             rows = rows.join(prev.select("room_id"), "room_id", "left_anti")
         own = rows.where(F.col("listing_vec").isNotNull()).select(
             "room_id", "listing_vec", F.lit(True).alias("from_source"))
-        todo = rows.where(F.col("listing_vec").isNull()).repartition("room_id")
+        todo = deal_out(rows.where(F.col("listing_vec").isNull()), "room_id")
         made = todo.select(
             "room_id",
             semantic.embed_column(semantic.embedding_text_column(), embedder).alias("listing_vec"),
