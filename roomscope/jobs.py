@@ -8,6 +8,9 @@ shared checkpoint folder (see :mod:`roomscope.session`).
 
 from __future__ import annotations
 
+from dataclasses import replace
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -256,6 +259,14 @@ def ingest_all_sources(spark: SparkSession, tables: str) -> DataFrame:
     return appended.select(*ingest.BATCH_COLUMNS)
 
 
+def ingest_with_fresh_replies(spark: SparkSession, tables: str) -> DataFrame:
+    """Full ingest that also structures posts without a usable stored reply;
+    returns every new post and what became of it."""
+    paths = _ingest_paths(spark, "ingest_with_fresh_replies")
+    inputs = replace(_inputs(spark, tables), extractor=replies.keyword_extractor)
+    return ingest.ingest_with_fresh_replies(spark, inputs, load(spark, tables, "listings"), paths)
+
+
 def current_listings(spark: SparkSession, tables: str) -> DataFrame:
     """The listings table after reports, a full ingest and the vector backfill."""
     paths = _ingest_paths(spark, "current_listings")
@@ -427,6 +438,17 @@ def send_alert_digests(spark: SparkSession, tables: str) -> DataFrame:
         load(spark, tables, "listings"), f"{run}/outbox")
 
 
+def alert_outbox_history(spark: SparkSession, tables: str) -> DataFrame:
+    """The outbox after six daily alert runs, of which the last two are repeated
+    once users have changed their preferences."""
+    prefs = load(spark, tables, "user_preferences")
+    changed = apply_preference_changes(spark, tables)
+    days = [C.AS_OF_DATE - timedelta(days=n) for n in range(5, -1, -1)]
+    return alerts_plan.replay_alert_days(
+        spark, [(day, prefs) for day in days] + [(day, changed) for day in days[-2:]],
+        load(spark, tables, "city_states"), load(spark, tables, "listings"))
+
+
 # ---------------------------------------------------------------- places
 
 def _hits(spark: SparkSession, tables: str) -> DataFrame:

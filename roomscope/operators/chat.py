@@ -150,20 +150,23 @@ def chat_posts_with_contact(messages: DataFrame) -> DataFrame:
     )
 
 
-def chat_messages_pipeline(exports: DataFrame, as_of: datetime = C.AS_OF, keep=None) -> dict[str, DataFrame]:
+def chat_messages_pipeline(exports: DataFrame, as_of: datetime = C.AS_OF, keep=None,
+                           kept: tuple[str, ...] = ("allowed",)) -> dict[str, DataFrame]:
     """Every stage of the chat chain, keyed by stage name.
 
-    ``keep`` (for example ``DataFrame.checkpoint``) is applied to the
-    messages that pass the blocked-term filter, which later stages and the
-    batch statistics all read.
+    ``keep`` (for example ``DataFrame.checkpoint``) is applied to the stages
+    named in ``kept``; by default to the messages that pass the blocked-term
+    filter, which later stages and the batch statistics all read.
     """
-    keep = keep or (lambda df: df)
+    def stage(name: str, df: DataFrame) -> DataFrame:
+        return keep(df) if keep and name in kept else df
+
     lines = split_chat_lines(exports)
-    parsed = parse_chat_messages(exports)
-    recent = recent_chat_messages(parsed, as_of)
-    allowed = keep(drop_blocked_messages(recent))
-    latest = latest_copy_per_message(allowed)
-    posts = chat_posts_with_contact(latest)
+    parsed = stage("parsed", parse_chat_messages(exports))
+    recent = stage("recent", recent_chat_messages(parsed, as_of))
+    allowed = stage("allowed", drop_blocked_messages(recent))
+    latest = stage("latest", latest_copy_per_message(allowed))
+    posts = stage("posts", chat_posts_with_contact(latest))
     return {"lines": lines, "parsed": parsed, "recent": recent, "allowed": allowed,
             "latest": latest, "posts": posts}
 

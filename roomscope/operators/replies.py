@@ -8,6 +8,7 @@ The model itself is supplied by the caller as a batch function over texts.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from datetime import date, datetime
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -58,51 +59,53 @@ def chosen_replies(parsed: DataFrame) -> DataFrame:
                          [-F.unix_micros("requested_at"), -F.col("reply_id")])
 
 
-def build_model_requests(web_posts: DataFrame, chat_posts: DataFrame) -> DataFrame:
-    """One request text per post, with the number of fields asked for.
+def _text(column: str) -> Column:
+    return F.coalesce(F.col(column), F.lit(""))
 
-    ``web_posts`` carries the attached page fields and ``post_ref``;
-    ``chat_posts`` carries ``message`` and ``post_ref``.  The wording is ours;
-    it always contains the post's own text verbatim, null inputs as empty.
-    """
-    def e(c: str) -> Column:
-        return F.coalesce(F.col(c), F.lit(""))
 
-    market = web_posts.where(F.col("source") == "marketplace").select(
-        "source", "post_ref",
-        F.lit(FIELDS_ASKED["marketplace"]).alias("n_fields"),
-        F.concat(
-            F.lit("Extract the room listing fields (room_count, bath_count, people_count, description, "
-                  "contact, laundry_available, room_type, other_details) as JSON from this post:\n"),
-            e("details"),
-        ).alias("request"),
+def web_requests(posts: DataFrame) -> DataFrame:
+    """One request per web post, which carries its page fields and ``post_ref``."""
+    market = F.concat(
+        F.lit("Extract the room listing fields (room_count, bath_count, people_count, description, "
+              "contact, laundry_available, room_type, other_details) as JSON from this post:\n"),
+        _text("details"),
     )
-    classified = web_posts.where(F.col("source") == "classifieds").select(
-        "source", "post_ref",
-        F.lit(FIELDS_ASKED["classifieds"]).alias("n_fields"),
-        F.concat(
-            F.lit("Extract the room listing fields (room_count, bath_count, people_count, description, "
-                  "contact, laundry_available, room_type, main_location, other_details) as JSON.\n"
-                  "Description:\n"),
-            e("description"),
-            F.lit("\nAttributes:\n"),
-            F.array_join(F.coalesce(F.col("attributes"), F.array().cast("array<string>")), "\n"),
-            F.lit("\nLocation:\n"),
-            e("location"),
-        ).alias("request"),
+    classified = F.concat(
+        F.lit("Extract the room listing fields (room_count, bath_count, people_count, description, "
+              "contact, laundry_available, room_type, main_location, other_details) as JSON.\n"
+              "Description:\n"),
+        _text("description"),
+        F.lit("\nAttributes:\n"),
+        F.array_join(F.coalesce(F.col("attributes"), F.array().cast("array<string>")), "\n"),
+        F.lit("\nLocation:\n"),
+        _text("location"),
     )
-    chat = chat_posts.select(
+    is_market = F.col("source") == "marketplace"
+    n_fields = F.when(is_market, FIELDS_ASKED["marketplace"]).otherwise(FIELDS_ASKED["classifieds"])
+    return posts.select("source", "post_ref", n_fields.cast("int").alias("n_fields"),
+                        F.when(is_market, market).otherwise(classified).alias("request"))
+
+
+def chat_requests(posts: DataFrame) -> DataFrame:
+    """One request per chat post, which carries ``message`` and ``post_ref``."""
+    return posts.select(
         F.lit("chat").alias("source"), "post_ref",
         F.lit(FIELDS_ASKED["chat"]).alias("n_fields"),
         F.concat(
             F.lit("This group-chat message may offer housing. Extract room_count, bath_count, "
                   "people_count, contact, laundry_available, room_type, price, main_location, "
                   "description_summary, image_url and other_details as JSON:\n"),
-            e("message"),
+            _text("message"),
         ).alias("request"),
     )
-    return market.unionByName(classified).unionByName(chat).select(
-        "source", "post_ref", F.col("n_fields").cast("int").alias("n_fields"), "request")
+
+
+def build_model_requests(web_posts: DataFrame, chat_posts: DataFrame) -> DataFrame:
+    """One request text per post, with the number of fields asked for.
+
+    A request always contains the post's own text verbatim, null inputs as empty.
+    """
+    return web_requests(web_posts).unionByName(chat_requests(chat_posts))
 
 
 def keyword_extractor(texts: pd.Series) -> pd.Series:
@@ -122,6 +125,7 @@ def keyword_extractor(texts: pd.Series) -> pd.Series:
         baths = re.search(r"(\d+(?:\.\d+)?)\s*(?:ba|bath)", low)
         phone = re.search(r"[0-9][-0-9\s()]{7,}[0-9]", t)
         price = re.search(r"\$\s*([0-9][0-9,]*)", t)
+        place = re.search(r"\nLocation:\n(.+)", t)
         room_type = "Shared" if "shared" in low else ("Private" if "private" in low else "")
         laundry = "1" if ("laundry" in low or "w/d" in low) else "0"
         out.append(json.dumps({
@@ -132,6 +136,7 @@ def keyword_extractor(texts: pd.Series) -> pd.Series:
             "laundry_available": laundry,
             "room_type": room_type,
             "price": price.group(1) if price else "",
+            "main_location": place.group(1).strip() if place else "",
             "other_details": {},
         }))
     return pd.Series(out)
@@ -172,3 +177,26 @@ def extract_listing_fields(requests: DataFrame,
     df = requests.select("source", "post_ref", "request")
     df = df.repartition(concurrency) if concurrency else deal_out(df, "source", "post_ref")
     return df.mapInPandas(call, "source string, post_ref string, reply string")
+
+
+def fresh_replies(requests: DataFrame, chosen: DataFrame, as_of: date | datetime,
+                  extractor: Callable[[pd.Series], pd.Series] = keyword_extractor) -> DataFrame:
+    """Ask the model about every post whose ``chosen`` reply is missing or unusable.
+
+    The answers have the columns of stored replies, so that a later run can read
+    them as such; their ids lie above all numbered ones.  They must be written
+    before they are used, for a model need not answer twice alike.
+    """
+    usable = chosen.where("ok").select("source", "post_ref")
+    asked = requests.join(usable, ["source", "post_ref"], "left_anti")
+    number = F.shiftrightunsigned(F.xxhash64("source", "post_ref", "requested_at"), 2) + F.lit(1 << 62)
+    return (extract_listing_fields(asked, extractor)
+            .withColumn("requested_at", F.lit(as_of).cast("timestamp"))
+            .select(number.alias("reply_id"), "source", "post_ref", "requested_at", "reply"))
+
+
+def with_fresh_replies(chosen: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The ``chosen`` stored replies, replaced where there is a fresh one."""
+    replaced = chosen.join(fresh.select("source", "post_ref"), ["source", "post_ref"], "left_anti")
+    return replaced.withColumn("fresh", F.lit(False)).unionByName(
+        parse_model_replies(fresh).withColumn("fresh", F.lit(True)))

@@ -10,17 +10,21 @@ merge compares against every listing, including the web rows just appended.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime
 
+import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomscope import constants as C
+from roomscope.functions.cleaning import utc_date
 from roomscope.operators import canonical, chat, merge, pages, replies
 from roomscope.session import reliable_checkpoint
 from roomscope.sources import schemas
+from roomscope.sources.chat_files import chat_file_names, read_chat_exports
 from roomscope.sources.handoff import write_cards_csv
 
 BATCH_COLUMNS = ["post_ref", "room_id"] + [c for c in schemas.LISTING_FIELDS if c != "room_id"]
@@ -40,17 +44,25 @@ class IngestPaths:
     def rejects(self, step: str) -> str:
         return f"{self.run}/rejects/{step}"
 
+    def replies(self, step: str) -> str:
+        return f"{self.run}/replies/{step}"
+
     def handoff(self, name: str) -> str:
         return f"{self.run}/handoff/{name}"
 
 
 @dataclass
 class Inputs:
-    """Declared-schema scans of the raw inputs of a run."""
+    """Declared-schema scans of the raw inputs of a run.
+
+    With an ``extractor``, posts without a usable stored reply are structured
+    by it during the run; without one they keep null model fields.
+    """
 
     pages: DataFrame
     exports: DataFrame
     replies: DataFrame
+    extractor: Callable[[pd.Series], pd.Series] | None = None
 
 
 def _materialize(df: DataFrame) -> DataFrame:
@@ -73,6 +85,19 @@ def _append(spark: SparkSession, rows: DataFrame, paths: IngestPaths, step: str)
     return written
 
 
+def _used_replies(spark: SparkSession, inputs: Inputs, requests: DataFrame, paths: IngestPaths, step: str,
+                  as_of: date | datetime) -> DataFrame:
+    """The reply that counts for each post of a source.  Fresh ones are written
+    to the run's folder first, so no post is sent to the model twice."""
+    chosen = _materialize(replies.chosen_replies(
+        replies.parse_model_replies(inputs.replies.where(F.col("source") == step))))
+    if inputs.extractor is None:
+        return chosen
+    replies.fresh_replies(requests, chosen, as_of, inputs.extractor).write.parquet(paths.replies(step))
+    fresh = spark.read.schema(schemas.MODEL_REPLIES).parquet(paths.replies(step))
+    return _materialize(replies.with_fresh_replies(chosen, fresh))
+
+
 def _web_step(spark: SparkSession, inputs: Inputs, listings: DataFrame, source: str,
               paths: IngestPaths, as_of: date) -> DataFrame:
     stages = pages.web_pipeline(inputs.pages.where(F.col("source") == source), keep=_materialize)
@@ -81,8 +106,7 @@ def _web_step(spark: SparkSession, inputs: Inputs, listings: DataFrame, source:
     posts = canonical.web_posts(stages["priced"].where(F.col("source") == source))
     known = listings.select("listing_url").where(F.col("listing_url").isNotNull()).distinct()
     new_posts = _materialize(posts.join(known, posts["url"] == known["listing_url"], "left_anti"))
-    chosen = _materialize(replies.chosen_replies(
-        replies.parse_model_replies(inputs.replies.where(F.col("source") == source))))
+    chosen = _used_replies(spark, inputs, replies.web_requests(new_posts), paths, source, as_of)
     chosen.where(~F.col("ok")).join(new_posts.select("post_ref"), "post_ref", "left_semi") \
         .write.mode("errorifexists").parquet(paths.rejects(source))
     rows = canonical.canonical_web_rows(new_posts, chosen, as_of)
@@ -102,27 +126,46 @@ def ingest_marketplace(spark: SparkSession, inputs: Inputs, listings: DataFrame,
     return _web_step(spark, inputs, listings, "marketplace", paths, as_of)
 
 
-def chat_rows(inputs: Inputs, as_of: datetime = C.AS_OF) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Canonical chat rows, their rejects and the batch statistics."""
-    stages = chat.chat_messages_pipeline(inputs.exports, as_of, keep=_materialize)
-    chosen = _materialize(replies.chosen_replies(
-        replies.parse_model_replies(inputs.replies.where(F.col("source") == "chat"))))
-    rows = canonical.canonical_chat_rows(stages["posts"], chosen)
-    rejects = canonical.chat_rejects(stages["posts"], chosen)
-    stats = chat.chat_batch_stats(stages["allowed"], stages["latest"])
-    return rows, rejects, stats
+def _chat_step(spark: SparkSession, stages: dict[str, DataFrame], used: DataFrame, listings: DataFrame,
+               paths: IngestPaths) -> DataFrame:
+    chat.chat_batch_stats(stages["allowed"], stages["latest"]).write.mode("errorifexists").json(
+        f"{paths.run}/logs/chat_batch_stats")
+    canonical.chat_rejects(stages["posts"], used).write.mode("errorifexists").parquet(paths.rejects("chat"))
+    kept = merge.merge_by_contact(canonical.canonical_chat_rows(stages["posts"], used), listings)
+    return _append(spark, merge.assign_room_ids(kept, listings), paths, "chat")
 
 
 def ingest_chat(spark: SparkSession, inputs: Inputs, listings: DataFrame, paths: IngestPaths,
                 as_of: datetime = C.AS_OF) -> DataFrame:
     """New chat posts appended to listings, unless a listing of any source
     already has the same phone key, location and price."""
-    rows, rejects, stats = chat_rows(inputs, as_of)
-    stats.write.mode("errorifexists").json(f"{paths.run}/logs/chat_batch_stats")
-    rejects.write.mode("errorifexists").parquet(paths.rejects("chat"))
-    kept = merge.merge_by_contact(rows, listings)
-    with_ids = merge.assign_room_ids(kept, listings)
-    return _append(spark, with_ids, paths, "chat")
+    stages = chat.chat_messages_pipeline(inputs.exports, as_of, keep=_materialize)
+    used = _used_replies(spark, inputs, replies.chat_requests(stages["posts"]), paths, "chat", as_of)
+    return _chat_step(spark, stages, used, listings, paths)
+
+
+def ingest_chat_files(spark: SparkSession, folder: str, stored_replies: DataFrame, listings: DataFrame,
+                      paths: IngestPaths, as_of: datetime = C.AS_OF) -> DataFrame:
+    """The chat run over a folder of exported text files.
+
+    Appends new posts like :func:`ingest_chat` and returns, for every file, how
+    many rows each step kept, so that a file in a new format, whose messages
+    aren't recognised, shows up.  An empty file has a row of zeros.
+    """
+    exports = read_chat_exports(spark, folder)
+    stages = chat.chat_messages_pipeline(exports, as_of, keep=_materialize, kept=("parsed", "allowed", "posts"))
+    used = _materialize(replies.chosen_replies(
+        replies.parse_model_replies(stored_replies.where(F.col("source") == "chat"))))
+    appended = _chat_step(spark, stages, used, listings, paths)
+    steps = {
+        "lines": stages["lines"], "messages": stages["parsed"], "recent": stages["recent"],
+        "allowed": stages["allowed"], "latest": stages["latest"], "with_contact": stages["posts"],
+        "appended": appended.withColumn("file", F.regexp_replace("post_ref", "#[0-9]+$", "")),
+    }
+    rows = chat_file_names(spark, folder).withColumn("step", F.lit(""))
+    for name, kept in steps.items():
+        rows = rows.unionByName(kept.select("file", F.lit(name).alias("step")))
+    return rows.groupBy("file").agg(*[F.count_if(F.col("step") == name).alias(name) for name in steps])
 
 
 def current_listings(spark: SparkSession, base: DataFrame, paths: IngestPaths) -> DataFrame:
@@ -145,3 +188,41 @@ def ingest_all_sources(spark: SparkSession, inputs: Inputs, listings: DataFrame,
     b = ingest_marketplace(spark, inputs, current_listings(spark, listings, paths), paths, as_of.date())
     c = ingest_chat(spark, inputs, current_listings(spark, listings, paths), paths, as_of)
     return a.unionByName(b).unionByName(c)
+
+
+REPORT_COLUMNS = [c for c in canonical.CANONICAL_COLUMNS if c not in ("source", "post_ref", "report_count")]
+
+
+def ingest_with_fresh_replies(spark: SparkSession, inputs: Inputs, listings: DataFrame, paths: IngestPaths,
+                              as_of: datetime = C.AS_OF) -> DataFrame:
+    """The full run with an ``extractor``: one row per new post, which says
+    whether its reply was ``stored`` or ``fresh``, whether that reply is ``ok``
+    and whether the post was ``loaded`` into the listings.
+
+    A web post is always loaded, without model fields if need be.  A chat post
+    whose reply is unusable has only its date.
+    """
+    web = ingest_classifieds(spark, inputs, listings, paths, as_of.date()).unionByName(
+        ingest_marketplace(spark, inputs, current_listings(spark, listings, paths), paths, as_of.date()))
+    stages = chat.chat_messages_pipeline(inputs.exports, as_of, keep=_materialize, kept=("allowed", "posts"))
+    posts = stages["posts"]
+    used = _used_replies(spark, inputs, replies.chat_requests(posts), paths, "chat", as_of)
+    appended = _chat_step(spark, stages, used, current_listings(spark, listings, paths), paths)
+
+    fresh = spark.read.schema(schemas.MODEL_REPLIES).parquet(*[paths.replies(s) for s in ("classifieds", "marketplace")])
+    asked = replies.parse_model_replies(fresh).select(F.upper("source").alias("source"), "post_ref", F.col("ok").alias("_ok"))
+    # A web post that was not sent to the model has a usable stored reply.
+    web_report = web.join(asked, ["source", "post_ref"], "left").select(
+        "source", "post_ref", F.when(F.col("_ok").isNull(), "stored").otherwise("fresh").alias("reply_from"),
+        F.coalesce("_ok", F.lit(True)).alias("ok"), F.lit(True).alias("loaded"), *REPORT_COLUMNS)
+
+    dated = posts.select("post_ref", utc_date(F.col("ts")).alias("listing_date"))
+    rows = canonical.canonical_chat_rows(posts, used).drop("source", "listing_date")
+    chat_report = (
+        dated.join(used.select("post_ref", "ok", "fresh"), "post_ref")
+        .join(rows, "post_ref", "left")
+        .join(appended.select("post_ref", F.lit(True).alias("loaded")), "post_ref", "left")
+        .select(F.lit(C.CHAT).alias("source"), "post_ref",
+                F.when(F.col("fresh"), "fresh").otherwise("stored").alias("reply_from"), "ok",
+                F.coalesce("loaded", F.lit(False)).alias("loaded"), *REPORT_COLUMNS))
+    return web_report.unionByName(chat_report)
