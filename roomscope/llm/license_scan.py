@@ -47,7 +47,18 @@ LICENSE_SENTENCES = {
     "cc_by_nc": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
     "cc0": ["Released under CC0 1.0.", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."],
     "unlicense": ["This is free and unencumbered software released into the public domain."],
+    "spdx_tag": ["SPDX-License-Identifier:"],
+    "reserved": ["All rights reserved."],
 }
+# Names that stand as a sentence of their own behind an SPDX tag.
+SPDX_NAMES = [
+    "MIT", "ISC", "BSD-3-Clause", "BSD-2-Clause", "Apache-2.0", "GPL-3.0-or-later", "GPL-3.0-only", "GPL-2.0-or-later",
+    "GPL-2.0-only", "LGPL-3.0-or-later", "LGPL-2.1-or-later", "AGPL-3.0-or-later", "AGPL-3.0-only", "MPL-2.0",
+    "CC-BY-NC-4.0", "CC-BY-SA-4.0", "CC-BY-4.0", "CC0-1.0", "Unlicense",
+]
+# A text that keeps all rights has this name, unless it also grants a licence:
+# many licences follow a copyright line that ends in the same words.
+RESERVED = "LicenseRef-All-Rights-Reserved"
 
 # Ordered rules: SPDX name and the sentence identifiers that must follow one
 # another.  Unknown sentences between them don't count.
@@ -70,6 +81,8 @@ LICENSE_RULES = [
     ("CC-BY-4.0", ["cc_by"]),
     ("CC0-1.0", ["cc0"]),
     ("Unlicense", ["unlicense"]),
+    *[(name, ["spdx_tag", f"={name}"]) for name in SPDX_NAMES],
+    (RESERVED, ["reserved"]),
 ]
 
 # A sentence ends after one of these marks and white space, or at an empty line.
@@ -97,6 +110,7 @@ def _identified(text: Column) -> Column:
     each of its lines is looked up, for notices after text without a stop.
     """
     pairs = [(F.lit(_normal(wording)), F.lit(name)) for name, ws in LICENSE_SENTENCES.items() for wording in ws]
+    pairs += [(F.lit(_normal(name)), F.lit(f"={name}")) for name in SPDX_NAMES]
     known = F.create_map(*[c for pair in pairs for c in pair])
 
     def ids(sentence: Column) -> Column:
@@ -111,7 +125,7 @@ def _identified(text: Column) -> Column:
 def scan_licenses(docs: DataFrame) -> DataFrame:
     """Every row's ``doc_id`` with its ``licenses`` (SPDX names, each once, in
     rule order), the identified ``sentences`` and the ``leftover`` ones that no
-    rule claimed.
+    rule claimed.  A bare licence name, such as ``=MIT``, is never left over.
 
     Texts that are null, empty or free of licence sentences have empty arrays.
     Repeated rows stay; other columns are ignored.
@@ -126,7 +140,8 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     start = F.struct(sequence.alias("rest"), F.expr("cast(array() as array<string>)").alias("names"))
 
     def claim(acc, rule):
-        found = F.contains(acc["rest"], rule["ids"])
+        alone = (rule["name"] != RESERVED) | (F.size(acc["names"]) == 0)
+        found = F.contains(acc["rest"], rule["ids"]) & alone
         return F.struct(
             F.replace(acc["rest"], rule["ids"], F.lit("|")).alias("rest"),
             F.when(found, F.array_append(acc["names"], rule["name"])).otherwise(acc["names"]).alias("names"),

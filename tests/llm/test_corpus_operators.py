@@ -57,6 +57,20 @@ def test_licences_in_order(spark):
     assert found[4]["leftover"] == ["bsd_source"]
 
 
+def test_licence_tags_and_reserved_rights(spark):
+    # Made-up file heads for this test.
+    bsd = "\n\n".join(license_scan.LICENSE_SENTENCES[i][0] for i in ["bsd_grant", "bsd_source", "bsd_binary"])
+    texts = {
+        1: "#!/bin/sh\n# SPDX-License-Identifier: Apache-2.0\nset -e; ls",
+        2: "Copyright 2020 Ann. All rights reserved.\n\n" + bsd, 3: "Prose.\nAll Rights Reserved.\n",
+        4: "MIT\nis a school with a software laboratory", 5: "SPDX-License-Identifier: Made-Up-1.0",
+    }
+    found = {r["doc_id"]: (r["licenses"], r["leftover"]) for r in license_scan.scan_licenses(
+        spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
+    assert found == {1: (["Apache-2.0"], []), 2: (["BSD-2-Clause"], []), 3: ([license_scan.RESERVED], []),
+                     4: ([], []), 5: ([], ["spdx_tag"])}
+
+
 def test_suffixes_are_sorted():
     rng = random.Random(1)
     for _ in range(300):
