@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Known licence sentences: identifier -> wordings.  The wordings are those of
-# the published licences and of the usual notices that point to them.
+# the published licences and of the usual notices that point to them.  Each is
+# one sentence by ``SENTENCE_END``, which also cuts at colons and semicolons.
 LICENSE_SENTENCES = {
     "mit_ref": ["Released under the MIT License.", "Licensed under the MIT License.", "MIT License"],
     "mit_grant": [
@@ -39,8 +40,10 @@ LICENSE_SENTENCES = {
     "apache_comply": ["you may not use this file except in compliance with the License."],
     "gpl3_ref": ["This work is licensed under the GNU General Public License, version 3.", "Licensed under the GNU General Public License, version 3.", "Released under the GNU General Public License, version 3."],
     "gpl2_ref": ["This work is licensed under the GNU General Public License, version 2.", "Licensed under the GNU General Public License, version 2."],
-    "gpl3_later": ["This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."],
-    "gpl2_later": ["This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."],
+    "gpl3_later": ["you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."],
+    "gpl_offer": ["you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation;"],
+    "v2_later": ["either version 2 of the License, or (at your option) any later version."],
+    "v3_later": ["either version 3 of the License, or (at your option) any later version."],
     "mpl2_ref": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "Licensed under the Mozilla Public License, version 2.0."],
     "cc_by": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
     "cc_by_sa": ["Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
@@ -71,7 +74,8 @@ LICENSE_RULES = [
     ("Apache-2.0", ["apache_ref", "apache_comply"]),
     ("Apache-2.0", ["apache_ref"]),
     ("GPL-3.0-or-later", ["gpl3_later"]),
-    ("GPL-2.0-or-later", ["gpl2_later"]),
+    ("GPL-3.0-or-later", ["gpl_offer", "v3_later"]),
+    ("GPL-2.0-or-later", ["gpl_offer", "v2_later"]),
     ("GPL-3.0-only", ["gpl3_ref"]),
     ("GPL-2.0-only", ["gpl2_ref"]),
     ("MPL-2.0", ["mpl2_ref"]),
@@ -85,8 +89,9 @@ LICENSE_RULES = [
     (RESERVED, ["reserved"]),
 ]
 
-# A sentence ends after one of these marks and white space, or at an empty line.
-SENTENCE_END = r"(?<=[.!?:;])\s+|\n\s*\n"
+# A sentence ends after one of these marks and white space, or at an empty line,
+# but not between "v." and a version number.
+SENTENCE_END = r"(?<=[.!?:;])(?<!\sv\.)\s+|\n\s*\n"
 # What may stand between the words of a sentence: anything but letters,
 # digits, and a full stop inside a number.
 BETWEEN_WORDS = r"(?:(?!(?<=[0-9])\.[0-9])[^\p{L}\p{N}])+"

@@ -71,6 +71,24 @@ def test_licence_tags_and_reserved_rights(spark):
                      4: ([], []), 5: ([], ["spdx_tag"])}
 
 
+def test_every_known_licence_wording_is_recognised(spark):
+    wordings = [(name, w) for name, ws in license_scan.LICENSE_SENTENCES.items() for w in ws]
+    texts = [(n, f"A line about software.\n{w}\n\nMore.") for n, (_, w) in enumerate(wordings)]
+    found = {r["doc_id"]: r["sentences"] for r in license_scan.scan_licenses(
+        spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    assert found == {n: [name] for n, (name, _) in enumerate(wordings)}
+
+
+def test_notices_with_colons_and_version_marks(spark):
+    gpl = ("This program is free software{} you can redistribute it and/or modify\nit under the terms of the GNU General Public "
+           "License as published by\nthe Free Software Foundation{} either version {} of the License, or\n(at your option) any later version.")
+    texts = [gpl.format(":", ",", 3), gpl.format(";", ";", 2), gpl.format(";", ";", 3),
+             "// This Source Code Form is subject to the terms of the Mozilla Public\n// License, v. 2.0. If a copy of the MPL was not"]
+    found = {r["doc_id"]: (r["licenses"], r["leftover"]) for r in license_scan.scan_licenses(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert found == {0: (["GPL-3.0-or-later"], []), 1: (["GPL-2.0-or-later"], []), 2: (["GPL-3.0-or-later"], []), 3: (["MPL-2.0"], [])}
+
+
 def test_suffixes_are_sorted():
     rng = random.Random(1)
     for _ in range(300):
