@@ -89,6 +89,31 @@ def test_notices_with_colons_and_version_marks(spark):
     assert found == {0: (["GPL-3.0-or-later"], []), 1: (["GPL-2.0-or-later"], []), 2: (["GPL-3.0-or-later"], []), 3: (["MPL-2.0"], [])}
 
 
+def test_usual_licence_notices(spark):
+    # Made-up file heads and readme lines for this test.
+    known = license_scan.LICENSE_SENTENCES
+    bsd = [known[i][0] for i in ["bsd_grant", "bsd_source", "bsd_binary", "bsd_endorse"]]
+    mit = "\n\n".join(known[i][0] for i in ["mit_grant", "mit_notice", "as_is"])
+    gnu = ("This library is free software{0} you can redistribute it and/or modify it under the terms of the GNU {1} General "
+           "Public License as published by the Free Software Foundation{2} either version {3} of the License, or (at your option) any later version.")
+    cases = [
+        ("This project is licensed under the MIT License - see the [LICENSE.md](LICENSE.md) file for details", ["MIT"]),
+        ("This project is not licensed under the MIT License.", []),
+        ("\n".join(bsd).replace("the copyright holder", "Google LLC"), ["BSD-3-Clause"]),
+        ("\n".join(bsd).replace("the copyright holder", "Google Inc."), ["BSD-3-Clause"]),
+        ("# Copyright (c) 2020 Ann\n#\n" + re.sub("(?m)^", "# ", mit), ["MIT"]),
+        ("// Copyright (c) 2020 Ann\n" + re.sub("(?m)^", "// ", mit), ["MIT"]),
+        (gnu.format(";", "Lesser", ";", "2.1"), ["LGPL-2.1-or-later"]), (gnu.format(":", "Lesser", ",", "3"), ["LGPL-3.0-or-later"]),
+        (gnu.format(":", "Affero", ",", "3"), ["AGPL-3.0-or-later"]),
+        ("GNU GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007\n\nPreamble", ["GPL-3.0-only"]),
+        ("Released under GPLv3+.", ["GPL-3.0-or-later"]),
+        *[(f"The code is released under the {name} licence.", [name]) for name in license_scan.SPDX_NAMES],
+    ]
+    found = {r["doc_id"]: r["licenses"] for r in license_scan.scan_licenses(
+        spark.createDataFrame([(n, text) for n, (text, _) in enumerate(cases)], "doc_id long, text string")).collect()}
+    assert [(text, found[n]) for n, (text, _) in enumerate(cases)] == cases
+
+
 def test_suffixes_are_sorted():
     rng = random.Random(1)
     for _ in range(300):
