@@ -15,10 +15,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roomscope.llm.arrow_rows import grouped_rows
+from roomscope.session import reliable_checkpoint
 
 # Role of the latest turn; "" before the first.
 STATES = ("", "system", "user", "assistant")
@@ -26,6 +27,7 @@ NEXT_ROLES = {"": ("system", "user"), "system": ("user",), "user": ("assistant",
 # A conversation may end with a question.
 FINAL_STATES = ("user", "assistant")
 MERGE_COST, RELABEL_COST, UNKNOWN_ROLE_COST, INSERT_COST = 1, 2, 1, 3
+# Turns in a part; only the last part of a conversation has fewer.
 PART_TURNS = 4096
 IMPOSSIBLE = 10 ** 9
 
@@ -136,6 +138,27 @@ def _render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pa.schema({"conv_id": pa.int64(), "part": pa.int64(), "n_turns": pa.int64(), "cost": pa.int64(), "text": pa.string()}))
 
 
+def _in_parts(turns: DataFrame) -> DataFrame:
+    """``turns`` with their ``place`` in the order of all turns and their
+    ``part``, cut by the number of rows whatever the turns' numbers are.
+
+    All turns are sorted over the tasks, so even rows with one number are dealt
+    out.  The order is stored, for another run could set other task borders.
+    """
+    order = ["conv_id", "turn", "role", "text"]
+    placed = reliable_checkpoint(turns.repartitionByRange(*order).sortWithinPartitions(*order)
+                                 .withColumn("place", F.monotonically_increasing_id()))
+    # The upper bits of a place are the number of its task.
+    task = F.shiftright("place", 33)
+    earlier = Window.partitionBy("conv_id").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (placed.groupBy("conv_id", task.alias("task")).agg(F.min("place").alias("first"), F.count("*").alias("n"))
+              .withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+              .where(F.col("before") + F.col("n") > PART_TURNS).withColumnRenamed("conv_id", "c"))
+    part = F.floor((F.col("before") + F.col("place") - F.col("first")) / PART_TURNS)
+    return placed.join(starts, F.col("conv_id").eqNullSafe(F.col("c")) & (task == F.col("task")), "left").select(
+        "conv_id", F.coalesce(part, F.lit(0)).alias("part"), "place", "role", "text")
+
+
 def format_chats(turns: DataFrame) -> DataFrame:
     """Conversations as text: ``conv_id``, ``part`` (0 but for conversations
     of thousands of turns, whose parts follow each other), ``n_turns`` that the
@@ -146,18 +169,16 @@ def format_chats(turns: DataFrame) -> DataFrame:
     those without a number come first.  Null or unknown roles are relabelled,
     null texts are empty, and turns without a ``conv_id`` form one conversation.
     """
-    rows = turns.select(
-        F.col("conv_id").cast("long"), F.floor(F.greatest(F.coalesce("turn", F.lit(0)), F.lit(0)) / PART_TURNS).alias("part"),
-        F.col("turn").cast("long"), "role", "text").distinct()
-    spread = rows.repartition("conv_id", "part").sortWithinPartitions("conv_id", "part", "turn", "role", "text")
-    tables = spread.select("conv_id", "part", "turn", "role").mapInArrow(
+    rows = _in_parts(turns.select(F.col("conv_id").cast("long"), F.col("turn").cast("long"), "role", "text").distinct())
+    spread = rows.select("conv_id", "part", "place", "role").repartition("conv_id", "part")
+    tables = spread.sortWithinPartitions("conv_id", "part", "place").mapInArrow(
         _part_tables, "conv_id long, part long, costs array<long>")
     borders = tables.repartition("conv_id").sortWithinPartitions("conv_id", "part").mapInArrow(
         _borders, "conv_id long, part long, entry long, exit long, last boolean").toDF("c", "p", "entry", "exit", "last")
     joined = rows.join(borders, F.col("conv_id").eqNullSafe(F.col("c")) & (F.col("part") == F.col("p")))
     keys = ["conv_id", "part", "entry", "exit", "last"]
-    return (joined.select(*keys, "turn", "role", "text").repartition("conv_id", "part")
-            .sortWithinPartitions(*keys, "turn", "role", "text")
+    return (joined.select(*keys, "place", "role", "text").repartition("conv_id", "part")
+            .sortWithinPartitions(*keys, "place")
             .mapInArrow(_render, "conv_id long, part long, n_turns long, cost long, text string"))
 
 

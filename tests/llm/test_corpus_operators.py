@@ -265,6 +265,18 @@ def test_parts_of_a_conversation_join_to_the_whole(spark, monkeypatch):
     assert text.count("<|im_start|>") == text.count("<|im_end|>") == sum(p["n_turns"] for p in parts)
 
 
+def test_parts_hold_equal_numbers_of_turns(spark, monkeypatch):
+    # Made-up turns without numbers, with one number, and with times for numbers.
+    numbers = {None: lambda t: None, 1: lambda t: 5, 2: lambda t: 1_700_000_000 + 9_000 * t}
+    turns = [(c, number(t), "user", f"{t:02}") for c, number in numbers.items() for t in range(60)]
+    df = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string").repartition(5)
+    monkeypatch.setattr(chat_format, "PART_TURNS", 7)
+    rows = chat_format.format_chats(df).orderBy("part").collect()
+    for c in numbers:
+        parts = [re.findall(r"\b\d\d\b", r["text"]) for r in rows if r["conv_id"] == c]
+        assert parts == [[f"{t:02}" for t in range(n, min(n + 7, 60))] for n in range(0, 60, 7)]
+
+
 def test_item_search_finds_all_above_the_threshold(spark, tables, documents):
     items = [(r["item_id"], r["text"]) for r in spark.read.parquet(f"{tables}/benchmark.parquet").collect()]
     index = decontaminate.ItemIndex(items)
