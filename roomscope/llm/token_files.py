@@ -110,6 +110,18 @@ class TokenFile:
         return out
 
 
+def split_words(text: bytes) -> list[bytes]:
+    """The words of a UTF-8 text, in small letters where this can't change their ids.
+
+    Some capitals form one character with a combining mark only once they are
+    small, and special tokens are told apart by case.
+    """
+    # The first bytes of all marks that combine with A to Z.
+    if b"\xcc" not in text and b"\xcd" not in text and b"<|" not in text:
+        return text.lower().split()
+    return [w.lower() if w.isascii() and b"<|" not in w else w for w in text.split()]
+
+
 class WordEncoder:
     """Encodes texts word by word and remembers the ids of words.
 
@@ -155,7 +167,7 @@ class WordEncoder:
         """The ids of each UTF-8 text.  New words are learnt for many texts at once;
         when enough are known, they are forgotten after use."""
         for start in range(0, len(texts), TEXTS_AT_ONCE):
-            split = [(t or b"").lower().split() for t in texts[start:start + TEXTS_AT_ONCE]]
+            split = [split_words(t or b"") for t in texts[start:start + TEXTS_AT_ONCE]]
             before = len(self.known)
             self._learn(set().union(*split).difference(self.known))
             for words in split:

@@ -164,6 +164,16 @@ def test_mixing_weights_and_passes(spark):
     assert {r["source"]: round(r["count"] / 100) for r in half} == {"big": 25, "small": 5}
 
 
+def test_capitals_keep_their_ids():
+    with open(f"{token_files.os.environ['TOKENIZER_DIR']}/{token_files.TOKENIZER_FILE}", encoding="utf-8") as f:
+        tokenizer = f.read()
+    # Made-up odd text for this test.
+    texts = ["J\u030c H\u0331a T\u0308, Plain WORDS", "<|ENDOFTEXT|> A<|EndOfText|>b <|endoftext|> End", "\u00c9T\u00c9 Ab"]
+    whole = Tokenizer.from_str(tokenizer)
+    found = token_files.WordEncoder(tokenizer).encode([t.encode() for t in texts])
+    assert [ids.tolist() for ids in found] == [whole.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_token_files_round_trip(spark, documents, tmp_path):
     tokenizer = f"{token_files.os.environ['TOKENIZER_DIR']}/{token_files.TOKENIZER_FILE}"
     whole = Tokenizer.from_file(tokenizer)
