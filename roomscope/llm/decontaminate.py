@@ -4,7 +4,8 @@ The items form an inverted index with BM25 weights.  Every passage of every
 document is a query; block-max WAND skips postings whose best possible score
 stays under the threshold, so nearly all passages end at once, and yet every
 item above the threshold is found.  A found item counts when enough of its
-question and of its answer stands in the passage word by word.
+question and of its answer stands in the passage word by word, be it in runs of
+words or in one stretch with a few words changed.
 """
 
 from __future__ import annotations
@@ -50,6 +51,18 @@ def _runs(words: list[str]) -> set[tuple[str, ...]]:
     return {tuple(words[i:i + n]) for i in range(len(words) - n + 1)} if words else set()
 
 
+def stretch_overlap(part: list[str], passage: list[str]) -> float:
+    """The share of a part's words that stay in the passage's nearest stretch,
+    where each changed, missing or added word costs one."""
+    edits = [0] * (len(passage) + 1)
+    for n, word in enumerate(part, 1):
+        row = [n]
+        for at, other in enumerate(passage):
+            row.append(min(edits[at] + (word != other), edits[at + 1] + 1, row[at] + 1))
+        edits = row
+    return (len(part) - min(edits)) / len(part)
+
+
 class ItemIndex:
     """BM25 index of items, scaled so that an item scores 1 against itself."""
 
@@ -77,7 +90,8 @@ class ItemIndex:
         # A passage is twice as long as the longest item and starts every item's
         # length, so each occurrence lies wholly in one.
         self.stride = max((len(w) for _, w, _ in self.items), default=1)
-        self.parts = [[_runs(words_of(p)) for p in question_and_answer(text)] for _, _, text in self.items]
+        self.part_words = [[words_of(p) for p in question_and_answer(text)] for _, _, text in self.items]
+        self.parts = [[_runs(words) for words in parts] for parts in self.part_words]
 
     def search(self, terms: list[int], threshold: float = MIN_SCORE) -> Iterator[tuple[int, float]]:
         """All items that score at least ``threshold``, by block-max WAND: a
@@ -128,6 +142,9 @@ class ItemIndex:
                 runs = {n: {tuple(passage[i:i + n]) for i in range(len(passage) - n + 1)}
                         for n in {len(next(iter(part))) for part in self.parts[item] if part}}
                 overlaps = [len(part & runs[len(next(iter(part)))]) / len(part) if part else 1.0 for part in self.parts[item]]
+                # One changed word breaks up to five runs.
+                overlaps = [o if o >= MIN_OVERLAP else max(o, stretch_overlap(part, passage))
+                            for o, part in zip(overlaps, self.part_words[item])]
                 if min(overlaps) >= MIN_OVERLAP:
                     found[item] = max(found.get(item, (0.0, 0.0, 0.0)), (score, *overlaps))
         return found

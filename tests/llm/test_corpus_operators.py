@@ -313,3 +313,14 @@ def test_edited_digest(spark, tables, documents):
         text, following = texts[row["doc_id"]], texts[ids[ids.index(row["doc_id"]) - 1]]
         n = len(text) // 3
         assert hashlib.sha256((text[:len(text) - n] + following[:n]).encode()).hexdigest() == row["edited_sha256"]
+
+
+def test_items_with_a_changed_word_are_found():
+    # A made-up benchmark item and copies of it.
+    question, answer = "Which river flows through the old harbour town of Velmar before it meets the sea", "The Ostrel flows through its northern harbour"
+    index = decontaminate.ItemIndex([(1, f"{question}?\n{answer}."), (2, "How many legs has a spider?\nEight.")])
+    filler = "some other words stand here " * 5
+    edited = f"{filler}{question.replace('old', 'ancient')}? {answer.replace('northern', 'southern')}. {filler}"
+    assert [index.items[n][0] for n in index.matches(edited)] == [1]
+    assert not index.matches(f"{filler}{question}? Nobody knows. {filler}")
+    assert not index.matches(f"{filler}How many legs has a spider? Six. {filler}")
