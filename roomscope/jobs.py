@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from roomscope import constants as C
 from roomscope.operators import (
-    alerts, analytics, canonical, chat, market, merge, pages, places, replies, search, semantic, users,
+    alerts, analytics, canonical, chat, listing_index, market, merge, pages, places, replies, search, semantic, users,
 )
 from roomscope.plans import alerts as alerts_plan
-from roomscope.plans import current
+from roomscope.plans import current, feeds
 from roomscope.plans import ingest
 from roomscope.plans import places as places_plan
 from roomscope.plans import reports as reports_plan
@@ -267,11 +267,22 @@ def ingest_with_fresh_replies(spark: SparkSession, tables: str) -> DataFrame:
     return ingest.ingest_with_fresh_replies(spark, inputs, load(spark, tables, "listings"), paths)
 
 
+def _refreshed_listings(spark: SparkSession, tables: str, name: str) -> DataFrame:
+    return current.refresh_listings(spark, _inputs(spark, tables), load(spark, tables, "listings"),
+                                    load(spark, tables, "room_reports"), _ingest_paths(spark, name))
+
+
 def current_listings(spark: SparkSession, tables: str) -> DataFrame:
     """The listings table after reports, a full ingest and the vector backfill."""
-    paths = _ingest_paths(spark, "current_listings")
-    return current.with_visibility(current.refresh_listings(
-        spark, _inputs(spark, tables), load(spark, tables, "listings"), load(spark, tables, "room_reports"), paths))
+    return current.with_visibility(_refreshed_listings(spark, tables, "current_listings"))
+
+
+def feed_changes(spark: SparkSession, tables: str) -> DataFrame:
+    """What enters or leaves each user's stored feed after a day's reports and new posts."""
+    folder = run_dir(spark, "feeds")
+    prefs = load(spark, tables, "user_preferences")
+    feeds.store_feeds(prefs, feeds.stored_posts(load(spark, tables, "listings")), folder)
+    return feeds.update_feeds(prefs, feeds.posts(_refreshed_listings(spark, tables, "feed_changes")), folder)
 
 
 # ---------------------------------------------------------------- embeddings and similarity
@@ -319,6 +330,17 @@ def search_listings_by_question(spark: SparkSession, tables: str) -> DataFrame:
     return semantic.search_listings_by_question(load(spark, tables, "search_questions"), load(spark, tables, "listings"))
 
 
+def indexed_question_search(spark: SparkSession, tables: str) -> DataFrame:
+    """Every stored question answered from a stored index, which is built from the
+    listings table and then brought up to date with reports and new posts."""
+    folder = run_dir(spark, "listing_index")
+    listing_index.build_index(load(spark, tables, "listings"), folder)
+    now = _refreshed_listings(spark, tables, "indexed_question_search")
+    listing_index.update_index(now, folder)
+    hits = listing_index.search_index(load(spark, tables, "search_questions"), folder)
+    return hits.join(now.select("room_id", "source", "ref"), "room_id").select("query_id", "rank", "score", "source", "ref")
+
+
 # ---------------------------------------------------------------- reports, preferences, accounts
 
 def _accepted(spark: SparkSession, tables: str) -> DataFrame:
