@@ -19,7 +19,7 @@ from roomscope.operators import (
     alerts, analytics, canonical, chat, listing_index, market, merge, pages, places, replies, search, semantic, users,
 )
 from roomscope.plans import alerts as alerts_plan
-from roomscope.plans import current, feeds
+from roomscope.plans import current, feeds, trends
 from roomscope.plans import ingest
 from roomscope.plans import places as places_plan
 from roomscope.plans import reports as reports_plan
@@ -569,6 +569,13 @@ def price_changes(spark: SparkSession, tables: str) -> DataFrame:
                                 load(spark, tables, "listings"))
 
 
+def market_trends(spark: SparkSession, tables: str) -> DataFrame:
+    """Four-week supply and rent trends per city, from stored daily summaries."""
+    folder = run_dir(spark, "market_days")
+    trends.store_days(load(spark, tables, "listings"), load(spark, tables, "city_states"), folder)
+    return trends.market_trends(spark, folder)
+
+
 def consolidate_listings(spark: SparkSession, tables: str) -> DataFrame:
     """Which listings are merged into which; the kept ones are written as a new
     table with their summed report counts."""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from roomscope.functions.cleaning import strip_ws
 from roomscope.operators.common import first_per_key
-from roomscope.operators.market import standard_locations
+from roomscope.operators.market import named_places
 
 MAX_EDITS = 2
 
@@ -40,11 +40,6 @@ def deletion_neighbourhood(text: Column, edits: int = MAX_EDITS) -> Column:
     return F.array_distinct(found)
 
 
-def _with_place(texts: DataFrame, cities: DataFrame) -> DataFrame:
-    """Distinct texts (``location``) with the form's ``place`` that they name."""
-    return standard_locations(texts.select(F.col("location").alias("room_id"), "location"), cities).select("location", "place")
-
-
 def geocode_any_spelling(locations: DataFrame, geocodes: DataFrame, cities: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     """Each distinct non-null ``location`` with the geocoded text that it ``matched``.
 
@@ -60,10 +55,10 @@ def geocode_any_spelling(locations: DataFrame, geocodes: DataFrame, cities: Data
     exact = texts.join(known.select("location"), "location", "left_semi").select(
         "location", F.lit("exact").alias("how"), F.col("location").alias("matched"), F.lit(0).alias("edits"))
 
-    rest = _with_place(texts.join(known.select("location"), "location", "left_anti"), cities)
+    rest = named_places(texts.join(known.select("location"), "location", "left_anti"), cities)
     # Spellings that fold to one text and name one place are searched together.
     asked = rest.select(folded_location(F.col("location")).alias("folded"), "place").distinct()
-    offered = _with_place(known, cities).select(
+    offered = named_places(known, cities).select(
         F.col("location").alias("matched"), F.col("place").alias("its_place"), folded_location(F.col("location")).alias("its_folded"))
     # Much longer texts are near none, and would have millions of neighbours.
     longest = offered.agg(F.max(F.length("its_folded"))).first()[0] or 0

@@ -36,6 +36,12 @@ def standard_locations(listings: DataFrame, cities: DataFrame) -> DataFrame:
         F.concat("at.city", F.lit(", "), "at.state").alias("place"))
 
 
+def named_places(rows: DataFrame, cities: DataFrame) -> DataFrame:
+    """Each different ``location`` with the ``place`` that it names, if any."""
+    texts = rows.select("location").distinct()
+    return standard_locations(texts.select(F.col("location").alias("room_id"), "location"), cities).select("location", "place")
+
+
 def city_supply_demand(cities: DataFrame, listings: DataFrame, prefs: DataFrame) -> DataFrame:
     """Visible rooms and saved searches in every city of the preference form,
     with the medians of prices and of the highest prices searched for."""

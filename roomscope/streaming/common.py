@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 
@@ -54,6 +56,25 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
+def of_unseen_keys(keys: list[str]) -> Callable[[DataFrame], DataFrame]:
+    """Keeps, of a stream, the rows whose ``keys`` no earlier batch held: all of
+    the first batch that does.
+
+    The keys seen so far are the stream's state.  It is kept by key, so a batch
+    only touches the state of its own keys, and a restart finds it again.
+    """
+    def first_time(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if not state.exists:
+            state.update((True,))
+            yield from frames
+
+    def select(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).applyInPandasWithState(
+            first_time, rows.schema, "seen boolean", "append", GroupStateTimeout.NoTimeout)
+
+    return select
+
+
 def prepare_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
     """The rows that ``build`` gives, written below ``path`` by the first run
     that finishes; later runs read them.
@@ -72,17 +93,18 @@ def prepare_once(spark: SparkSession, path: str, build: Callable[[], DataFrame])
 
 def run_available(spark: SparkSession, landing: str, schema: StructType, checkpoint: str,
                   handle: Callable[[DataFrame, int], None], files_per_batch: int = 16,
-                  name: str | None = None) -> None:
+                  name: str | None = None, select: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
     """Process every file now in ``landing`` and stop.
 
     ``files_per_batch`` bounds how many new files one micro-batch takes.
+    ``select`` is applied to the stream itself and may keep state.
     """
     stream = (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(landing)
     )
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint) \
+    writer = select(stream).writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint) \
         .trigger(availableNow=True)
     if name:
         writer = writer.queryName(name)

@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from roomscope import constants as C
 from roomscope.operators import canonical, chat, merge, pages, replies, semantic, users
 from roomscope.operators.common import deal_out
+from roomscope.session import reliable_checkpoint
 from roomscope.sources import schemas
-from roomscope.streaming.common import other_batches, prepare_once, read_batches, run_available, write_batch
+from roomscope.streaming.common import (
+    of_unseen_keys, other_batches, prepare_once, read_batches, read_table_or_none, run_available, write_batch,
+)
 
 
 def stream_chat_messages(spark: SparkSession, landing: str, checkpoint: str, messages_path: str,
@@ -41,47 +44,57 @@ def stream_ingest_listings(spark: SparkSession, replies_landing: str, web_pages:
                            flush_unreplied: bool = False) -> DataFrame:
     """Ingest web posts as their model replies arrive.
 
-    The web posts are prepared once and written below ``table``.  Each batch
-    takes the posts that received a reply in it and are not yet listed
-    (base listings plus all other batches), maps them with the latest reply of
-    the batch, gives them ids above the current maximum and appends them.
+    The web posts that ``listings`` lacks are prepared once, by the first run,
+    and written below ``table``.  A post is appended in the first batch that holds
+    a reply for it, mapped with the latest one of that batch, and gets an id above
+    all earlier ones.  The stream's state knows which posts had a reply before, and
+    the batch before notes the highest id, so a batch reads nothing that earlier
+    ones appended.
+
     A post appended once is never appended or changed again, also not by a
     later run over the same folders.  Call once with ``flush_unreplied`` when
     no more replies will come: posts that never got one are then appended with
     null model fields, as the batch ingest does.
     """
-    posts = prepare_once(spark, f"{table}_posts",
-                         lambda: canonical.web_posts(pages.web_pipeline(web_pages)["priced"]))
-    cols = [f.name for f in schemas.LISTINGS.fields]
-
-    def current(batch_id: int) -> DataFrame:
-        prev = other_batches(spark, table, batch_id)
-        base = listings.select("room_id", "listing_url")
-        if prev is None:
-            return base
-        return base.unionByName(prev.select("room_id", "listing_url"))
-
-    def append(new_posts: DataFrame, chosen: DataFrame, batch_id: int) -> None:
-        known = current(batch_id)
-        fresh = new_posts.join(known.select("listing_url").where(F.col("listing_url").isNotNull()).distinct(),
-                               new_posts["url"] == F.col("listing_url"), "left_anti")
-        rows = canonical.canonical_web_rows(fresh, chosen, as_of)
-        with_ids = merge.assign_room_ids(rows, known)
-        write_batch(with_ids.select("post_ref", *[c for c in cols if c != "listing_vec"]), table, batch_id)
+    posts = prepare_once(spark, f"{table}_posts", lambda: merge.merge_by_url(
+        canonical.web_posts(pages.web_pipeline(web_pages)["priced"]).withColumn("listing_url", F.col("url")), listings))
+    ids = f"{table}_ids"
+
+    def highest_before(batch_id: int) -> DataFrame:
+        """The highest id noted by the batch before, and by flushes, which are few."""
+        last = spark.read.parquet(f"{ids}/{batch_id - 1}") if batch_id > 0 else prepare_once(
+            spark, f"{ids}/start", lambda: listings.agg(F.max("room_id").alias("room_id")))
+        flushed = read_table_or_none(spark, f"{ids}/flushed")
+        return last if flushed is None else last.unionByName(flushed)
+
+    def append(new_posts: DataFrame, chosen: DataFrame, batch_id: int, highest: DataFrame, noted_at: str) -> None:
+        rows = reliable_checkpoint(merge.assign_room_ids(canonical.canonical_web_rows(new_posts, chosen, as_of), highest))
+        highest.unionByName(rows.select("room_id")).agg(F.max("room_id").alias("room_id")).write.mode("append").parquet(noted_at)
+        write_batch(rows.select("post_ref", *schemas.LISTING_FIELDS), table, batch_id)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         web = batch.where(F.col("source").isin("classifieds", "marketplace"))
-        chosen = replies.chosen_replies(replies.parse_model_replies(web))
+        # Stored, as it is read twice below, which must not run the stream's state again.
+        chosen = reliable_checkpoint(replies.chosen_replies(replies.parse_model_replies(web)))
         replied = posts.join(chosen.select("source", "post_ref").distinct(), ["source", "post_ref"], "left_semi")
-        append(replied, chosen, batch_id)
+        flushed = read_table_or_none(spark, f"{table}_flushed")
+        if flushed is not None:  # a reply that comes after all
+            replied = replied.join(flushed, "post_ref", "left_anti")
+        append(replied, chosen, batch_id, highest_before(batch_id), f"{ids}/{batch_id}")
 
-    run_available(spark, replies_landing, schemas.MODEL_REPLIES, checkpoint, handle, files_per_batch)
+    run_available(spark, replies_landing, schemas.MODEL_REPLIES, checkpoint, handle, files_per_batch,
+                  select=of_unseen_keys(["source", "post_ref"]))
     if flush_unreplied:
         done = read_batches(spark, table)
-        lowest = 0 if done is None else min(0, done.agg(F.min("batch_id")).first()[0] or 0)
-        empty = spark.createDataFrame([], schemas.MODEL_REPLIES)
-        chosen = replies.chosen_replies(replies.parse_model_replies(empty))
-        append(posts, chosen, lowest - 1)  # the stream itself numbers its batches from 0
+        highest, unreplied, lowest = highest_before(0), posts, 0
+        if done is not None:
+            highest = highest.unionByName(done.select("room_id"))
+            unreplied = posts.join(done.select("post_ref"), "post_ref", "left_anti")
+            lowest = min(0, done.agg(F.min("batch_id")).first()[0] or 0)
+        unreplied = reliable_checkpoint(unreplied)
+        unreplied.select("post_ref").write.mode("append").parquet(f"{table}_flushed")
+        none = replies.chosen_replies(replies.parse_model_replies(spark.createDataFrame([], schemas.MODEL_REPLIES)))
+        append(unreplied, none, lowest - 1, highest, f"{ids}/flushed")  # the stream itself numbers its batches from 0
     appended = read_batches(spark, table)
     if appended is None:
         return listings.select(*schemas.LISTING_FIELDS).limit(0)

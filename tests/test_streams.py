@@ -7,6 +7,7 @@ from roomscope.operators import chat
 from roomscope.session import run_dir
 from roomscope.sources import schemas
 from roomscope.sources.tables import load
+from roomscope.streaming import common
 from roomscope.streaming import jobs as stream_jobs
 
 # Made-up chat exports for the test.
@@ -87,9 +88,10 @@ def test_web_ingest_survives_restarts(spark, tables):
     assert ingest().count() == 0
     replies.where("reply_id % 2 = 0").coalesce(1).write.parquet(landing, mode="append")
     first = {r.listing_url: r for r in ingest().collect()}
-    replies.where("reply_id % 2 = 1").coalesce(1).write.parquet(landing, mode="append")
-    ingest()
+    replies.where("reply_id % 4 = 1").coalesce(1).write.parquet(landing, mode="append")
     ingest(flush_unreplied=True)
+    # By now every post has been appended, so further replies change nothing.
+    replies.where("reply_id % 2 = 1").coalesce(1).write.parquet(landing, mode="append")
     rows = ingest(flush_unreplied=True).collect()
     batch = jobs.ingest_classifieds(spark, tables).union(jobs.ingest_marketplace(spark, tables))
     assert sorted(r.listing_url for r in rows) == sorted(r.listing_url for r in batch.collect())
@@ -108,3 +110,14 @@ def test_redelivered_reports_are_rejected_once(spark):
         reports.coalesce(1).write.parquet(f"{run}/landing", mode="append")
     stream_jobs.stream_room_reports(spark, f"{run}/landing", listings, f"{run}/ckpt", f"{run}/fb", f"{run}/rej", files_per_batch=1)
     assert [r.seq for r in spark.read.parquet(f"{run}/rej").collect()] == [2]
+
+
+def test_rows_of_unseen_keys(spark):
+    """A key passes with all its rows in the first batch that holds it, also after a restart."""
+    run = run_dir(spark, "unseen-test")
+    batches, schema = [], spark.createDataFrame([], "a long, b string").schema
+    for keys in ([1, 1, 2, None], [2, 3, 1, None], [4]):
+        spark.createDataFrame([(k, str(i)) for i, k in enumerate(keys)], schema).coalesce(1).write.parquet(f"{run}/in", mode="append")
+        common.run_available(spark, f"{run}/in", schema, f"{run}/ckpt", lambda df, n: batches.append(sorted((r["a"] or 0, r["b"]) for r in df.collect())),
+                             select=common.of_unseen_keys(["a"]))
+    assert batches == [[(0, "3"), (1, "0"), (1, "1"), (2, "2")], [(3, "1")], [(4, "0")]]
