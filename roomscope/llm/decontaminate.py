@@ -64,18 +64,24 @@ def stretch_overlap(part: list[str], passage: list[str]) -> float:
 
 
 class ItemIndex:
-    """BM25 index of items, scaled so that an item scores 1 against itself."""
+    """BM25 index of items, scaled so that an item scores 1 against itself.
 
-    def __init__(self, items: list[tuple[int | None, str]]) -> None:
+    If these are some of more items, ``frequency`` tells how many of all items
+    hold each of their terms, ``n_items`` their number and ``mean`` their length.
+    """
+
+    def __init__(self, items: list[tuple[int | None, str]], frequency: dict[str, int] | None = None,
+                 n_items: int | None = None, mean: float | None = None) -> None:
         # Items of one length lie together, for short ones have higher bounds.
         self.items = sorted(((i, words_of(text), text) for i, text in items if words_of(text)), key=lambda i: len(i[1]))
         counts = [Counter(words) for _, words, _ in self.items]
-        frequency = Counter(term for c in counts for term in c)
-        mean = sum(len(w) for _, w, _ in self.items) / max(1, len(self.items))
+        frequency = frequency or Counter(term for c in counts for term in c)
+        n_items = n_items or len(counts)
+        mean = mean or sum(len(w) for _, w, _ in self.items) / max(1, len(self.items))
         postings: dict[str, list[tuple[int, float]]] = defaultdict(list)
         for n, c in enumerate(counts):
             length = K1 * (1 - B + B * c.total() / mean)
-            scores = {t: math.log(1 + (len(counts) - frequency[t] + 0.5) / (frequency[t] + 0.5)) * k * (K1 + 1) / (k + length)
+            scores = {t: math.log(1 + (n_items - frequency[t] + 0.5) / (frequency[t] + 0.5)) * k * (K1 + 1) / (k + length)
                       for t, k in c.items()}
             whole = math.fsum(scores.values())
             for term, score in scores.items():
@@ -151,13 +157,24 @@ class ItemIndex:
 
 
 def _item_indexes(items: DataFrame) -> Iterator[ItemIndex]:
-    """Indexes of at most about ``ITEMS_PER_INDEX`` items, one after another."""
-    rows = items.where("text is not null").select("item_id", "text").distinct()
-    blocks = math.ceil(rows.count() / ITEMS_PER_INDEX)
-    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(max(1, blocks)))
+    """Indexes of at most about ``ITEMS_PER_INDEX`` items, one after another.
+    Their terms weigh what they do among all items, however these are divided."""
+
+    @F.pandas_udf("array<string>")
+    def words(texts: pd.Series) -> pd.Series:
+        return texts.map(words_of)
+
+    rows = items.where("text is not null").select("item_id", "text").distinct().withColumn("words", words("text")).where("size(words) > 0")
+    n_items, mean = rows.agg(F.count("*"), F.avg(F.size("words"))).first()
+    blocks = math.ceil(n_items / ITEMS_PER_INDEX)
+    rows = rows.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(max(1, blocks))))
+    terms = rows.select("block", F.explode(F.array_distinct("words")).alias("term"))
+    frequency = terms.groupBy("term").count()
     for n in range(blocks):
-        yield ItemIndex(sorted(((r["item_id"], r["text"]) for r in rows.where(block == n).collect()),
-                               key=lambda r: (r[0] is None, r[0] or 0, r[1])))
+        own = frequency.join(terms.where(F.col("block") == n).select("term"), "term", "left_semi").collect()
+        held = rows.where(F.col("block") == n).select("item_id", "text").collect()
+        yield ItemIndex(sorted(((r["item_id"], r["text"]) for r in held), key=lambda r: (r[0] is None, r[0] or 0, r[1])),
+                        {r["term"]: r["count"] for r in own}, n_items, mean)
 
 
 FOUND = "array<struct<item_id:long,score:double,question_overlap:double,answer_overlap:double>>"

@@ -218,8 +218,10 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
 
 
 def repeated_passage_removal(spark: SparkSession, tables: str) -> DataFrame:
-    """What removing repeated passages takes from every stored document."""
+    """What removing repeated passages takes from every stored document, and the
+    ``text`` that stays, where characters cut in half become replacement marks."""
     cleaned = remove_repeated_passages(spark.read.parquet(f"{tables}/documents.parquet"))
     return cleaned.select(
         "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed"),
-        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))

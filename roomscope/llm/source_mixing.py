@@ -19,6 +19,8 @@ from collections import defaultdict
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roomscope.llm.token_files import token_count
+
 # No source is passed more often than this.
 MAX_REPEATS = 2.0
 # Blocks per source; a budget is met to within one of them.
@@ -56,23 +58,26 @@ def mixing_weights(tokens: dict, max_repeats: float = MAX_REPEATS, entropy: floa
     return {s: found.get(s, 0.0) for s in tokens}
 
 
-def _passes(blocks: dict[int, int], budget: float, seed: str) -> list[list[int]]:
-    """Passes over one source: for each its blocks' positions, -1 where left out."""
-    passes = []
-    held = sorted(blocks)
+def _passes(blocks: dict[int, int], budget: float, seed: str) -> list[tuple[int, int, float, float]]:
+    """The use of one source's blocks, in passes: for each the pass, the block, and
+    where it starts and how far it reaches, in parts of all that is taken."""
+    taken = []
+    held, passed = sorted(blocks), 0
     while budget > 0.5 and held:
         order = held[:]
-        random.Random(f"{seed}/{len(passes)}").shuffle(order)
-        place = [-1] * BLOCKS
-        for position, block in enumerate(order):
+        random.Random(f"{seed}/{passed}").shuffle(order)
+        for block in order:
             if budget <= blocks[block] / 2:  # the nearer end to the budget
                 budget = 0
                 break
-            place[block] = position
+            taken.append((passed, block))
             budget -= blocks[block]
-        if max(place) >= 0:
-            passes.append(place)
-    return passes
+        passed += 1
+    total, before, uses = sum(blocks[block] for _, block in taken), 0, []
+    for number, block in taken:
+        uses.append((number, block, before / total, blocks[block] / total))
+        before += blocks[block]
+    return uses
 
 
 def token_estimate(text: Column) -> Column:
@@ -81,44 +86,46 @@ def token_estimate(text: Column) -> Column:
 
 
 def mix_sources(docs: DataFrame, max_repeats: float = MAX_REPEATS, entropy: float | None = None,
-                budget: int | None = None, seed: int = 0) -> DataFrame:
+                budget: int | None = None, seed: int = 0, tokens: Column | None = None) -> DataFrame:
     """``docs`` as often as the mixture takes each row, with three more columns:
     ``mix_weight`` of its source, ``mix_pass`` from 0, and ``mix_position``,
     by which sorting gives the order of training.
 
+    ``tokens`` is a row's number of tokens, by default estimated from its bytes.
     ``budget`` is the mixture's number of tokens.  By default it is the
     smallest that passes every source at least once, so no row is left out.
-    A null source is a source of its own.  Columns of ``docs`` with the names of
+    A null source is a source of its own, and null or empty texts have one token.
+    Repeated rows are rows of their own.  Columns of ``docs`` with the names of
     the new ones are replaced.  Only totals per source and block come to the
     driver.
     """
     docs = docs.drop("mix_weight", "mix_pass", "mix_position")
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(BLOCKS)).cast("int")
+    text_hash = F.xxhash64("doc_id", "text")
+    block = F.pmod(text_hash, F.lit(BLOCKS)).cast("int")
+    count = token_estimate(F.col("text")) if tokens is None else F.greatest(tokens, F.lit(1))
     sizes: dict = defaultdict(dict)
-    for row in (docs.groupBy("source", block.alias("block")).agg(F.sum(token_estimate(F.col("text"))).alias("n"))
+    for row in (docs.select("source", block.alias("block"), count.alias("n")).groupBy("source", "block").agg(F.sum("n").alias("n"))
                 .orderBy("source", "block").collect()):
         sizes[row["source"]][row["block"]] = row["n"]
-    tokens = {source: sum(blocks.values()) for source, blocks in sizes.items()}
-    weights = mixing_weights(tokens, max_repeats, entropy)
-    whole = budget if budget is not None else max((tokens[s] / w for s, w in weights.items() if w), default=0)
-    plan = []
-    for source, blocks in sizes.items():
-        passes = _passes(blocks, whole * weights[source], f"{seed}/{source}")
-        plan += [(source, weights[source], n, len(passes), places) for n, places in enumerate(passes)]
-    columns = "_source string, mix_weight double, mix_pass int, _passes int, _places array<int>"
+    totals = {source: sum(blocks.values()) for source, blocks in sizes.items()}
+    weights = mixing_weights(totals, max_repeats, entropy)
+    whole = budget if budget is not None else max((totals[s] / w for s, w in weights.items() if w), default=0)
+    uses = [(source, [(weights[source], *use) for use in _passes(blocks, whole * weights[source], f"{seed}/{source}")])
+            for source, blocks in sizes.items()]
     # Joined by source and block, so that a large source is many keys.
-    places = docs.sparkSession.createDataFrame(plan, columns).select(
-        "*", F.posexplode("_places").alias("_block", "_place")).drop("_places").where("_place >= 0")
-    placed = docs.join(places, F.col("source").eqNullSafe(F.col("_source")) & (block == F.col("_block")))
-    place = F.col("_place")
-    within = F.pmod(F.xxhash64("doc_id", "text", "mix_pass", F.lit(seed)), F.lit(1 << 40)) / (1 << 40)
+    places = docs.sparkSession.createDataFrame(
+        uses, "its_source string, uses array<struct<mix_weight:double,mix_pass:int,its_block:int,start:double,reach:double>>"
+    ).select("its_source", F.inline("uses"))
+    # The row's own columns stay packed, so that none clashes with these.
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), "source", block.alias("block"), text_hash.alias("hash"))
+    placed = rows.join(places, F.col("source").eqNullSafe(F.col("its_source")) & (F.col("block") == F.col("its_block")))
+    within = F.pmod(F.xxhash64("hash", "mix_pass", F.lit(seed)), F.lit(1 << 40)) / (1 << 40)
     return placed.select(
-        *[docs[c] for c in docs.columns], "mix_weight", "mix_pass",
-        ((F.col("mix_pass") + (place + within) / BLOCKS) / F.col("_passes")).alias("mix_position"))
+        "row.*", "mix_weight", "mix_pass", (F.col("start") + F.col("reach") * within).alias("mix_position"))
 
 
 def mixed_sources(spark: SparkSession, tables: str) -> DataFrame:
     """The stored documents' training order: every use of a document, with its
     source's weight, the pass and the position."""
     docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "source", "text")
-    return mix_sources(docs).select("doc_id", "source", "mix_weight", "mix_pass", "mix_position")
+    return mix_sources(docs, tokens=token_count(F.col("text"))).select("doc_id", "source", "mix_weight", "mix_pass", "mix_position")

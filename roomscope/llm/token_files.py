@@ -23,7 +23,7 @@ import numpy as np
 import pandas as pd
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -176,12 +176,34 @@ class WordEncoder:
                 self.known.popitem()
 
 
+    def count(self, texts: list[bytes | None]) -> list[int]:
+        """The number of ids of each UTF-8 text."""
+        return [len(ids) for ids in self.encode(texts)]
+
+
 @cache
 def word_encoder(tokenizer: str) -> WordEncoder:
     """The encoder that all tasks of one Python worker share."""
     return WordEncoder(tokenizer)
 
 
+def _tokenizer_path() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+
+
+def token_count(text: Column, tokenizer_path: str | None = None) -> Column:
+    """Each text's number of token ids, without an end id; none for a null text."""
+    with open(tokenizer_path or _tokenizer_path(), encoding="utf-8") as f:
+        tokenizer = SparkSession.active().sparkContext.broadcast(f.read())
+
+    @F.pandas_udf("long")
+    def count(texts: pd.Series) -> pd.Series:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        return pd.Series(word_encoder(tokenizer.value).count(texts.tolist()), dtype="int64")
+
+    return count(text.cast("binary"))
+
+
 def _store(folder: str) -> tuple[fs.FileSystem, str]:
     """The file system of a folder and the path in it; a plain path is local."""
     local = re.fullmatch(r"(?:file:/*)?(/?[^:]*)", folder)
@@ -190,10 +212,11 @@ def _store(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(folder)
 
 
-def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int = END_ID) -> DataFrame:
+def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int = END_ID,
+                      order: list[Column] | None = None) -> DataFrame:
     """Write the ids of all texts to ``folder``, in ascending order of
-    ``doc_id``, each document closed by ``end_id``.  Returns a row per file:
-    ``partition``, ``number``, ``n_ids`` and ``start``, the ids before it.
+    ``doc_id`` or of other columns, each document closed by ``end_id``.  Returns a
+    row per file: ``partition``, ``number``, ``n_ids`` and ``start``, the ids before it.
 
     Null texts count as empty.  Rows without an id come first, and rows with
     one id follow each other by text.  A file appears under its name only when
@@ -232,9 +255,11 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
         if documents:
             yield close()
 
-    rows = docs.select(F.coalesce("doc_id", F.lit(0)).cast("long").alias("doc_id"), F.col("doc_id").isNull().alias("missing"),
-                       F.col("text").cast("binary").alias("text"))
-    ordered = rows.repartitionByRange(F.col("missing").desc(), "doc_id").sortWithinPartitions(F.col("missing").desc(), "doc_id", "text")
+    missing = F.col("doc_id").isNull()
+    rows = docs.select(F.coalesce("doc_id", F.lit(0)).cast("long").alias("doc_id"), missing.alias("missing"),
+                       F.col("text").cast("binary").alias("text"),
+                       F.struct(*(order or [~missing, F.col("doc_id")])).alias("place"))
+    ordered = rows.repartitionByRange("place").sortWithinPartitions("place", "text").drop("place")
     files = reliable_checkpoint(ordered.mapInPandas(write, "partition long, number long, n_ids long"))
     # One row a file of millions of ids, so one task can add them up.
     before = Window.orderBy("partition", "number").rowsBetween(Window.unboundedPreceding, -1)
@@ -265,11 +290,11 @@ def read_token_files(spark: SparkSession, folder: str, files: DataFrame) -> Data
         "doc_id", (F.col("start") + F.col("offset")).alias("start"), "n_tokens", "ids_crc32")
 
 
-def tokenise(docs: DataFrame) -> DataFrame:
+def tokenise(docs: DataFrame, order: list[Column] | None = None) -> DataFrame:
     """Write ``docs`` as token files below the shared folder and read them back."""
     spark = docs.sparkSession
     folder = run_dir(spark, "tokens")
-    files = write_token_files(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), folder)
+    files = write_token_files(docs, _tokenizer_path(), folder, order=order)
     return read_token_files(spark, folder, files)
 
 

@@ -324,3 +324,15 @@ def test_items_with_a_changed_word_are_found():
     assert [index.items[n][0] for n in index.matches(edited)] == [1]
     assert not index.matches(f"{filler}{question}? Nobody knows. {filler}")
     assert not index.matches(f"{filler}How many legs has a spider? Six. {filler}")
+
+
+def test_items_in_many_indexes_are_found_as_in_one(spark, tables, monkeypatch):
+    docs, items = (spark.read.parquet(f"{tables}/{t}.parquet") for t in ("documents", "benchmark"))
+
+    def found():
+        rows = decontaminate.contaminated_documents(docs, items.limit(60)).collect()
+        return {(r["doc_id"], r["item_id"]): (round(r["score"], 9), r["question_overlap"], r["answer_overlap"]) for r in rows}
+
+    whole = found()
+    monkeypatch.setattr(decontaminate, "ITEMS_PER_INDEX", 20)
+    assert whole and found() == whole

@@ -14,7 +14,8 @@ ROWS = [
     (None, "no id", "a"), (None, None, None), (4, LONG, "b"), (5, "\x00 é\U0001f600", "a"), (5, "other text, same id", "a"),
 ]
 # Names that the operators use themselves.
-EXTRA = ["row", "score", "fingerprint", "component_id", "key", "at", "kept", "mix_pass", "spans", "_part", "anchor", "block"]
+EXTRA = ["row", "score", "fingerprint", "component_id", "key", "at", "kept", "mix_pass", "spans", "_part", "anchor", "block",
+         "_source", "_block", "_place", "_passes", "its_source", "its_block", "place", "passes", "hash", "missing"]
 
 
 def documents(spark, rows):
