@@ -161,7 +161,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _repeated_spans(texts: DataFrame) -> DataFrame:
     """Spans (``row``, ``start``, ``end``) that repeated passages cover."""
-    found = reliable_checkpoint(texts.mapInPandas(
+    found = reliable_checkpoint(texts.select("row", "text").mapInPandas(
         _find_stretches, "row long, at long, n int, to_anchor int, anchor long, whole long"))
     same = ["anchor", "whole"]
     distinct = found.groupBy(*same).agg(
@@ -181,7 +181,8 @@ def _repeated_spans(texts: DataFrame) -> DataFrame:
     members = distinct.where("variants > 1 and fewest = 1").select(
         "anchor", F.explode(pairs).alias("pair"), "row", "at", "to_anchor", length.alias("length"))
     data = F.substring(F.col("text").cast("binary"), F.col("at").cast("int") + 1, F.col("length"))
-    sliced = texts.join(members, "row").select("anchor", "pair", "row", "at", "to_anchor", data.alias("data"))
+    # The id comes along so that this join and the last one shuffle the same rows, which Spark does once.
+    sliced = texts.join(members, "row").select("anchor", "pair", "row", "at", "to_anchor", data.alias("data"), "doc_id")
     compared = (sliced.repartition("anchor", "pair").sortWithinPartitions("anchor", "pair")
                 .mapInArrow(_compare, "row long, at long, start long, end long"))
     return copied.union(compared.select("row", "start", "end"))
@@ -197,7 +198,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     Rows that repeat another one count as its copies.
     """
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("row", F.xxhash64("doc_id", "text"))
-    spans = _repeated_spans(rows.select("row", "text")).groupBy("row").agg(
+    spans = _repeated_spans(rows).groupBy("row").agg(
         F.collect_set(F.struct("start", "end")).alias("found"))
 
     @F.pandas_udf("n_bytes long, spans array<struct<start:long,end:long>>, kept binary")
