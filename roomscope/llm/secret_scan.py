@@ -48,6 +48,9 @@ BASE_KINDS = ("assign", "access", "hex")
 # Alternatives kept while literal runs are multiplied out; beyond it a run is
 # cut, which only makes the query weaker.
 MAX_ALTERNATIVES = 32
+# Matches whose positions are added up together.  Growing an array copies it, so
+# one array for all matches would take time with the square of their number.
+MATCH_BLOCK = 256
 
 _parser = re._parser
 
@@ -140,8 +143,8 @@ def _spans(text: Column, rule: SecretRule, order: int) -> Column:
         F.regexp_extract_all(text, pattern, F.lit(0)).alias("match"),
         F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("value"),
     )
-    span = "struct<start:int,kind:int,end:int>"
-    start = F.struct(F.lit(0).alias("at"), F.expr(f"cast(array() as array<{span}>)").alias("spans"))
+    none = F.expr("cast(array() as array<struct<start:int,kind:int,end:int>>)")
+    start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
 
     def step(acc, x):
         begin = acc["at"] + F.length(x["before"])
@@ -150,8 +153,22 @@ def _spans(text: Column, rule: SecretRule, order: int) -> Column:
         keep = F.length(x["value"]) >= rule.min_length
         return F.struct(end.alias("at"), F.when(keep, F.concat(acc["spans"], one)).otherwise(acc["spans"]).alias("spans"))
 
-    spans = F.aggregate(found, start, step, lambda acc: acc["spans"])
-    return F.when(F.regexp_like(text, pattern), spans).otherwise(F.expr(f"cast(array() as array<{span}>)"))
+    def blocks(matches: Column) -> Column:
+        """Each block's length in the text and its spans, counted from its start."""
+        firsts = F.sequence(F.lit(1), F.size(matches), F.lit(MATCH_BLOCK))
+        return F.transform(firsts, lambda i: F.aggregate(F.slice(matches, i, F.lit(MATCH_BLOCK)), start, step))
+
+    def moved(parts: Column) -> Column:
+        """All spans, counted from the start of the text."""
+        starts = F.aggregate(parts, F.array(F.lit(0)),
+                             lambda acc, part: F.concat(acc, F.array(F.element_at(acc, -1) + part["at"])))
+        return F.flatten(F.transform(F.arrays_zip(parts.alias("part"), starts.alias("at")), lambda x: F.transform(
+            F.coalesce(x["part"]["spans"], none), lambda s: F.struct(
+                (s["start"] + x["at"]).alias("start"), s["kind"].alias("kind"), (s["end"] + x["at"]).alias("end")))))
+
+    # One-element arrays hold a value that is used more than once.
+    parts = F.transform(F.array(found), blocks)
+    return F.when(F.regexp_like(text, pattern), F.transform(parts, moved)[0]).otherwise(none)
 
 
 def find_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = SECRET_RULES) -> DataFrame:

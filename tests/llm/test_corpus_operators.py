@@ -38,6 +38,14 @@ def test_secrets_equal_a_plain_search(spark):
         assert [tuple(s) for s in row["secrets"]] == sorted(want)
 
 
+def test_secrets_of_a_text_with_very_many(spark):
+    """Positions stay right across blocks of matches; the credentials are made up for the test."""
+    text = "é token=abcdefg secret: short " * 50_000
+    row = secret_scan.find_secrets(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    pattern = re.compile(secret_scan.SECRET_RULES[0].pattern, re.ASCII)
+    assert [(s.start, s.end) for s in row.secrets] == [m.span() for m in pattern.finditer(text) if len(m[2]) >= 6]
+
+
 def test_trigram_queries():
     assert secret_scan.trigram_query("[0-9a-f]{24,}") == []
     assert secret_scan.trigram_query("AKIA[A-Z]+") == [[frozenset({"aki", "kia"})]]
