@@ -8,9 +8,11 @@ keep messages that carry a phone-like contact.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomscope import constants as C
@@ -85,6 +87,12 @@ def parse_chat_messages(exports: DataFrame) -> DataFrame:
         ))),
     )
 
+    return _with_header_fields(msgs)
+
+
+def _with_header_fields(messages: DataFrame) -> DataFrame:
+    """Time, speaker and full text of messages given by their ``header`` line and
+    the ``rest``, an array of texts; those with an impossible time are dropped."""
     def g(i: int) -> Column:
         return F.regexp_extract("header", HEADER, i)
 
@@ -102,7 +110,7 @@ def parse_chat_messages(exports: DataFrame) -> DataFrame:
     rest = F.filter(F.transform("rest", lambda x: strip_ws(x)), lambda x: x != "")
     message = F.array_join(F.concat(F.array(strip_ws(g(9))), rest), " ")
     return (
-        msgs.select(
+        messages.select(
             "file", F.col("msg_no").cast("int").alias("msg_no"), F.col("line_no").cast("int").alias("line_no"),
             ts.alias("ts"), strip_ws(g(8)).alias("speaker"), message.alias("message"),
         )
@@ -110,6 +118,73 @@ def parse_chat_messages(exports: DataFrame) -> DataFrame:
     )
 
 
+def _pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Lines in their order to pieces of messages.
+
+    A piece ends before the next header or at the end of its segment.  ``number``
+    counts the segment's headers; a piece before the first one has number 0 and
+    goes on with a message of an earlier segment.
+    """
+    columns = ["file", "segment", "number", "line_no", "n_lines", "header", "rest"]
+    piece: list | None = None
+    texts: list[str] = []
+    for batch in batches:
+        done = []
+        for file, segment, is_header, text in zip(batch["file"], batch["segment"], batch["is_header"], batch["text"]):
+            new_segment = piece is None or piece[0] != file or piece[1] != segment
+            if new_segment or is_header:
+                if piece is not None:
+                    done.append([*piece, " ".join(texts)])
+                number, line_no = (0, 1) if new_segment else (piece[2], piece[3] + piece[4])
+                piece = [file, segment, number + is_header, line_no, 1, text if is_header else None]
+                texts = [] if is_header or not text else [text]
+            else:
+                piece[4] += 1
+                if text:
+                    texts.append(text)
+        yield pd.DataFrame(done, columns=columns)
+    if piece is not None:
+        yield pd.DataFrame([[*piece, " ".join(texts)]], columns=columns)
+
+
+def parse_chat_lines(lines: DataFrame) -> DataFrame:
+    """The messages of :func:`parse_chat_messages`, from exports of any size.
+
+    ``lines`` is a scan with ``file``, ``segment`` and ``line``: a segment is
+    the share of a file that one task reads, in order, and segments are sorted
+    by their number.  Each task assembles the messages of its segments.  A row
+    per segment then tells how many lines and headers lie before it and which
+    text the next segments add to its last message.  The lines themselves are
+    never shuffled, but they are read twice.
+    """
+    is_header = F.col("line").rlike(HEADER)
+    pieces = lines.select(
+        "file", "segment", is_header.alias("is_header"),
+        F.when(is_header, F.col("line")).otherwise(strip_ws(F.col("line"))).alias("text"),
+    ).mapInPandas(_pieces, "file string, segment long, number long, line_no long, n_lines long, header string, rest string")
+
+    earlier = Window.partitionBy("file").orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
+    segments = pieces.groupBy("file", "segment").agg(
+        F.sum("n_lines").alias("n_lines"), F.max("number").alias("n_headers"),
+        F.max(F.when(F.col("number") == 0, F.col("rest"))).alias("lead"),
+    ).select(
+        "file", "segment", "n_headers", "lead",
+        F.coalesce(F.sum("n_lines").over(earlier), F.lit(0)).alias("lines_before"),
+        F.coalesce(F.sum("n_headers").over(earlier), F.lit(0)).alias("headers_before"),
+        (F.coalesce(F.sum("n_headers").over(earlier), F.lit(0)) + F.col("n_headers")).alias("last_no"),
+    )
+    # What stands before a segment's first header belongs to the message open there.
+    added = segments.where(F.col("lead") != "").groupBy("file", F.col("headers_before").alias("last_no")).agg(
+        F.array_sort(F.collect_list(F.struct("segment", "lead")))["lead"].alias("added"))
+    borders = segments.where(F.col("n_headers") > 0).join(added, ["file", "last_no"], "left").drop("lead", "last_no")
+    is_last = F.col("number") == F.col("n_headers")
+    nothing = F.array().cast("array<string>")
+    return _with_header_fields(pieces.where(F.col("number") > 0).join(borders, ["file", "segment"]).select(
+        "file", (F.col("headers_before") + F.col("number")).alias("msg_no"),
+        (F.col("lines_before") + F.col("line_no")).alias("line_no"), "header",
+        F.concat(F.array("rest"), F.when(is_last, F.coalesce("added", nothing)).otherwise(nothing)).alias("rest")))
+
+
 def recent_chat_messages(messages: DataFrame, as_of: datetime = C.AS_OF,
                          days: int = C.CHAT_LOOKBACK_DAYS) -> DataFrame:
     """Per file, the messages after the last one older than ``as_of - days``.
@@ -158,11 +233,16 @@ def chat_messages_pipeline(exports: DataFrame, as_of: datetime = C.AS_OF, keep=N
     named in ``kept``; by default to the messages that pass the blocked-term
     filter, which later stages and the batch statistics all read.
     """
+    return message_stages(split_chat_lines(exports), parse_chat_messages(exports), as_of, keep, kept)
+
+
+def message_stages(lines: DataFrame, parsed: DataFrame, as_of: datetime = C.AS_OF, keep=None,
+                   kept: tuple[str, ...] = ("allowed",)) -> dict[str, DataFrame]:
+    """The stages of :func:`chat_messages_pipeline` from parsed messages on."""
     def stage(name: str, df: DataFrame) -> DataFrame:
         return keep(df) if keep and name in kept else df
 
-    lines = split_chat_lines(exports)
-    parsed = stage("parsed", parse_chat_messages(exports))
+    parsed = stage("parsed", parsed)
     recent = stage("recent", recent_chat_messages(parsed, as_of))
     allowed = stage("allowed", drop_blocked_messages(recent))
     latest = stage("latest", latest_copy_per_message(allowed))

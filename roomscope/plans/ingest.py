@@ -24,7 +24,7 @@ from roomscope.functions.cleaning import utc_date
 from roomscope.operators import canonical, chat, merge, pages, replies
 from roomscope.session import reliable_checkpoint
 from roomscope.sources import schemas
-from roomscope.sources.chat_files import chat_file_names, read_chat_exports
+from roomscope.sources.chat_files import chat_file_names, read_chat_lines
 from roomscope.sources.handoff import write_cards_csv
 
 BATCH_COLUMNS = ["post_ref", "room_id"] + [c for c in schemas.LISTING_FIELDS if c != "room_id"]
@@ -150,10 +150,13 @@ def ingest_chat_files(spark: SparkSession, folder: str, stored_replies: DataFram
 
     Appends new posts like :func:`ingest_chat` and returns, for every file, how
     many rows each step kept, so that a file in a new format, whose messages
-    aren't recognised, shows up.  An empty file has a row of zeros.
+    aren't recognised, shows up.  An empty or blank file has a row of zeros.
+    Several tasks share a large file.
     """
-    exports = read_chat_exports(spark, folder)
-    stages = chat.chat_messages_pipeline(exports, as_of, keep=_materialize, kept=("parsed", "allowed", "posts"))
+    lines = read_chat_lines(spark, folder)
+    written_on = lines.where(F.col("line").rlike(r"(?U)\S")).select("file").distinct()
+    stages = chat.message_stages(lines.join(written_on, "file", "left_semi"), chat.parse_chat_lines(lines), as_of,
+                                 keep=_materialize, kept=("parsed", "allowed", "posts"))
     used = _materialize(replies.chosen_replies(
         replies.parse_model_replies(stored_replies.where(F.col("source") == "chat"))))
     appended = _chat_step(spark, stages, used, listings, paths)
