@@ -19,7 +19,7 @@ from roomscope.operators import (
     alerts, analytics, canonical, chat, listing_index, market, merge, pages, places, replies, search, semantic, users,
 )
 from roomscope.plans import alerts as alerts_plan
-from roomscope.plans import current, feeds, trends
+from roomscope.plans import answers, current, feeds, trends
 from roomscope.plans import ingest
 from roomscope.plans import places as places_plan
 from roomscope.plans import reports as reports_plan
@@ -180,6 +180,11 @@ def extract_listing_fields(spark: SparkSession, tables: str) -> DataFrame:
     return replies.extract_listing_fields(build_model_requests(spark, tables))
 
 
+def extract_fields_once(spark: SparkSession, tables: str) -> DataFrame:
+    """Model replies for every request, where equal requests are sent once."""
+    return answers.extract_fields_once(build_model_requests(spark, tables), f"{run_dir(spark, 'answers')}/replies")
+
+
 def _canonical_parts(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
     chosen = replies.chosen_replies(replies.parse_model_replies(load(spark, tables, "model_replies")))
     web = canonical.canonical_web_rows(_web_posts(spark, tables), chosen)

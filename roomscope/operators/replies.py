@@ -25,6 +25,16 @@ REPLY_FIELDS = [
 FIELDS_ASKED = {"marketplace": 8, "classifieds": 9, "chat": 11}
 
 
+def _usable(fields: Column) -> Column:
+    usable = fields.isNotNull() & (F.size(fields) > 0) & ~F.array_contains(F.map_keys(fields), "error")
+    return F.coalesce(usable, F.lit(False))
+
+
+def is_usable(reply: Column) -> Column:
+    """Whether a reply is a JSON object with a key and without an ``error`` key."""
+    return _usable(json_object(reply))
+
+
 def parse_model_replies(replies: DataFrame) -> DataFrame:
     """One row per reply with ``ok``, ``error`` and the reply's fields as text.
 
@@ -34,14 +44,13 @@ def parse_model_replies(replies: DataFrame) -> DataFrame:
     its value.  Unusable replies get null fields and a non-null ``error``.
     """
     parsed = replies.select("reply_id", "source", "post_ref", "requested_at", json_object(F.col("reply")).alias("_m"))
-    ok = F.col("_m").isNotNull() & (F.size("_m") > 0) & ~F.array_contains(F.map_keys("_m"), "error")
     error = (
         F.when(F.col("_m").isNull(), F.lit("reply is not a JSON object"))
         .when(F.size("_m") == 0, F.lit("empty reply"))
         .otherwise(F.coalesce(value_text(F.col("_m")["error"]), F.lit("error reply")))
     )
     details = F.col("_m")["other_details"]
-    return parsed.withColumn("ok", F.coalesce(ok, F.lit(False))).select(
+    return parsed.withColumn("ok", _usable(F.col("_m"))).select(
         "reply_id", "source", "post_ref", "requested_at", "ok",
         F.when(~F.col("ok"), error).alias("error"),
         *[F.when(F.col("ok"), value_text(F.col("_m")[k])).alias(k) for k in REPLY_FIELDS],
@@ -180,8 +189,8 @@ def extract_listing_fields(requests: DataFrame,
 
 
 def fresh_replies(requests: DataFrame, chosen: DataFrame, as_of: date | datetime,
-                  extractor: Callable[[pd.Series], pd.Series] = keyword_extractor) -> DataFrame:
-    """Ask the model about every post whose ``chosen`` reply is missing or unusable.
+                  ask: Callable[[DataFrame], DataFrame] = extract_listing_fields) -> DataFrame:
+    """``ask`` the model about every post whose ``chosen`` reply is missing or unusable.
 
     The answers have the columns of stored replies, so that a later run can read
     them as such; their ids lie above all numbered ones.  They must be written
@@ -190,7 +199,7 @@ def fresh_replies(requests: DataFrame, chosen: DataFrame, as_of: date | datetime
     usable = chosen.where("ok").select("source", "post_ref")
     asked = requests.join(usable, ["source", "post_ref"], "left_anti")
     number = F.shiftrightunsigned(F.xxhash64("source", "post_ref", "requested_at"), 2) + F.lit(1 << 62)
-    return (extract_listing_fields(asked, extractor)
+    return (ask(asked)
             .withColumn("requested_at", F.lit(as_of).cast("timestamp"))
             .select(number.alias("reply_id"), "source", "post_ref", "requested_at", "reply"))
 

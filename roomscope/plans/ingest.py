@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from roomscope import constants as C
 from roomscope.functions.cleaning import utc_date
 from roomscope.operators import canonical, chat, merge, pages, replies
+from roomscope.plans.answers import extract_fields_once
 from roomscope.session import reliable_checkpoint
 from roomscope.sources import schemas
 from roomscope.sources.chat_files import chat_file_names, read_chat_lines
@@ -56,13 +57,15 @@ class Inputs:
     """Declared-schema scans of the raw inputs of a run.
 
     With an ``extractor``, posts without a usable stored reply are structured
-    by it during the run; without one they keep null model fields.
+    by it during the run; without one they keep null model fields.  ``answers``
+    names a folder that keeps its replies, so that later runs don't ask again.
     """
 
     pages: DataFrame
     exports: DataFrame
     replies: DataFrame
     extractor: Callable[[pd.Series], pd.Series] | None = None
+    answers: str | None = None
 
 
 def _materialize(df: DataFrame) -> DataFrame:
@@ -93,7 +96,13 @@ def _used_replies(spark: SparkSession, inputs: Inputs, requests: DataFrame, path
         replies.parse_model_replies(inputs.replies.where(F.col("source") == step))))
     if inputs.extractor is None:
         return chosen
-    replies.fresh_replies(requests, chosen, as_of, inputs.extractor).write.parquet(paths.replies(step))
+
+    def ask(asked: DataFrame) -> DataFrame:
+        if inputs.answers is None:
+            return replies.extract_listing_fields(asked, inputs.extractor)
+        return extract_fields_once(asked, inputs.answers, inputs.extractor)
+
+    replies.fresh_replies(requests, chosen, as_of, ask).write.parquet(paths.replies(step))
     fresh = spark.read.schema(schemas.MODEL_REPLIES).parquet(paths.replies(step))
     return _materialize(replies.with_fresh_replies(chosen, fresh))
 
