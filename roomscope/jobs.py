@@ -19,7 +19,7 @@ from roomscope.operators import (
     alerts, analytics, canonical, chat, listing_index, market, merge, pages, places, replies, search, semantic, users,
 )
 from roomscope.plans import alerts as alerts_plan
-from roomscope.plans import answers, current, feeds, trends
+from roomscope.plans import answers, current, feeds, trends, user_data
 from roomscope.plans import ingest
 from roomscope.plans import places as places_plan
 from roomscope.plans import reports as reports_plan
@@ -290,6 +290,14 @@ def feed_changes(spark: SparkSession, tables: str) -> DataFrame:
     return feeds.update_feeds(prefs, feeds.posts(_refreshed_listings(spark, tables, "feed_changes")), folder)
 
 
+def user_data_export(spark: SparkSession, tables: str) -> DataFrame:
+    """All that is stored about each user, written so that one user's can be fetched alone."""
+    names = ("signup_requests", "user_preferences", "preference_changes", "room_reports", "search_questions")
+    folder = f"{run_dir(spark, 'user_data')}/documents"
+    user_data.store_documents(user_data.user_documents(*[load(spark, tables, name) for name in names]), folder)
+    return spark.read.parquet(folder).drop("bucket")
+
+
 # ---------------------------------------------------------------- embeddings and similarity
 
 def embedding_text(spark: SparkSession, tables: str) -> DataFrame:
@@ -492,6 +500,11 @@ def places_within_radius(spark: SparkSession, tables: str) -> DataFrame:
     return places.places_within_radius(_hits(spark, tables))
 
 
+def neighbourhood_profiles(spark: SparkSession, tables: str) -> DataFrame:
+    """Places, rooms and rents of every geocoded location."""
+    return places.neighbourhood_profiles(load(spark, tables, "geocodes"), _hits(spark, tables), load(spark, tables, "listings"))
+
+
 def merge_anchors(spark: SparkSession, tables: str) -> DataFrame:
     """Anchor nodes, written as a table."""
     run = run_dir(spark, "merge_anchors")
@@ -574,6 +587,18 @@ def price_changes(spark: SparkSession, tables: str) -> DataFrame:
                                 load(spark, tables, "listings"))
 
 
+def post_histories(spark: SparkSession, tables: str) -> DataFrame:
+    """When and at what prices the crawls saw each web post."""
+    stages = _web(spark, tables)
+    return market.post_histories(stages["classified_cards"], stages["market_cards"], load(spark, tables, "web_pages"),
+                                 load(spark, tables, "listings"))
+
+
+def search_facets(spark: SparkSession, tables: str) -> DataFrame:
+    """Visible rooms per place and detail, to offer as search filters."""
+    return market.search_facets(load(spark, tables, "listings"), load(spark, tables, "city_states"))
+
+
 def market_trends(spark: SparkSession, tables: str) -> DataFrame:
     """Four-week supply and rent trends per city, from stored daily summaries."""
     folder = run_dir(spark, "market_days")

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomscope import constants as C
 from roomscope.functions.cleaning import phone_key, price_strip_symbols, strip_ws
 from roomscope.operators import users
+from roomscope.operators.analytics import explode_details
 from roomscope.operators.pages import card_prices_with_floor, with_page_info
 from roomscope.operators.search import visible_listings
 
@@ -108,18 +109,69 @@ def consolidate_listings(listings: DataFrame) -> DataFrame:
     return merged.select("room_id", "kept_id").join(sums, "kept_id").select("room_id", "kept_id", "copies", "report_count")
 
 
+def card_sightings(classified_cards: DataFrame, market_cards: DataFrame, pages: DataFrame) -> DataFrame:
+    """Each time that a card showed a post above the price floor at a readable
+    price, ``seen_price``."""
+    columns = ["page_id", "pos", "url", "price"]
+    cards = classified_cards.select(*columns, F.lit("classifieds").alias("source")).union(
+        market_cards.select(*columns, F.lit("marketplace").alias("source")))
+    return (card_prices_with_floor(with_page_info(cards, pages)).withColumn("seen_price", price_strip_symbols("price"))
+            .where("seen_price is not null"))
+
+
 def price_changes(classified_cards: DataFrame, market_cards: DataFrame, pages: DataFrame, listings: DataFrame) -> DataFrame:
     """Stored posts whose latest card shows another price.
 
     Ingests never update a known post, so this is where a new price appears.
     Cards at or below the price floor, or without a readable price, don't count.
     """
-    columns = ["page_id", "pos", "url", "price"]
-    cards = with_page_info(classified_cards.select(*columns).union(market_cards.select(*columns)), pages)
-    latest = (card_prices_with_floor(cards).withColumn("seen_price", price_strip_symbols("price"))
-              .where("seen_price is not null").groupBy("url")
-              .agg(F.max(F.struct("fetched_at", "page_id", "pos", "seen_price")).alias("seen")))
+    latest = card_sightings(classified_cards, market_cards, pages).groupBy("url").agg(
+        F.max(F.struct("fetched_at", "page_id", "pos", "seen_price")).alias("seen"))
     return listings.join(latest, F.col("listing_url") == F.col("url")).where(
         ~F.col("price").eqNullSafe(F.col("seen.seen_price"))).select(
         "room_id", "listing_url", "price", "seen.seen_price", (F.col("seen.seen_price") - F.col("price")).alias("change"),
         F.col("seen.fetched_at").alias("seen_at"))
+
+
+def post_histories(classified_cards: DataFrame, market_cards: DataFrame, pages: DataFrame, listings: DataFrame) -> DataFrame:
+    """When each web post was first and last seen, at what prices, how often its
+    price fell, since when its page is gone, and the listings stored for it.
+
+    A page is gone if its latest fetch says so and no card has shown it since.
+    Sightings are summed up by day first, so a post that every crawl finds isn't
+    one long group.
+    """
+    post = ["source", "url"]
+    seen = card_sightings(classified_cards, market_cards, pages).where("url is not null").withColumn(
+        "day", F.to_date("fetched_at")).withColumn("at", F.struct("fetched_at", "page_id", "pos", "seen_price"))
+    earlier = F.lag("seen_price").over(Window.partitionBy(*post, "day").orderBy("at"))
+    days = seen.withColumn("cut", F.col("seen_price") < earlier).groupBy(*post, "day").agg(
+        F.count("*").alias("n"), F.count_if("cut").alias("cuts"), F.min("at").alias("first"), F.max("at").alias("last"))
+    evening = F.lag("last.seen_price").over(Window.partitionBy(*post).orderBy("day"))
+    posts = days.withColumn("overnight", (F.col("first.seen_price") < evening).cast("int")).groupBy(*post).agg(
+        F.sum("n").alias("sightings"), F.min("first").alias("first"), F.max("last").alias("last"),
+        (F.sum("cuts") + F.coalesce(F.sum("overnight"), F.lit(0))).alias("cuts"))
+    fetched = pages.where("kind = 'detail'").groupBy(*post).agg(
+        F.max(F.struct("fetched_at", "page_id", "status")).alias("page"))
+    stored = listings.where("listing_url is not null").groupBy(F.col("listing_url").alias("url")).agg(
+        F.sort_array(F.collect_list("room_id")).alias("room_ids"))
+    gone = F.col("page.status").isin(404, 410) & (F.col("page.fetched_at") >= F.col("last.fetched_at"))
+    return posts.join(fetched, post, "left").join(stored, "url", "left").select(
+        "source", "url", "sightings", F.col("first.fetched_at").alias("first_seen"), F.col("last.fetched_at").alias("last_seen"),
+        F.col("first.seen_price").alias("first_price"), F.col("last.seen_price").alias("last_price"), "cuts",
+        F.when(gone, F.col("page.fetched_at")).alias("gone_at"),
+        F.coalesce("room_ids", F.array().cast("array<bigint>")).alias("room_ids"))
+
+
+def search_facets(listings: DataFrame, cities: DataFrame) -> DataFrame:
+    """How many visible rooms of each place have each value of each detail.
+
+    Labels and values are compared without surrounding white space and in lower
+    case, and a room that repeats a value counts once.  Rooms whose location
+    names no known place share the null place.
+    """
+    shown = visible_listings(listings)
+    details = explode_details(shown).select(
+        "room_id", *[F.lower(strip_ws(c)).alias(c) for c in ("label", "value")]).where("label != '' and value != ''").distinct()
+    return details.join(standard_locations(shown, cities).select("room_id", "place"), "room_id").groupBy(
+        "place", "label", "value").agg(F.count("*").alias("rooms"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from roomscope import constants as C
 from roomscope.functions.geo import haversine_m
 from roomscope.operators.common import first_per_key, ranked
-
+from roomscope.operators.search import visible_listings
 
 
 def type_order(c: Column) -> Column:
@@ -82,22 +82,45 @@ def within_radius(anchors: DataFrame, points: DataFrame, radius_m: float = C.RAD
         .drop("cy", "cx")
 
 
-def places_within_radius(hits: DataFrame, radius_m: float = C.RADIUS_M) -> DataFrame:
-    """Every anchor paired with every known place of the five types in range.
+def known_places(hits: DataFrame) -> DataFrame:
+    """The distinct (place_id, place_type) pairs of the five types, with name,
+    rating and position from the pair's latest hit."""
+    return first_per_key(
+        hits.where(F.col("place_type").isin(*C.PLACE_TYPES)).select("place_id", "place_type", "hit_id", "name", "rating", "lat", "lng"),
+        ["place_id", "place_type"], [-F.col("hit_id")],
+    ).select("place_id", "place_type", "name", "rating", F.col("lat").alias("p_lat"), F.col("lng").alias("p_lng"))
 
-    Places are distinct (place_id, place_type) pairs; name and position come
-    from the pair's latest hit.
-    """
+
+def places_within_radius(hits: DataFrame, radius_m: float = C.RADIUS_M) -> DataFrame:
+    """Every anchor paired with every known place of the five types in range."""
     anchors = hits.select(F.col("anchor_lat").alias("a_lat"), F.col("anchor_lng").alias("a_lng")).distinct()
-    places = first_per_key(
-        hits.where(F.col("place_type").isin(*C.PLACE_TYPES)).select("place_id", "place_type", "hit_id", "name", "lat", "lng"),
-        ["place_id", "place_type"], [-F.col("hit_id")],
-    ).select("place_id", "place_type", "name", F.col("lat").alias("p_lat"), F.col("lng").alias("p_lng"))
-    pairs = within_radius(anchors, places, radius_m)
+    pairs = within_radius(anchors, known_places(hits), radius_m)
     return pairs.select(F.col("a_lat").alias("anchor_lat"), F.col("a_lng").alias("anchor_lng"),
                         "place_id", "place_type", "name", "distance_m")
 
 
+def location_key(location: Column) -> Column:
+    """A location's text without letter case, white space and closing zip code."""
+    return F.regexp_replace(F.regexp_replace(F.lower(location), r"(?U)\s+", ""), r"[0-9-]+\z", "")
+
+
+def neighbourhood_profiles(geocodes: DataFrame, hits: DataFrame, listings: DataFrame, radius_m: float = C.RADIUS_M) -> DataFrame:
+    """What each geocoded location offers: places of the five types in range and
+    their mean rating, visible rooms there and their median price."""
+    spots = first_per_key(geocodes.select("location", "candidate_rank", "lat", "lng"), ["location"],
+                          [F.col("candidate_rank"), F.col("lat"), F.col("lng")])
+    corners = spots.select(F.col("lat").alias("a_lat"), F.col("lng").alias("a_lng")).distinct()
+    counts = {kind: kind + "s" if kind[-1] != "y" else kind for kind in C.PLACE_TYPES}
+    around = within_radius(corners, known_places(hits), radius_m).groupBy("a_lat", "a_lng").agg(
+        *[F.count_if(F.col("place_type") == kind).alias(name) for kind, name in counts.items()], F.avg("rating").alias("avg_rating"))
+    rooms = visible_listings(listings).groupBy(location_key(F.col("location")).alias("key")).agg(
+        F.count("*").alias("rooms"), F.median("price").cast("double").alias("median_price"))
+    return (spots.join(around, (F.col("lat") == F.col("a_lat")) & (F.col("lng") == F.col("a_lng")), "left")
+            .join(rooms, location_key(F.col("location")) == F.col("key"), "left")
+            .select("location", "lat", "lng", *[F.coalesce(name, F.lit(0)).alias(name) for name in counts.values()],
+                    "avg_rating", F.coalesce("rooms", F.lit(0)).alias("rooms"), "median_price"))
+
+
 def merge_anchors(hits: DataFrame, anchors: DataFrame | None = None) -> DataFrame:
     """One node per exact anchor coordinate pair; existing nodes stay once."""
     new = hits.select(F.col("anchor_lat").alias("lat"), F.col("anchor_lng").alias("lng"))
@@ -304,3 +327,29 @@ BUILD_PLACES_GRAPH_SQL = f"""
 WITH e AS ({MERGE_NEARBY_EDGES_SQL}), p AS ({MERGE_PLACES_SQL})
 SELECT e.lat, e.lng, e.name, p.address, p.type, p.rating FROM e JOIN p USING (name)
 """
+
+_KEY = "regexp_replace(regexp_replace(lower(location), '\\s+', '', 'g'), '[0-9-]+$', '')"
+NEIGHBOURHOOD_PROFILES_SQL = f"""
+WITH g AS (
+    SELECT location, lat, lng, {_KEY} AS key FROM geocodes
+    QUALIFY row_number() OVER (PARTITION BY location ORDER BY candidate_rank, lat, lng) = 1
+), p AS (
+    SELECT place_type, rating, lat AS p_lat, lng AS p_lng FROM place_hits
+    WHERE place_type IN ('restaurant', 'cafe', 'park', 'gym', 'supermarket')
+    QUALIFY row_number() OVER (PARTITION BY place_id, place_type ORDER BY hit_id DESC) = 1
+), around AS (
+    SELECT location AS place, place_type, rating FROM g JOIN p ON 2 * 6371008.8 * asin(least(1, sqrt(
+        pow(sin(radians(p_lat - lat) / 2), 2) + cos(radians(lat)) * cos(radians(p_lat)) * pow(sin(radians(p_lng - lng) / 2), 2)))) <= 5000
+), counts AS (
+    SELECT place, count(*) FILTER (place_type = 'restaurant') AS restaurants, count(*) FILTER (place_type = 'cafe') AS cafes,
+           count(*) FILTER (place_type = 'park') AS parks, count(*) FILTER (place_type = 'gym') AS gyms,
+           count(*) FILTER (place_type = 'supermarket') AS supermarkets, avg(rating) AS avg_rating
+    FROM around GROUP BY place
+), r AS (
+    SELECT {_KEY} AS key, count(*) AS rooms, CAST(median(price) AS DOUBLE) AS median_price
+    FROM listings WHERE report_count < 3 GROUP BY ALL
+)
+SELECT location, lat, lng, coalesce(restaurants, 0) AS restaurants, coalesce(cafes, 0) AS cafes, coalesce(parks, 0) AS parks,
+       coalesce(gyms, 0) AS gyms, coalesce(supermarkets, 0) AS supermarkets, avg_rating, coalesce(rooms, 0) AS rooms, median_price
+FROM g LEFT JOIN counts ON place = location LEFT JOIN r USING (key)
+"""
