@@ -120,22 +120,19 @@ def _render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for (conv_id, part, entry, exit_, last), rows in grouped_rows(batches, 5):
         turns = [(_known(row[6]), row[7] or "") for row in rows]
         path = cheapest_path([MOVES[role] for role, _ in turns], entry, [exit_])
-        out, state, cost, n_turns = [], entry, 0, 0
-        for (role, text), after in zip(turns, path):
-            price, merged, inserted = MOVES[role][state, after]
-            cost += price
-            if merged:
-                out.append(f"\n\n{text}")
-            else:
-                for label, content in [*((i, "") for i in inserted), (STATES[after], text)]:
-                    # A turn is closed by what follows it, for that may be merged into it.
-                    out.append(f"{'<|im_end|>' + chr(10) if state or n_turns else ''}<|im_start|>{label}\n{content}")
-                    n_turns += 1
+        out, state = [], entry
+        for i, ((role, text), after) in enumerate(zip(turns, path)):
+            cost, merged, inserted = MOVES[role][state, after]
+            opened = [] if merged else [*((label, "") for label in inserted), (STATES[after], text)]
+            # A turn is closed by what follows it, for that may be merged into it.
+            pieces = [f"\n\n{text}"] if merged else [
+                f"{'<|im_end|>' + chr(10) if state or n else ''}<|im_start|>{label}\n{content}" for n, (label, content) in enumerate(opened)]
+            end = "<|im_end|>\n" if last and i == len(turns) - 1 else ""
+            out.append({"conv_id": conv_id, "part": part, "i": i, "role": STATES[after], "n_opened": len(opened),
+                        "cost": cost, "text": "".join(pieces) + end})
             state = after
-        out.append("<|im_end|>\n" if last else "")
-        yield pa.RecordBatch.from_pylist(
-            [{"conv_id": conv_id, "part": part, "n_turns": n_turns, "cost": cost, "text": "".join(out)}],
-            pa.schema({"conv_id": pa.int64(), "part": pa.int64(), "n_turns": pa.int64(), "cost": pa.int64(), "text": pa.string()}))
+        yield pa.RecordBatch.from_pylist(out, pa.schema({
+            "conv_id": pa.int64(), "part": pa.int64(), "i": pa.int64(), "role": pa.string(), "n_opened": pa.int64(), "cost": pa.int64(), "text": pa.string()}))
 
 
 def _in_parts(turns: DataFrame) -> DataFrame:
@@ -160,9 +157,11 @@ def _in_parts(turns: DataFrame) -> DataFrame:
 
 
 def format_chats(turns: DataFrame) -> DataFrame:
-    """Conversations as text: ``conv_id``, ``part`` (0 but for conversations
-    of thousands of turns, whose parts follow each other), ``n_turns`` that the
-    part opens, the ``cost`` of its repair, and the ``text``.
+    """The repaired conversations, a row for each turn given: ``conv_id``, the
+    turn's ``position`` from 0, its ``role`` after the repair, the number of turns
+    that it opens (``n_opened``: 0 if merged into the one before, more than 1 after
+    inserted ones), the ``cost`` of its repair, and its ``text``.  A conversation's
+    texts joined by position are the text to train on, whatever its length.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``.  Equal rows
     count once.  Turns with one number follow each other by role and text, and
@@ -179,7 +178,8 @@ def format_chats(turns: DataFrame) -> DataFrame:
     keys = ["conv_id", "part", "entry", "exit", "last"]
     return (joined.select(*keys, "place", "role", "text").repartition("conv_id", "part")
             .sortWithinPartitions(*keys, "place")
-            .mapInArrow(_render, "conv_id long, part long, n_turns long, cost long, text string"))
+            .mapInArrow(_render, "conv_id long, part long, i long, role string, n_opened long, cost long, text string")
+            .select("conv_id", (F.col("part") * PART_TURNS + F.col("i")).alias("position"), "role", "n_opened", "cost", "text"))
 
 
 def formatted_chats(spark: SparkSession, tables: str) -> DataFrame:

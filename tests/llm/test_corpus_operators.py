@@ -256,43 +256,69 @@ def test_components_of_a_long_chain(spark):
     assert labels == {i: 100 for i in range(100, 141)} | {7: 7, 9: 7}
 
 
+def conversations(rows):
+    """Rendered conversations by id: their text, cost and number of turns."""
+    chats = {}
+    for r in sorted(rows, key=lambda r: r["position"]):
+        text, cost, n, positions = chats.get(r["conv_id"], ("", 0, 0, []))
+        chats[r["conv_id"]] = text + r["text"], cost + r["cost"], n + r["n_opened"], [*positions, r["position"]]
+    assert all(positions == list(range(len(positions))) for *_, positions in chats.values())
+    return {c: chat[:3] for c, chat in chats.items()}
+
+
+def cheapest_repair(roles):
+    """The least cost over all repairs, by trying every one."""
+    best, ways = 10 ** 9, [(0, 0, "")]
+    follows = {"": ("system", "user"), "system": ("user",), "user": ("assistant",), "assistant": ("user",)}
+    while ways:
+        i, cost, state = ways.pop()
+        if cost >= best:
+            continue
+        if i == len(roles):
+            best = cost if state in ("user", "assistant") else best
+            continue
+
+        def relabel(label):
+            return 0 if roles[i] == label else 2 if roles[i] in follows else 1
+        if state:
+            ways.append((i + 1, cost + 1 + relabel(state), state))
+        for label in follows[state]:
+            ways.append((i + 1, cost + relabel(label), label))
+            ways += [(i + 1, cost + 3 + relabel(after), after) for after in follows[label]]
+    return best
+
+
 def test_role_repairs_cost_least(spark):
     # Made-up conversations, one letter for a role.
     names = {"s": "system", "u": "user", "a": "assistant", "?": "narrator"}
-    chats = ["sua", "uua", "ua", "aua", "us", "u?u", "s", "uaau", "sss"]
+    rng = random.Random(8)
+    chats = ["sua", "uua", "ua", "aua", "us", "u?u", "s", "uaau", "sss", *["".join(rng.choices("sua?", k=rng.randint(1, 7))) for _ in range(60)]]
     turns = [(n, t, names[c], f"{c}{t}") for n, chat in enumerate(chats) for t, c in enumerate(chat)]
     df = spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")
-    out = {r["conv_id"]: r for r in chat_format.format_chats(df).collect()}
-    assert [out[n]["cost"] for n in range(len(chats))] == [0, 1, 0, 2, 2, 1, 2, 1, 3]
-    for row in out.values():
-        roles = re.findall(r"<\|im_start\|>(\w+)\n", row["text"])
-        assert re.fullmatch("(s)?(ua)*u?", "".join(r[0] for r in roles)) and len(roles) == row["n_turns"]
-        assert row["text"].count("<|im_end|>") == len(roles)
-
-
-def test_parts_of_a_conversation_join_to_the_whole(spark, monkeypatch):
-    rng = random.Random(5)
-    turns = [(1, t, rng.choice(["user", "assistant", "system"]), str(t)) for t in range(60)]
-    df = spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")
-    whole = chat_format.format_chats(df).collect()
-    monkeypatch.setattr(chat_format, "PART_TURNS", 7)
-    parts = chat_format.format_chats(df).orderBy("part").collect()
-    assert len(whole) == 1 and len(parts) == 9
-    assert sum(p["cost"] for p in parts) == whole[0]["cost"]
-    text = "".join(p["text"] for p in parts)
-    assert text.count("<|im_start|>") == text.count("<|im_end|>") == sum(p["n_turns"] for p in parts)
+    out = conversations(chat_format.format_chats(df).collect())
+    assert [out[n][1] for n in range(len(chats))] == [cheapest_repair([names[c] for c in chat]) for chat in chats]
+    for text, _, n_turns in out.values():
+        roles = re.findall(r"<\|im_start\|>(\w+)\n", text)
+        assert re.fullmatch("(s)?(ua)*u?", "".join(r[0] for r in roles)) and len(roles) == n_turns
+        assert text.count("<|im_end|>") == len(roles)
 
 
-def test_parts_hold_equal_numbers_of_turns(spark, monkeypatch):
+def test_conversations_of_any_length_have_the_same_form(spark, monkeypatch):
     # Made-up turns without numbers, with one number, and with times for numbers.
+    rng = random.Random(5)
     numbers = {None: lambda t: None, 1: lambda t: 5, 2: lambda t: 1_700_000_000 + 9_000 * t}
-    turns = [(c, number(t), "user", f"{t:02}") for c, number in numbers.items() for t in range(60)]
+    turns = [(c, number(t), rng.choice(["user", "assistant", "system"]), f"{t:02}") for c, number in numbers.items() for t in range(60)]
     df = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string").repartition(5)
+    whole = chat_format.format_chats(df).collect()
     monkeypatch.setattr(chat_format, "PART_TURNS", 7)
-    rows = chat_format.format_chats(df).orderBy("part").collect()
-    for c in numbers:
-        parts = [re.findall(r"\b\d\d\b", r["text"]) for r in rows if r["conv_id"] == c]
-        assert parts == [[f"{t:02}" for t in range(n, min(n + 7, 60))] for n in range(0, 60, 7)]
+    parts = chat_format.format_chats(df).collect()
+    assert len(whole) == len(parts) == len(turns)
+    a, b = conversations(whole), conversations(parts)
+    # Equally cheap repairs may differ between the two.
+    assert {c: chat[1] for c, chat in a.items()} == {c: chat[1] for c, chat in b.items()}
+    for chat in (*a.values(), *b.values()):
+        assert chat[0].count("<|im_start|>") == chat[0].count("<|im_end|>") == chat[2]
+        assert sorted(re.findall(r"\b\d\d\b", chat[0])) == [f"{t:02}" for t in range(60)]
 
 
 def test_item_search_finds_all_above_the_threshold(spark, tables, documents):

@@ -83,7 +83,7 @@ def test_odd_turns(spark):
     rows = [(1, 0, "user", "hi"), (1, 0, "user", "hi"), (1, 1, None, "hello"), (2, None, "system", None),
             (None, 3, "user", "x"), (3, 0, "narrator", "y")]
     turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string").withColumn("part", F.lit("extra"))
-    out = {r["conv_id"]: r for r in chat_format.format_chats(turns).collect()}
-    assert set(out) == {1, 2, 3, None}
-    assert out[1]["text"] == "<|im_start|>user\nhi<|im_end|>\n<|im_start|>assistant\nhello<|im_end|>\n"
+    rows = sorted(chat_format.format_chats(turns).collect(), key=lambda r: r["position"])
+    assert {r["conv_id"] for r in rows} == {1, 2, 3, None}
+    assert "".join(r["text"] for r in rows if r["conv_id"] == 1) == "<|im_start|>user\nhi<|im_end|>\n<|im_start|>assistant\nhello<|im_end|>\n"
     assert chat_format.format_chats(turns.limit(0)).count() == 0
