@@ -19,7 +19,7 @@ from roomscope.operators import (
     alerts, analytics, canonical, chat, listing_index, market, merge, pages, places, replies, search, semantic, users,
 )
 from roomscope.plans import alerts as alerts_plan
-from roomscope.plans import answers, current, feeds, trends, user_data
+from roomscope.plans import answers, catch_up, current, daily, feeds, trends, user_data
 from roomscope.plans import ingest
 from roomscope.plans import places as places_plan
 from roomscope.plans import reports as reports_plan
@@ -282,6 +282,19 @@ def current_listings(spark: SparkSession, tables: str) -> DataFrame:
     return current.with_visibility(_refreshed_listings(spark, tables, "current_listings"))
 
 
+def catch_up_ingest(spark: SparkSession, tables: str) -> DataFrame:
+    """Ingest runs of six days made up in order; returns all appended rows."""
+    days = [C.AS_OF - timedelta(days=n) for n in range(5, -1, -1)]
+    return catch_up.catch_up(spark, _inputs(spark, tables), load(spark, tables, "listings"), run_dir(spark, "catch_up"), days)
+
+
+def daily_run(spark: SparkSession, tables: str) -> DataFrame:
+    """A day of the service: edits, reports and new posts in, alerts and feeds out."""
+    run = run_dir(spark, "daily")
+    names = ("user_preferences", "preference_changes", "city_states", "listings", "room_reports")
+    return daily.daily_run(spark, _inputs(spark, tables), *[load(spark, tables, name) for name in names], run, f"{run}/outbox")
+
+
 def feed_changes(spark: SparkSession, tables: str) -> DataFrame:
     """What enters or leaves each user's stored feed after a day's reports and new posts."""
     folder = run_dir(spark, "feeds")

@@ -223,17 +223,19 @@ def ingest_counts(classified_cards: DataFrame, market_cards: DataFrame) -> DataF
     )
 
 
-def web_pipeline(pages: DataFrame, keep=None) -> dict[str, DataFrame]:
+def web_pipeline(pages: DataFrame, keep=None, details: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
     """Every stage of the web-page chain, keyed by stage name.
 
     ``keep`` (for example ``DataFrame.checkpoint``) is applied to each parsed
     stage, so a run that uses the parse several times parses each page once.
+    ``details`` holds detail pages that were parsed before, by the names of
+    their stages.
     """
     keep = keep or (lambda df: df)
     ccards = keep(parse_classified_cards(pages))
-    cdetails = keep(parse_classified_details(pages))
+    cdetails = details["classified_details"] if details else keep(parse_classified_details(pages))
     mcards = keep(parse_market_cards(pages))
-    mdetails = keep(parse_market_details(pages))
+    mdetails = details["market_details"] if details else keep(parse_market_details(pages))
     first = first_cards_per_city(ccards, pages)
     attached = attach_page_details(first, cdetails, with_page_info(mcards, pages), mdetails)
     priced = card_prices_with_floor(attached)

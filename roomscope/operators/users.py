@@ -119,6 +119,28 @@ def apply_basic_preference_changes(prefs: DataFrame, changes: DataFrame) -> Data
     return joined.select(*cols)
 
 
+def apply_all_preference_changes(prefs: DataFrame, changes: DataFrame) -> DataFrame:
+    """Edits of both forms as if made one by one in their order.
+
+    Of each form the last edit counts, and for the room type, which both hold, the
+    later of the two.  A short-form edit counts only if its user was known by then,
+    from ``prefs`` or from an earlier full form.
+    """
+    full, basic = F.col("shape") == "full", F.col("shape") == "basic"
+    edits = changes.where("user_email is not null").groupBy("user_email").agg(
+        F.min(F.when(full, F.col("seq"))).alias("_joined"),
+        *[F.max_by(F.struct("seq", *fields), F.when(form, F.col("seq"))).alias(name)
+          for name, form, fields in (("_full", full, FULL_FORM_FIELDS), ("_basic", basic, BASIC_FORM_FIELDS))])
+    joined = prefs.withColumn("_known", F.lit(True)).join(edits, "user_email", "full_outer").where("_known or _joined is not null")
+    by_full = F.col("_joined").isNotNull()
+    by_basic = F.coalesce(F.col("_basic.seq") > F.col("_joined"), F.lit(False)) | (F.col("_known") & F.col("_basic.seq").isNotNull())
+    later = by_basic & (~by_full | (F.col("_basic.seq") > F.col("_full.seq")))
+    values = {c: F.when(by_full, F.col(f"_full.{c}")).otherwise(F.col(c)) for c in FULL_FORM_FIELDS}
+    values |= {c: F.when(later if c in FULL_FORM_FIELDS else by_basic, F.col(f"_basic.{c}")).otherwise(values.get(c, F.col(c)))
+               for c in BASIC_FORM_FIELDS}
+    return joined.select(*[values.get(c, F.col(c)).alias(c) for c in PREFERENCE_COLUMNS])
+
+
 def lookup_preferences(emails: DataFrame, prefs: DataFrame, shape: str = "full") -> DataFrame:
     """The saved preference row of each given email that has one.
 

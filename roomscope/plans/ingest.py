@@ -59,6 +59,9 @@ class Inputs:
     With an ``extractor``, posts without a usable stored reply are structured
     by it during the run; without one they keep null model fields.  ``answers``
     names a folder that keeps its replies, so that later runs don't ask again.
+
+    ``details`` and ``messages`` are detail pages and chat messages that were
+    parsed before; they are used instead of those in ``pages`` and ``exports``.
     """
 
     pages: DataFrame
@@ -66,6 +69,8 @@ class Inputs:
     replies: DataFrame
     extractor: Callable[[pd.Series], pd.Series] | None = None
     answers: str | None = None
+    details: dict[str, DataFrame] | None = None
+    messages: DataFrame | None = None
 
 
 def _materialize(df: DataFrame) -> DataFrame:
@@ -109,7 +114,7 @@ def _used_replies(spark: SparkSession, inputs: Inputs, requests: DataFrame, path
 
 def _web_step(spark: SparkSession, inputs: Inputs, listings: DataFrame, source: str,
               paths: IngestPaths, as_of: date) -> DataFrame:
-    stages = pages.web_pipeline(inputs.pages.where(F.col("source") == source), keep=_materialize)
+    stages = pages.web_pipeline(inputs.pages.where(F.col("source") == source), keep=_materialize, details=inputs.details)
     if source == "marketplace":
         write_cards_csv(stages["market_cards"], paths.handoff("market_cards"))
     posts = canonical.web_posts(stages["priced"].where(F.col("source") == source))
@@ -148,7 +153,8 @@ def ingest_chat(spark: SparkSession, inputs: Inputs, listings: DataFrame, paths:
                 as_of: datetime = C.AS_OF) -> DataFrame:
     """New chat posts appended to listings, unless a listing of any source
     already has the same phone key, location and price."""
-    stages = chat.chat_messages_pipeline(inputs.exports, as_of, keep=_materialize)
+    parsed = chat.parse_chat_messages(inputs.exports) if inputs.messages is None else inputs.messages
+    stages = chat.message_stages(chat.split_chat_lines(inputs.exports), parsed, as_of, keep=_materialize)
     used = _used_replies(spark, inputs, replies.chat_requests(stages["posts"]), paths, "chat", as_of)
     return _chat_step(spark, stages, used, listings, paths)
 
