@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomscope import constants as C
@@ -26,6 +26,11 @@ def type_order(c: Column) -> Column:
 
 METRES_PER_DEGREE = math.pi * C.EARTH_RADIUS_M / 180.0
 
+# A cell of the radius join with more points than this is split into quarters,
+# those again, and so on down to squares of 1 / 2 ** CELL_LEVELS of its side.
+CELL_POINTS = 10_000
+CELL_LEVELS = 8
+
 
 def geocode_locations(listings: DataFrame, geocodes: DataFrame) -> DataFrame:
     """Every distinct non-null listing location with its best-ranked candidate.
@@ -49,6 +54,25 @@ def _cells(radius_m: float) -> tuple[float, int]:
     return step, int(math.ceil(360.0 / step))
 
 
+def _quarter(side: str) -> Column:
+    """The square of ``level`` that holds the smallest square ``side`` along one side."""
+    return F.call_function("shiftright", F.col(side), CELL_LEVELS - F.col("level"))
+
+
+def _splits(cells: DataFrame) -> DataFrame:
+    """How dense cells are split: for each smallest square (``iy``, ``ix``) with points
+    the ``level`` of the largest square around it with few enough points, and its
+    ``parts``, more than one if even the smallest square has too many."""
+    counts = cells.groupBy("cy", "cx", "iy", "ix").agg(F.count("*").alias("n"))
+    dense = counts.withColumn("all", F.sum("n").over(Window.partitionBy("cy", "cx"))).where(F.col("all") > CELL_POINTS)
+    levels = dense.select("cy", "cx", "iy", "ix", "n", F.explode(F.sequence(F.lit(1), F.lit(CELL_LEVELS))).alias("level"))
+    held = F.sum("n").over(Window.partitionBy("cy", "cx", "level", _quarter("iy"), _quarter("ix")))
+    few = (F.col("held") <= CELL_POINTS) | (F.col("level") == CELL_LEVELS)
+    return levels.withColumn("held", held).where(few).groupBy("cy", "cx", "iy", "ix").agg(
+        F.min(F.struct("level", F.ceil(F.col("held") / CELL_POINTS).cast("int").alias("parts"))).alias("s")).select(
+        "cy", "cx", "iy", "ix", "s.*")
+
+
 def within_radius(anchors: DataFrame, points: DataFrame, radius_m: float = C.RADIUS_M) -> DataFrame:
     """Pairs of ``anchors(a_lat, a_lng, ...)`` and ``points(p_lat, p_lng, ...)``
     within ``radius_m``, with ``distance_m``.
@@ -56,9 +80,12 @@ def within_radius(anchors: DataFrame, points: DataFrame, radius_m: float = C.RAD
     Cells are ``radius`` degrees of latitude high; an anchor probes the rows
     above and below and, in longitude, as many cells as the circle spans at
     its widest latitude (``1 / cos``), wrapping at the antimeridian.  Near a
-    pole the probe covers every longitude cell.
+    pole the probe covers every longitude cell.  A dense cell is split into
+    squares, of which an anchor probes those that its circle can reach, so a
+    city centre is many keys.
     """
     step, n_lng = _cells(radius_m)
+    squares = 2 ** CELL_LEVELS
 
     def lat_cell(c: Column) -> Column:
         return F.floor(c / F.lit(step)).cast("long")
@@ -66,20 +93,43 @@ def within_radius(anchors: DataFrame, points: DataFrame, radius_m: float = C.RAD
     def lng_cell(c: Column) -> Column:
         return F.pmod(F.floor((c + F.lit(180.0)) / F.lit(step)).cast("long"), F.lit(n_lng))
 
+    def smallest(c: Column) -> Column:
+        return F.floor(F.pmod(c / F.lit(step), F.lit(1.0)) * squares).cast("int")
+
     widest = F.least(F.abs(F.col("a_lat")) + F.lit(step), F.lit(90.0))
     cos_w = F.cos(F.radians(widest))
-    span = F.when(cos_w < F.lit(step / 180.0), F.lit(n_lng)).otherwise(
-        F.least(F.ceil(F.lit(1.0) / cos_w).cast("long") + 1, F.lit(n_lng)))
+    polar = cos_w < F.lit(step / 180.0)
+    span = F.when(polar, F.lit(n_lng)).otherwise(F.least(F.ceil(F.lit(1.0) / cos_w).cast("long") + 1, F.lit(n_lng)))
     probes = anchors.withColumn("_lc", lat_cell(F.col("a_lat"))).withColumn("_gc", lng_cell(F.col("a_lng"))) \
         .withColumn("_span", span) \
         .withColumn("cy", F.explode(F.sequence(F.col("_lc") - 1, F.col("_lc") + 1))) \
         .withColumn("_dx", F.explode(F.sequence(-F.col("_span"), F.col("_span")))) \
         .withColumn("cx", F.pmod(F.col("_gc") + F.col("_dx"), F.lit(n_lng))) \
         .drop("_lc", "_gc", "_span", "_dx").dropDuplicates([*anchors.columns, "cy", "cx"])
-    cells = points.withColumn("cy", lat_cell(F.col("p_lat"))).withColumn("cx", lng_cell(F.col("p_lng")))
+    cells = points.withColumn("cy", lat_cell(F.col("p_lat"))).withColumn("cx", lng_cell(F.col("p_lng"))) \
+        .withColumn("iy", smallest(F.col("p_lat"))).withColumn("ix", smallest(F.col("p_lng") + 180.0))
+    splits = _splits(cells)
+    whole = {"level": 0, "parts": 1}
+    square = ["cy", "cx", "level", "qy", "qx"]
+    filed = cells.join(splits, ["cy", "cx", "iy", "ix"], "left").fillna(whole) \
+        .withColumn("qy", _quarter("iy")).withColumn("qx", _quarter("ix")) \
+        .withColumn("part", F.pmod(F.xxhash64(*points.columns), F.col("parts")).cast("int")).drop("iy", "ix", "parts")
+
+    # A square's middle is at most half its side, and the circle's reach, away;
+    # a smallest square's side is added for rounding.
+    side = F.lit(step) / F.pow(F.lit(2.0), "level")
+    slack = side / 2 + step / squares
+    north = F.abs(F.col("cy") * step + (F.col("qy") + 0.5) * side - F.col("a_lat"))
+    east = F.abs(F.col("cx") * step + (F.col("qx") + 0.5) * side - 180.0 - F.col("a_lng"))
+    reach = F.when(polar, F.lit(360.0)).otherwise(F.lit(step) / cos_w)
+    near = (north <= step + slack) & (F.least(east, F.abs(F.lit(360.0) - east)) <= reach + slack)
+    taken = splits.select("cy", "cx", "level", _quarter("iy").alias("qy"), _quarter("ix").alias("qx"), "parts").distinct()
+    asked = probes.join(taken, ["cy", "cx"], "left").where(F.col("level").isNull() | near) \
+        .fillna(whole | {"qy": 0, "qx": 0}) \
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
     d = haversine_m(F.col("a_lat"), F.col("a_lng"), F.col("p_lat"), F.col("p_lng"))
-    return probes.join(cells, ["cy", "cx"]).withColumn("distance_m", d).where(F.col("distance_m") <= radius_m) \
-        .drop("cy", "cx")
+    return asked.join(filed, [*square, "part"]).withColumn("distance_m", d).where(F.col("distance_m") <= radius_m) \
+        .drop(*square, "part")
 
 
 def known_places(hits: DataFrame) -> DataFrame:
