@@ -101,3 +101,17 @@ def test_question_search_equals_brute_force(spark, tables):
     found = jobs.search_listings_by_question(spark, tables).collect()
     assert {(r.query_id, r["rank"], r.room_id, r.score) for r in found} == want
     assert all(r.description_summary == rows[r.room_id].description_summary for r in found)
+
+
+def test_search_does_not_copy_vectors_per_block(spark):
+    rng = np.random.default_rng(1)
+    vectors = rng.normal(size=(300, 16)).astype("float32")
+    listings = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "room_id long, listing_vec array<float>")
+    found = semantic.similar_listings_exact(listings, 5, block_rows=32)
+    plan = found._jdf.queryExecution().toString()
+    assert "Generate" not in plan and "CoGroup" not in plan
+    unit = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    scores = np.round(unit @ unit.T, 6)
+    np.fill_diagonal(scores, -2)
+    want = {(i, n, int(j), scores[i, j]) for i in range(300) for n, j in enumerate(np.lexsort((np.arange(300), -scores[i]))[:5], 1)}
+    assert {tuple(r) for r in found.collect()} == want
