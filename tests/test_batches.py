@@ -3,7 +3,7 @@
 import pandas as pd
 from pyspark.sql import functions as F
 
-from roomscope.operators import semantic
+from roomscope.operators import pages, semantic
 
 
 def test_embedder_gets_few_texts_at_a_time(spark):
@@ -12,3 +12,13 @@ def test_embedder_gets_few_texts_at_a_time(spark):
 
     texts = spark.range(0, 1500, 1, 1).select(semantic.embed_column(F.col("id").cast("string"), sizes)[0].alias("n"))
     assert texts.count() == 1500 and texts.agg(F.max("n")).first()[0] <= 512
+
+
+def test_parsed_pages_leave_in_pieces():
+    # Made-up pages for the test.
+    stored = pd.DataFrame({"page_id": range(1200), "url": "u", "fetched_at": pd.Timestamp(2024, 1, 1), "status": 200,
+                           "html": '<div class="mk-detail"><span>big room</span></div>'})
+    parts = list(pages._market_details(iter([stored])))
+    assert max(map(len, parts)) <= 512
+    assert [i for part in parts for i in part["page_id"]] == list(range(1200))
+    assert all((part["details"] == "big room").all() for part in parts)
