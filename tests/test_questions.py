@@ -7,7 +7,7 @@ import regex
 from pyspark.sql import functions as F
 
 from roomscope import jobs
-from roomscope.functions.vectors import hashing_embed
+from roomscope.functions.vectors import hashing_embed, stored_vectors
 from roomscope.operators import semantic
 from roomscope.sources.tables import load
 
@@ -103,6 +103,14 @@ def test_question_search_equals_brute_force(spark, tables):
     assert all(r.description_summary == rows[r.room_id].description_summary for r in found)
 
 
+def test_blocks_of_texts_hold_their_vectors(spark):
+    texts = spark.createDataFrame([(i, f"room {i} by the sea") for i in range(700)], "room_id long, text string").coalesce(1)
+    blocks = semantic.vector_blocks(texts, 300).collect()
+    assert [len(b.ids) for b in blocks] == [300, 300, 100]
+    found = np.concatenate([stored_vectors(b) for b in blocks])
+    assert (found == np.stack(hashing_embed([f"room {i} by the sea" for i in range(700)], 1024))).all()
+
+
 def test_search_does_not_copy_vectors_per_block(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(300, 16)).astype("float32")
