@@ -1,6 +1,7 @@
 """Free-text search: routing, over-fetch and report filtering."""
 
 import hashlib
+import re
 
 import numpy as np
 import regex
@@ -103,6 +104,13 @@ def test_question_search_equals_brute_force(spark, tables):
     assert all(r.description_summary == rows[r.room_id].description_summary for r in found)
 
 
+def test_only_found_rows_are_ranked_with_all_their_columns(spark, tables, capsys):
+    jobs.search_listings_by_question(spark, tables).explain("formatted")
+    steps = re.split(r"\n\n+", capsys.readouterr().out)
+    ranking = [step for step in steps if re.match(r"\(\d+\) Window\b", step)]
+    assert ranking and not any("description_summary" in step for step in ranking)
+
+
 def test_blocks_of_texts_hold_their_vectors(spark):
     texts = spark.createDataFrame([(i, f"room {i} by the sea") for i in range(700)], "room_id long, text string").coalesce(1)
     blocks = semantic.vector_blocks(texts, 300).collect()
