@@ -121,3 +121,12 @@ def test_rows_of_unseen_keys(spark):
         common.run_available(spark, f"{run}/in", schema, f"{run}/ckpt", lambda df, n: batches.append(sorted((r["a"] or 0, r["b"]) for r in df.collect())),
                              select=common.of_unseen_keys(["a"]))
     assert batches == [[(0, "3"), (1, "0"), (1, "1"), (2, "2")], [(3, "1")], [(4, "0")]]
+
+
+def test_unseen_keys_start_no_python_call_each(spark, capsys):
+    """A batch may hold millions of keys, so Spark itself looks them up."""
+    folder = f"{run_dir(spark, 'unseen-plan-test')}/in"
+    spark.range(1).write.parquet(folder)
+    common.of_unseen_keys(["id"])(spark.readStream.schema("id long").parquet(folder).withColumn("b", F.lit(1))).explain()
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan and "Pandas" not in plan
