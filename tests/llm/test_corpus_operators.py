@@ -3,10 +3,12 @@
 import hashlib
 import random
 import re
+import tracemalloc
 from itertools import product
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -157,6 +159,19 @@ def test_repeated_passages_equal_brute_force(spark, monkeypatch, at_once):
         assert sum(s["end"] - s["start"] for s in row["spans"]) == gone.sum()
 
 
+def test_repeated_passages_are_sought_in_little_memory():
+    # Random letters made up for the test, in one batch of 16 MB.
+    text = random.Random(4).choices("abcdefgh ", k=4000)
+    batch = pa.RecordBatch.from_pydict({"row": list(range(4000)), "text": ["".join(text[n % 97:] + text[:n % 97]) for n in range(4000)]})
+    tracemalloc.start()
+    try:
+        n_windows = sum(sum(found["n"].to_pylist()) for found in repeated_passages._find_stretches(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert n_windows == 4000 * 3601 and peak < 32e6
+
+
 def test_mixing_weights_and_passes(spark):
     tokens = {"big": 900, "mid": 90, "small": 10}
     w = source_mixing.mixing_weights(tokens, max_repeats=3)
